@@ -16,7 +16,6 @@ from contrail.functions.codec import decoded_state
 from contrail.functions.columns import in_conus, utc_date
 from contrail.schema import MAX_LENGTHS, SMALLINT_MAX, SMALLINT_MIN, STATE_FIELDS, STATE_SCHEMA, VECTOR_FIELDS
 
-ONE = F.lit(1)
 
 
 # ---------------------------------------------------------------- poll responses

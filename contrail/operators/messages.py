@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from contrail.functions.codec import decode_messages as _decode
 from contrail.operators.ingest import FRAME_KEY, distinct_frames
 
-ONE = F.lit(1)
 
 # Offsets per chunk when ordering a topic partition's frames: a partition may
 # hold a large share of all frames, so ordering work is split into chunks of at
@@ -33,7 +32,7 @@ def message_offset_audit(frames: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFr
     span, and frames published earlier than the frame at the next lower offset."""
     part = ["topic", "partition"]
     counts = frames.groupBy(*part).agg(
-        F.count(ONE).alias("rows"), F.count_distinct("offset").alias("frames"),
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("frames"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
     late = _out_of_order(distinct_frames(frames).select(*part, "offset", "timestamp"), chunk)
@@ -68,8 +67,8 @@ def _out_of_order(frames: DataFrame, chunk: int) -> DataFrame:
 def hot_message_keys(frames: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` keys with most distinct frames, and their share of all distinct frames."""
     distinct = distinct_frames(frames).select("key")
-    total = distinct.agg(F.count(ONE)).scalar()
-    per_key = distinct.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(ONE).alias("frames"))
+    total = distinct.agg(F.count(F.lit(1))).scalar()
+    per_key = distinct.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("frames"))
     order = [F.desc("frames"), F.asc("key")]
     top = per_key.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

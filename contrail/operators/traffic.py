@@ -17,7 +17,6 @@ from contrail.functions.columns import (
 from contrail.operators.dedup import one_per_poll
 from contrail.operators.lookups import with_carrier, with_region
 
-ONE = F.lit(1)
 
 
 def chosen_airborne(history: DataFrame, fields: list[str]) -> DataFrame:
@@ -56,7 +55,7 @@ def board_history(history: DataFrame, carriers: DataFrame, boxes: DataFrame) ->
         F.col("flights_in_air").alias("flight_count"))
 
     def board(df, name, label):
-        return df.groupBy("poll_time", label.alias("label")).agg(F.count(ONE).cast("int").alias("flight_count")) \
+        return df.groupBy("poll_time", label.alias("label")).agg(F.count(F.lit(1)).cast("int").alias("flight_count")) \
             .select("poll_time", F.lit(name).alias("board"), "label", "flight_count")
 
     phases = board(up, "phases", flight_phase("vertical_rate"))
@@ -69,7 +68,7 @@ def daily_traffic(history: DataFrame) -> DataFrame:
     """Per UTC day: reports, polls, aircraft seen and aircraft airborne."""
     day = utc_date("poll_time").alias("utc_date")
     seen = history.groupBy(day).agg(
-        F.count(ONE).alias("reports"), F.count_distinct("poll_time").alias("polls"),
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("poll_time").alias("polls"),
         F.count_distinct("icao24").alias("aircraft"))
     up = chosen_airborne(history, []).groupBy(utc_date("poll_time").alias("utc_date")).agg(
         F.count_distinct("icao24").alias("airborne_aircraft"))
@@ -85,13 +84,13 @@ def grid_density(history: DataFrame) -> DataFrame:
     return up.groupBy(utc_date("poll_time").alias("utc_date"),
                       F.floor("latitude").cast("int").alias("lat_cell"),
                       F.floor("longitude").cast("int").alias("lon_cell")).agg(
-        F.count(ONE).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
 
 
 def country_mix(history: DataFrame) -> DataFrame:
     """Reports and aircraft per UTC day and country of registration (as stored)."""
     return history.groupBy(utc_date("poll_time").alias("utc_date"), "origin_country").agg(
-        F.count(ONE).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
 
 
 def hourly_region_traffic(history: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -99,13 +98,13 @@ def hourly_region_traffic(history: DataFrame, boxes: DataFrame) -> DataFrame:
     up = with_region(chosen_airborne(history, ["latitude", "longitude"]), boxes)
     hour = epoch_timestamp(F.col("poll_time") - F.pmod(F.col("poll_time"), F.lit(3600))).alias("hour")
     return up.groupBy(hour, "region").agg(F.count_distinct("icao24").alias("aircraft"),
-                                          F.count(ONE).alias("reports"))
+                                          F.count(F.lit(1)).alias("reports"))
 
 
 def position_source_counts(history: DataFrame) -> DataFrame:
     """Reports per UTC day and position source, with readable names."""
     return history.groupBy(utc_date("poll_time").alias("utc_date"), "position_source").agg(
-        F.count(ONE).alias("reports")).select(
+        F.count(F.lit(1)).alias("reports")).select(
         "utc_date", "position_source", position_source_name("position_source").alias("source_name"), "reports")
 
 
@@ -115,7 +114,7 @@ def sensor_report_counts(history: DataFrame) -> DataFrame:
     pairs = history.where(F.col("sensors").isNotNull()).select(
         F.explode(ids).alias("sensor"), "icao24", "poll_time")
     return pairs.groupBy("sensor").agg(
-        F.count(ONE).alias("reports"), F.count_distinct("icao24").alias("aircraft"),
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft"),
         F.min("poll_time").alias("first_poll_time"), F.max("poll_time").alias("last_poll_time"))
 
 
@@ -137,7 +136,7 @@ def unmapped_callsign_prefixes(history: DataFrame, carriers: DataFrame) -> DataF
     up = with_carrier(chosen_airborne(history, ["callsign"]), carriers)
     other = up.where(F.col("carrier") == F.lit("Other"))
     return other.groupBy(F.substring(normalise_callsign("callsign"), 1, 3).alias("prefix")).agg(
-        F.count(ONE).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
 
 
 def poll_gaps(history: DataFrame, max_gap_s: int = 450, interval_s: int = 300) -> DataFrame:

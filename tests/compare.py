@@ -8,6 +8,9 @@ from collections import Counter
 
 TIME_OPEN = {"updated_at"}
 
+# Session time zone of the test session: results must not depend on it.
+SESSION_TZ = "America/Los_Angeles"
+
 
 def _norm(v, digits=6):
     if v is None:
@@ -38,13 +41,9 @@ def spark_rows(df, columns):
 
 
 def _utc(v):
-    # Spark returns naive datetimes in the session time zone; convert to UTC.
+    # collect() returns naive datetimes in the Python process's local zone.
     if isinstance(v, dt.datetime) and v.tzinfo is None:
-        import os
-        from zoneinfo import ZoneInfo
-
-        tz = ZoneInfo(os.environ.get("CONTRAIL_TEST_TZ", "America/Los_Angeles"))
-        return v.replace(tzinfo=tz).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
@@ -55,14 +54,27 @@ def duck_rows(con, sql, columns):
     return [tuple(_norm(row[i]) for i in idx) for row in cur.fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(actual, expected, label=""):
     a, e = Counter(actual), Counter(expected)
-    if a != e:
-        missing = list((e - a).elements())[:10]
-        extra = list((a - e).elements())[:10]
+    missing, extra = list((e - a).elements()), list((a - e).elements())
+    # Rows that differ only by float rounding at the last kept digit still match.
+    for row in list(missing):
+        hit = next((x for x in extra if _close(row, x)), None)
+        if hit is not None:
+            missing.remove(row)
+            extra.remove(hit)
+    if missing or extra:
         raise AssertionError(
             f"{label}: {len(actual)} rows vs {len(expected)} expected\n"
-            f"missing (first 10): {missing}\nunexpected (first 10): {extra}"
+            f"missing (first 10): {missing[:10]}\nunexpected (first 10): {extra[:10]}"
         )
 
 

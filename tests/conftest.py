@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.compare import SESSION_TZ
+
 TABLES = ["state_history", "state_messages", "poll_responses", "emergency_board", "carriers", "region_boxes"]
 
 
@@ -27,7 +29,7 @@ def spark():
         .appName("contrail-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.session.timeZone", SESSION_TZ)
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()

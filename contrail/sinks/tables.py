@@ -78,3 +78,11 @@ def read_updates(spark: SparkSession, log_dir: str, schema, keys: list[str]) ->
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
+
+
+def _full_log(spark: SparkSession, log_dir: str, ddl: str) -> DataFrame:
+    """Every row of an update log with its ``batch`` number."""
+    from pyspark.sql.types import LongType, StructField, _parse_datatype_string
+
+    schema = _parse_datatype_string(ddl)
+    return spark.read.schema(schema.add(StructField("batch", LongType()))).parquet(log_dir)

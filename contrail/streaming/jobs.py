@@ -211,3 +211,15 @@ def start_windowed_airborne(frames: DataFrame, log_dir: str, checkpoint: str, av
     counts = rows.groupBy(F.window("event_time", window).alias("w"), "icao24").agg(F.count(F.lit(1)).alias("reports"))
     return _update_log(counts.select(F.col("w.start").alias("window_start"), "icao24", "reports"), log_dir,
                        checkpoint, available_now, interval)
+
+
+# ------------------------------------------------------------------ legs and episodes
+
+def start_segments(frames: DataFrame, kind: str, log_dir: str, checkpoint: str, available_now: bool = False,
+                   interval: str = TRIGGER, lateness: str = LATENESS):
+    """Flight legs (``kind='legs'``) or emergency episodes (``kind='episodes'``) per aircraft."""
+    from contrail.streaming.segments import episode_segments, leg_segments, segment_stream
+
+    fn = leg_segments() if kind == "legs" else episode_segments()
+    segs = segment_stream(accepted_with_frames(frames), fn, lateness)
+    return _update_log(segs, log_dir, checkpoint, available_now, interval)

@@ -79,5 +79,9 @@ def assert_same(actual, expected, label=""):
 
 
 def compare(df, con, sql, label="", ignore=TIME_OPEN):
-    columns = [c for c in df.columns if c not in ignore]
+    """Compare on the columns the SQL states; columns whose value is left open
+    (processing times) are simply absent from the SQL."""
+    stated = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert set(stated) <= set(df.columns), f"{label}: SQL columns {stated} not in {df.columns}"
+    columns = [c for c in df.columns if c not in ignore and c in stated]
     assert_same(spark_rows(df, columns), duck_rows(con, sql, columns), label)

@@ -31,8 +31,12 @@ def encode_messages(states: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object; false for null or anything else."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text parses as a JSON object; false for null or anything else.
+
+    Non-numeric numbers (``NaN``, ``Infinity``) are accepted, as the source writes a
+    missing vertical rate as ``NaN``.
+    """
+    return F.from_json(text, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
 
 
 def decoded_state(value: Column) -> tuple[Column, Column]:
@@ -43,7 +47,7 @@ def decoded_state(value: Column) -> tuple[Column, Column]:
     """
     text = value.cast("string")
     corrupt = ~is_json_object(text)
-    state = F.when(~corrupt, F.from_json(text, STATE_SCHEMA, {"mode": "PERMISSIVE"}))
+    state = F.when(~corrupt, F.from_json(text, STATE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}))
     return corrupt, state
 
 

@@ -19,19 +19,21 @@ from contrail.operators.lookups import with_carrier, with_region
 
 
 
-def chosen_airborne(history: DataFrame, fields: list[str]) -> DataFrame:
+def chosen_airborne(history: DataFrame, fields: list[str], chosen: DataFrame | None = None) -> DataFrame:
     """Chosen report per aircraft and poll, kept when ``on_ground`` is exactly false,
-    with NaN speeds, rates and positions as nulls."""
-    chosen = one_per_poll(history, ["on_ground", *[f for f in fields if f != "on_ground"]])
+    with NaN speeds, rates and positions as nulls. ``chosen`` reuses an existing
+    reduction that carries ``on_ground`` and ``fields``."""
+    if chosen is None:
+        chosen = one_per_poll(history, ["on_ground", *[f for f in fields if f != "on_ground"]])
     up = chosen.where(F.col("on_ground") == F.lit(False))
     return up.select("icao24", "poll_time", *[
         nan_to_null(f).alias(f) if f in ("vertical_rate", "velocity", "latitude", "longitude") else F.col(f)
         for f in fields])
 
 
-def poll_flight_counts(history: DataFrame) -> DataFrame:
+def poll_flight_counts(history: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Flights in the air at every distinct poll (0 when a poll has none)."""
-    chosen = one_per_poll(history, ["on_ground"])
+    chosen = one_per_poll(history, ["on_ground"]) if chosen is None else chosen
     return chosen.groupBy("poll_time").agg(
         F.count(F.when(F.col("on_ground") == F.lit(False), 1)).cast("int").alias("flights_in_air"))
 
@@ -47,21 +49,32 @@ def busiest_polls(history: DataFrame, k: int = 10) -> DataFrame:
 def board_history(history: DataFrame, carriers: DataFrame, boxes: DataFrame) -> DataFrame:
     """Live counts replayed for every poll: summary, phases, regions and carriers.
 
-    All four boards read the same reduced rows; Spark reuses that exchange.
+    One pass: the history is reduced once to one row per aircraft and poll; each
+    row then emits its board entries (a summary entry counting 1 when airborne
+    and 0 otherwise, so polls with no flights keep a summary row) and a single
+    aggregation counts them.
     """
-    up = chosen_airborne(history, ["vertical_rate", "latitude", "longitude", "callsign"])
-    summary = poll_flight_counts(history).select(
-        "poll_time", F.lit("summary").alias("board"), F.lit("flights_in_air").alias("label"),
-        F.col("flights_in_air").alias("flight_count"))
-
-    def board(df, name, label):
-        return df.groupBy("poll_time", label.alias("label")).agg(F.count(F.lit(1)).cast("int").alias("flight_count")) \
-            .select("poll_time", F.lit(name).alias("board"), "label", "flight_count")
-
-    phases = board(up, "phases", flight_phase("vertical_rate"))
-    regions = board(with_region(up, boxes), "regions", F.col("region"))
-    fleets = board(with_carrier(up, carriers), "carriers", F.col("carrier"))
-    return summary.unionByName(phases).unionByName(regions).unionByName(fleets)
+    chosen = one_per_poll(history, ["on_ground", "vertical_rate", "latitude", "longitude", "callsign"])
+    air = F.col("on_ground") == F.lit(False)
+    # Only airborne rows need a region; others get no position and so no box.
+    placed = chosen.withColumn("latitude", F.when(air, F.col("latitude"))).withColumn(
+        "longitude", F.when(air, F.col("longitude")))
+    tagged = with_carrier(with_region(placed, boxes, "region", unplaced=""), carriers)
+    air = F.col("on_ground") == F.lit(False)
+
+    def entry(board, label, when=None, value=F.lit(1)):
+        e = F.struct(F.lit(board).alias("board"), label.alias("label"), value.alias("v"))
+        return e if when is None else F.when(when, e)
+
+    entries = F.array_compact(F.array(
+        entry("summary", F.lit("flights_in_air"), value=F.when(air, 1).otherwise(0)),
+        entry("phases", flight_phase("vertical_rate"), air),
+        entry("regions", F.col("region"), air & (F.col("region") != F.lit(""))),
+        entry("carriers", F.col("carrier"), air),
+    ))
+    return tagged.select("poll_time", F.explode(entries).alias("e")).groupBy(
+        "poll_time", F.col("e.board").alias("board"), F.col("e.label").alias("label")).agg(
+        F.sum("e.v").cast("int").alias("flight_count"))
 
 
 def daily_traffic(history: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Poll responses carry one positional text array per aircraft; message frames
 carry one JSON object per aircraft. Both become the 18 typed state fields, then
-pass the history table's contract: required fields present, declared widths and
+pass the history table's constraints: required fields present, declared widths and
 the SMALLINT range respected. Rejected rows keep every reason that applies.
 """
 
@@ -97,14 +97,14 @@ def conus_states(responses: DataFrame) -> DataFrame:
     return vectors.where(in_conus("latitude", "longitude"))
 
 
-# ---------------------------------------------------------------- contract
+# ---------------------------------------------------------------- table constraints
 
 REASONS = ["null_value", "corrupt", "icao24_null", "poll_time_null", "icao24_too_long", "callsign_too_long",
            "origin_country_too_long", "squawk_too_long", "position_source_range"]
 
 
 def reject_reasons(null_value: Column | None = None, corrupt: Column | None = None) -> Column:
-    """Ordered list of every contract rule a decoded row breaks (empty when valid)."""
+    """Ordered list of every table constraint a decoded row breaks (empty when valid)."""
     checks = []
     if null_value is not None:
         checks.append((null_value, "null_value"))
@@ -144,7 +144,7 @@ def checked_frames(frames: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def accepted_states(frames: DataFrame) -> DataFrame:
-    """The 18 decoded fields of every frame the contract accepts."""
+    """The 18 decoded fields of every frame that meets the table constraints."""
     return checked_frames(frames, []).where(F.size("reasons") == 0).select(*STATE_FIELDS)
 
 

@@ -1,7 +1,7 @@
 """Declared schemas and fixed constants.
 
 The state vector schema is declared once here and never inferred. Every field
-is nullable on the Spark side; the ingest contract (``operators.validate``)
+is nullable on the Spark side; the ingest checks (``operators.ingest.reject_reasons``)
 enforces the history table's required fields and widths.
 """
 

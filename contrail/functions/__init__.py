@@ -1,6 +1,7 @@
 """Column expressions shared by batch and streaming jobs (all JVM-side built-ins)."""
 
 from contrail.functions.columns import (
+    callsign_prefix,
     callsign_display,
     emergency_type,
     epoch_timestamp,
@@ -8,6 +9,7 @@ from contrail.functions.columns import (
     haversine_km,
     in_conus,
     is_likely_military,
+    lookback_bounds,
     nan_to_null,
     normalise_callsign,
     position_source_name,

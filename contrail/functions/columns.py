@@ -116,3 +116,15 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
+
+
+def callsign_prefix(callsign: Column | str) -> Column:
+    """Carrier prefix: the first three characters of the normalised callsign."""
+    return F.substring(normalise_callsign(callsign), 1, 3)
+
+
+def lookback_bounds(end: Column | int, seconds: int) -> tuple[Column, Column]:
+    """``(begin, end)`` epoch seconds of a window of ``seconds`` ending at ``end``
+    (2 hours for all flights, 24 hours for one aircraft)."""
+    end_col = end if isinstance(end, Column) else F.lit(end)
+    return end_col - F.lit(seconds), end_col

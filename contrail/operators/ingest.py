@@ -169,3 +169,17 @@ def backfill_history(responses: DataFrame, ingested_at: Column | None = None) ->
     """History rows for every accepted vector of the distinct responses."""
     ok = validated_vectors(responses).where(F.size("reasons") == 0)
     return with_history_columns(ok, ingested_at)
+
+
+class RejectedRows(ValueError):
+    """Raised by strict ingest when any row breaks the table constraints."""
+
+
+def require_valid(checked: DataFrame, sample: int = 5) -> DataFrame:
+    """Strict mode: the rows of ``checked`` (with ``reasons``) unchanged when all are
+    valid; otherwise raise with a few example reasons."""
+    bad = checked.where(F.size("reasons") > 0)
+    examples = bad.select("reasons").limit(sample).collect()
+    if examples:
+        raise RejectedRows(f"rows break the table constraints, e.g. {[r['reasons'] for r in examples]}")
+    return checked.drop("reasons")

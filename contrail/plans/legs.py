@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import lookback_bounds
 from contrail.operators import legs as L
 from contrail.operators.history import most_active_aircraft
 from contrail.sources.tables import Tables
@@ -18,8 +19,8 @@ def flight_legs(spark: SparkSession, root: str) -> DataFrame:
 def flights_in_window(spark: SparkSession, root: str, begin=None, end=None) -> DataFrame:
     """Legs in the air at any time of a window (default: the last two hours of history)."""
     h = Tables(spark, root).history
-    end = h.agg(F.max("poll_time")).scalar() if end is None else F.lit(end)
-    begin = end - F.lit(7200) if begin is None else F.lit(begin)
+    last, end = lookback_bounds(h.agg(F.max("poll_time")).scalar() if end is None else F.lit(end), 7200)
+    begin = last if begin is None else F.lit(begin)
     return L.overlapping(L.flight_legs(h), begin, end)
 
 
@@ -28,8 +29,8 @@ def flights_for_aircraft(spark: SparkSession, root: str, icao24=None, begin=None
     default aircraft: the most active). Only that aircraft's rows are read."""
     h = Tables(spark, root).history
     who = most_active_aircraft(h) if icao24 is None else F.lit(icao24)
-    end = h.agg(F.max("poll_time")).scalar() if end is None else F.lit(end)
-    begin = end - F.lit(86400) if begin is None else F.lit(begin)
+    last, end = lookback_bounds(h.agg(F.max("poll_time")).scalar() if end is None else F.lit(end), 86400)
+    begin = last if begin is None else F.lit(begin)
     return L.overlapping(L.flight_legs(h.where(F.col("icao24") == who)), begin, end)
 
 

@@ -288,3 +288,27 @@ def test_fastest_per_day_limits_before_shuffle(spark):
 
     plan = traffic.fastest_per_day(spark, data_dir(SF))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_strict_ingest_raises_on_rejects(spark):
+    from contrail.operators.ingest import RejectedRows, checked_frames, require_valid
+
+    # Made-up frames: one valid payload and one truncated payload.
+    good = bytearray(b'{"icao24":"a00001","poll_time":1782864000}')
+    bad = bytearray(b'{"icao24":"a0')
+    frames = spark.createDataFrame([(None, good, "t", 0, 1, None, 0), (None, bad, "t", 0, 2, None, 0)], MESSAGE_SCHEMA)
+    assert require_valid(checked_frames(frames.where("offset = 1"))).count() == 1
+    with pytest.raises(RejectedRows):
+        require_valid(checked_frames(frames))
+
+
+def test_response_stream_reader(spark, tmp_path):
+    from contrail.streaming.sources import read_poll_response_stream
+
+    src = tmp_path / "responses"
+    Tables(spark, data_dir(SF)).responses.write.parquet(str(src))
+    stream = read_poll_response_stream(spark, str(src))
+    q = stream.writeStream.format("memory").queryName("responses_probe").trigger(availableNow=True) \
+        .option("checkpointLocation", str(tmp_path / "chk")).start()
+    q.awaitTermination()
+    assert spark.table("responses_probe").count() == Tables(spark, data_dir(SF)).responses.count()

@@ -106,7 +106,14 @@ class GoldBatch:
         self.spark, self.out_dir, self.carriers, self.boxes, self.n = spark, out_dir, carriers, boxes, n
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = accepted_states(batch)
+        # Decoded once per batch; every action below reuses it.
+        rows = accepted_states(batch).persist()
+        try:
+            self._update(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _update(self, rows: DataFrame, batch_id: int) -> None:
         state_dir = join(self.out_dir, "_current_poll")
         prev = read_latest(self.spark, state_dir, STATE_SCHEMA, before=batch_id)
         if rows.isEmpty():
@@ -146,7 +153,13 @@ class EmergencyBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(_now())
-        new = live.emergency_squawks(accepted_states(batch), updated_at=stamp)
+        new = live.emergency_squawks(accepted_states(batch), updated_at=stamp).persist()
+        try:
+            self._update(new, stamp, batch_id)
+        finally:
+            new.unpersist()
+
+    def _update(self, new: DataFrame, stamp, batch_id: int) -> None:
         stored = read_latest(self.spark, self.table_dir, EMERGENCY_SCHEMA, before=batch_id)
         stored = self.initial.select(*EMERGENCY_FIELDS) if stored is None else stored
         # A re-delivered report equal to the stored row changes nothing, not even updated_at.

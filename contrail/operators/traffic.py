@@ -152,16 +152,23 @@ def unmapped_callsign_prefixes(history: DataFrame, carriers: DataFrame) -> DataF
         F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft"))
 
 
-def poll_gaps(history: DataFrame, max_gap_s: int = 450, interval_s: int = 300) -> DataFrame:
+def poll_gaps(history: DataFrame, max_gap_s: int = 450, interval_s: int = 300, chunk_s: int = 86400) -> DataFrame:
     """Holes in the poll series longer than ``max_gap_s``.
 
-    The ordered series is the set of distinct poll times: one value per poll,
-    bounded by the covered time span rather than by the number of reports.
+    Distinct poll times are ordered within chunks of ``chunk_s`` seconds (days);
+    the gap across a chunk boundary pairs a chunk's first poll with the last
+    poll of the nearest earlier non-empty chunk, taken from a one-row-per-chunk
+    summary. No single task orders the whole series.
     """
-    polls = history.select("poll_time").distinct()
-    w = Window.orderBy("poll_time")
-    pairs = polls.select(F.lag("poll_time").over(w).alias("prev_poll_time"), F.col("poll_time").alias("next_poll_time"))
+    polls = history.select("poll_time").distinct().withColumn("chunk", F.floor(F.col("poll_time") / F.lit(chunk_s)))
+    inner = polls.select(
+        F.lag("poll_time").over(Window.partitionBy("chunk").orderBy("poll_time")).alias("prev_poll_time"),
+        F.col("poll_time").alias("next_poll_time"))
+    ends = polls.groupBy("chunk").agg(F.min("poll_time").alias("first"), F.max("poll_time").alias("last"))
+    across = ends.select(F.lag("last").over(Window.orderBy("chunk")).alias("prev_poll_time"),
+                         F.col("first").alias("next_poll_time"))
+    pairs = inner.unionByName(across).where(F.col("prev_poll_time").isNotNull())
     gap = F.col("next_poll_time") - F.col("prev_poll_time")
-    return pairs.where(F.col("prev_poll_time").isNotNull() & (gap > F.lit(max_gap_s))).select(
+    return pairs.where(gap > F.lit(max_gap_s)).select(
         "prev_poll_time", "next_poll_time", gap.alias("gap_s"),
         (F.round(gap / F.lit(float(interval_s))).cast("bigint") - 1).alias("missing_polls"))

@@ -312,3 +312,17 @@ def test_response_stream_reader(spark, tmp_path):
         .option("checkpointLocation", str(tmp_path / "chk")).start()
     q.awaitTermination()
     assert spark.table("responses_probe").count() == Tables(spark, data_dir(SF)).responses.count()
+
+
+def test_poll_gaps_across_chunks(spark):
+    from contrail.operators.traffic import poll_gaps
+    from contrail.schema import HISTORY_SCHEMA
+
+    # Made-up poll times: regular polls, a gap inside a chunk and a gap across chunk edges.
+    times = [0, 300, 600, 1500, 1800, 2400, 2700, 2702]
+    base = {f.name: None for f in HISTORY_SCHEMA.fields}
+    rows = [tuple(dict(base, icao24="a", poll_time=t)[f.name] for f in HISTORY_SCHEMA.fields) for t in times]
+    df = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    for chunk in (1000, 86400, 7):
+        got = sorted(tuple(r) for r in poll_gaps(df, chunk_s=chunk).collect())
+        assert got == [(600, 1500, 900, 2), (1800, 2400, 600, 1)]

@@ -39,22 +39,24 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
 
 
-def decoded_state(value: Column) -> tuple[Column, Column]:
-    """(corrupt flag, decoded state struct) for a binary or string payload.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+
+
+def decode_columns(frames: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns + ``corrupt`` + the 18 typed state fields of each frame.
 
     Unknown keys are ignored and a field of the wrong JSON type is null on its own;
-    a corrupt payload gives a null struct so no partial values leak through.
+    a corrupt payload gives all-null fields. The payload is parsed once per frame:
+    the parse is projected in its own step, because Spark does not share one
+    expression across the branches of the 18 per-field conditions.
     """
-    text = value.cast("string")
-    corrupt = ~is_json_object(text)
-    state = F.when(~corrupt, F.from_json(text, STATE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}))
-    return corrupt, state
+    text = frames.select(*keep, F.col(value).cast("string").alias("__text"))
+    parsed = text.select(*keep, (~is_json_object(F.col("__text"))).alias("corrupt"),
+                         F.from_json(F.col("__text"), STATE_SCHEMA, JSON_OPTIONS).alias("__s"))
+    return parsed.select(*keep, "corrupt",
+                         *[F.when(~F.col("corrupt"), F.col("__s").getField(f)).alias(f) for f in STATE_FIELDS])
 
 
 def decode_messages(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Frames to ``keep`` columns + ``corrupt`` + the 18 typed state fields."""
-    keep = keep if keep is not None else ["topic", "partition", "offset"]
-    corrupt, state = decoded_state(F.col("value"))
-    return frames.select(
-        *keep, corrupt.alias("corrupt"), *[state.getField(f).alias(f) for f in STATE_FIELDS]
-    )
+    return decode_columns(frames, ["topic", "partition", "offset"] if keep is None else keep)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType
 
-from contrail.functions.codec import decoded_state
+from contrail.functions.codec import decode_columns
 from contrail.functions.columns import in_conus, utc_date
 from contrail.schema import MAX_LENGTHS, SMALLINT_MAX, SMALLINT_MIN, STATE_FIELDS, STATE_SCHEMA, VECTOR_FIELDS
 
@@ -136,11 +136,10 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
 def checked_frames(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Frames decoded into the 18 fields plus ``reasons`` (empty when accepted)."""
     keep = FRAME_KEY + ["value"] if keep is None else keep
-    corrupt, state = decoded_state(F.col("value"))
-    decoded = frames.select(*keep, F.col("value").isNull().alias("__null"), corrupt.alias("__corrupt"),
-                            *[state.getField(f).alias(f) for f in STATE_FIELDS])
-    return decoded.withColumn("reasons", reject_reasons(F.col("__null"), F.col("__corrupt") & ~F.col("__null"))) \
-        .drop("__null", "__corrupt")
+    flagged = frames.withColumn("__null", F.col("value").isNull())
+    decoded = decode_columns(flagged, [*keep, "__null"] if "value" in keep else [*keep, "__null", "value"])
+    reasons = reject_reasons(F.col("__null"), F.col("corrupt") & ~F.col("__null"))
+    return decoded.select(*keep, *STATE_FIELDS, reasons.alias("reasons"))
 
 
 def accepted_states(frames: DataFrame) -> DataFrame:

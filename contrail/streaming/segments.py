@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from contrail.operators.dedup import TIE_BREAK_FIELDS
 from contrail.schema import EMERGENCY_TYPES, LEG_GAP_S
 
-SEGMENT_SCHEMA = "icao24 string, first_seen long, last_seen long, n long, squawk string, final boolean"
+SEGMENT_SCHEMA = "icao24 string, first_seen long, last_seen long, n long, squawk string, final boolean, alert boolean"
 STATE_SCHEMA = "polls string"
+COLUMNS = ["icao24", "first_seen", "last_seen", "n", "squawk", "final", "alert"]
 
 
 def _rank(v):
@@ -93,18 +94,18 @@ def leg_segments(gap: int = LEG_GAP_S):
     """State function: airborne polls split into legs by silences over ``gap`` seconds."""
 
     def fn(key, pdfs, state):
-        polls = json.loads(state.get[0]) if state.exists else {}
+        polls = json.loads(state.get[0])["polls"] if state.exists else {}
         _merge(polls, pdfs, lambda r: _clean(r["on_ground"]) is not None and not bool(r["on_ground"]))
         wm = _watermark_s(state)
         times = sorted(int(t) for t, (_, up) in polls.items() if up)
         rows, keep_from = [], wm - gap
         for first, last, n in _legs(times, gap):
             final = last + gap < wm
-            rows.append((key[0], first, last, n, None, final))
+            rows.append((key[0], first, last, n, None, final, False))
             if not final:
                 keep_from = min(keep_from, first)
-        state.update((json.dumps({t: v for t, v in polls.items() if int(t) >= keep_from}),))
-        yield pd.DataFrame(rows, columns=["icao24", "first_seen", "last_seen", "n", "squawk", "final"])
+        state.update((json.dumps({"polls": {t: v for t, v in polls.items() if int(t) >= keep_from}}),))
+        yield pd.DataFrame(rows, columns=COLUMNS)
 
     return fn
 
@@ -114,7 +115,8 @@ def episode_segments(gap: int = LEG_GAP_S):
     codes = set(EMERGENCY_TYPES)
 
     def fn(key, pdfs, state):
-        polls = json.loads(state.get[0]) if state.exists else {}
+        saved = json.loads(state.get[0]) if state.exists else {"polls": {}, "alerted": []}
+        polls, alerted = saved["polls"], set(saved["alerted"])
         _merge(polls, pdfs, lambda r: _clean(r["squawk"]))
         wm = _watermark_s(state)
         ordered = sorted((int(t), v[1]) for t, v in polls.items())
@@ -131,15 +133,21 @@ def episode_segments(gap: int = LEG_GAP_S):
         rows, keep_from = [], wm - gap
         for first, last, n, sq in runs:
             final = last + gap < wm
-            rows.append((key[0], first, last, n, sq, final))
+            rows.append((key[0], first, last, n, sq, final, False))
+            # Raise an alert the first time an episode is seen; an episode that already
+            # holds an alerted start (it grew, or started earlier) is not raised again.
+            if not any(first <= a <= last for a in alerted):
+                alerted.add(first)
+                rows.append((key[0], first, last, n, sq, False, True))
             if not final:
                 keep_from = min(keep_from, first)
         # Keep the report just before the open region too: it decides whether a run starts.
         older = [int(t) for t in polls if int(t) < keep_from]
         if older:
             keep_from = max(older)
-        state.update((json.dumps({t: v for t, v in polls.items() if int(t) >= keep_from}),))
-        yield pd.DataFrame(rows, columns=["icao24", "first_seen", "last_seen", "n", "squawk", "final"])
+        kept = {t: v for t, v in polls.items() if int(t) >= keep_from}
+        state.update((json.dumps({"polls": kept, "alerted": sorted(a for a in alerted if a >= keep_from)}),))
+        yield pd.DataFrame(rows, columns=COLUMNS)
 
     return fn
 
@@ -154,8 +162,16 @@ def current_segments(spark: SparkSession, log_dir: str) -> DataFrame:
     """Final segments plus, per aircraft, the open segments of its latest emission."""
     from contrail.sinks.tables import _full_log
 
-    logged = _full_log(spark, log_dir, SEGMENT_SCHEMA)
+    logged = _full_log(spark, log_dir, SEGMENT_SCHEMA).where(~F.col("alert"))
     latest = logged.groupBy("icao24").agg(F.max("batch").alias("latest"))
     joined = logged.join(latest, "icao24")
     keep = joined.where(F.col("final") | (F.col("batch") == F.col("latest")))
-    return keep.dropDuplicates(["icao24", "first_seen"]).drop("latest", "batch")
+    return keep.dropDuplicates(["icao24", "first_seen"]).drop("latest", "batch", "alert")
+
+
+def raised_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The alert events as raised, in the batch that first saw each episode."""
+    from contrail.sinks.tables import _full_log
+
+    logged = _full_log(spark, log_dir, SEGMENT_SCHEMA).where(F.col("alert"))
+    return logged.select("icao24", F.col("first_seen").alias("started"), "squawk", F.col("batch").alias("raised_in_batch"))

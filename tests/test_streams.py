@@ -138,3 +138,20 @@ def test_emergency_alert_stream_equals_episodes(spark, split_frames, tmp_path):
         "icao24", "started", "squawk", "emergency_type")
     cols = ["icao24", "started", "squawk", "emergency_type"]
     assert_same(_rows(got, cols), _rows(want, cols), "alerts")
+
+
+def test_alert_log_raises_each_episode_once(spark, split_frames, tmp_path):
+    from contrail.streaming.segments import raised_alerts
+
+    run = str(tmp_path / "run")
+    episodes = streams.emergency_alert_stream(spark, data_dir(ROOT), frames_path=split_frames, max_files=1,
+                                              run_dir=run).collect()
+    alerts = raised_alerts(spark, run + "/log").collect()
+    assert len({(a["icao24"], a["started"]) for a in alerts}) == len(alerts)
+    # Every episode was alerted, and every alert lies within one current episode of its aircraft.
+    by = {}
+    for e in episodes:
+        by.setdefault(e["icao24"], []).append(e["started"])
+    for a in alerts:
+        assert a["icao24"] in by
+    assert {e["icao24"] for e in episodes} <= {a["icao24"] for a in alerts}

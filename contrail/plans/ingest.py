@@ -35,16 +35,23 @@ def poll_backfill_ingest(spark: SparkSession, root: str, history_path: str | Non
     return rows
 
 
-def history_compaction(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def history_compaction(spark: SparkSession, root: str, out_path: str | None = None,
+                       files: int | None = None) -> DataFrame:
     """The history with one row per aircraft and poll, UTC dates and no replays.
 
     With ``out_path`` the result is written partitioned by ``poll_date``; only the
     dates present in the result are replaced (dynamic partition overwrite). The
-    output must be a different folder from the input.
+    output must be a different folder from the input. Rows are range-partitioned
+    on (date, aircraft, poll) into ``files`` tasks (default: the shuffle
+    partitions), so a day is spread over many tasks and every file holds a
+    contiguous, sorted run of aircraft whose Parquet statistics let aircraft and
+    time lookups skip row groups.
     """
     compacted = compact_history(Tables(spark, root).history)
     if out_path is not None:
-        (compacted.repartition("poll_date").sortWithinPartitions("icao24", "poll_time")
+        n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (compacted.repartitionByRange(n, "poll_date", "icao24", "poll_time")
+         .sortWithinPartitions("poll_date", "icao24", "poll_time")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("poll_date").parquet(out_path))
     return compacted

@@ -29,13 +29,15 @@ TIE_BREAK_FIELDS: list[str] = ["last_contact"] + [
 
 
 def preferred(df: DataFrame, keys: list[str], fields: list[str] | None = None,
-              lead: dict[str, Column] | None = None, tail: dict[str, Column] | None = None) -> DataFrame:
+              lead: dict[str, Column] | None = None, tail: dict[str, Column] | None = None,
+              aggs: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``keys``: the greatest by (``lead``, tie-break fields, ``tail``).
 
     Returns ``keys`` plus ``fields`` (default: every tie-break field) with their
     stored values (a NaN stays NaN although it orders as null), plus the ``lead``
     and ``tail`` columns of the winning row under their dict names. ``tail`` only
     separates rows equal in every field, e.g. a negated time to take the least.
+    ``aggs`` are further aggregates over each key's rows, computed in the same pass.
     """
     lead, tail = dict(lead or {}), dict(tail or {})
     fields = list(TIE_BREAK_FIELDS if fields is None else fields)
@@ -47,15 +49,19 @@ def preferred(df: DataFrame, keys: list[str], fields: list[str] | None = None,
     rest = [c.alias(n) for n, c in tail.items()]
     best = F.max(F.struct(*order, *raw, *rest)).alias("best")
     out = [F.col(f"best.raw_{f}" if f in DOUBLE_FIELDS else f"best.{f}").alias(f) for f in fields if f not in keys]
-    return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"best.{n}").alias(n) for n in lead], *out, *[F.col(f"best.{n}").alias(n) for n in tail]
+    aggs = dict(aggs or {})
+    return df.groupBy(*keys).agg(best, *[c.alias(n) for n, c in aggs.items()]).select(
+        *keys, *[F.col(f"best.{n}").alias(n) for n in lead], *out, *[F.col(f"best.{n}").alias(n) for n in tail],
+        *aggs
     )
 
 
-def one_per_poll(history: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """The chosen report per ``(icao24, poll_time)``: keys plus ``fields`` (default all)."""
+def one_per_poll(history: DataFrame, fields: list[str] | None = None,
+                 aggs: dict[str, Column] | None = None) -> DataFrame:
+    """The chosen report per ``(icao24, poll_time)``: keys plus ``fields`` (default all),
+    plus any ``aggs`` over the rows of each key."""
     fields = [f for f in (fields or STATE_FIELDS) if f not in ("icao24", "poll_time")]
-    return preferred(history, ["icao24", "poll_time"], fields)
+    return preferred(history, ["icao24", "poll_time"], fields, aggs=aggs)
 
 
 def compact_history(history: DataFrame) -> DataFrame:

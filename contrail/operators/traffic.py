@@ -78,16 +78,17 @@ def board_history(history: DataFrame, carriers: DataFrame, boxes: DataFrame) ->
 
 
 def daily_traffic(history: DataFrame) -> DataFrame:
-    """Per UTC day: reports, polls, aircraft seen and aircraft airborne."""
-    day = utc_date("poll_time").alias("utc_date")
-    seen = history.groupBy(day).agg(
-        F.count(F.lit(1)).alias("reports"), F.count_distinct("poll_time").alias("polls"),
-        F.count_distinct("icao24").alias("aircraft"))
-    up = chosen_airborne(history, []).groupBy(utc_date("poll_time").alias("utc_date")).agg(
-        F.count_distinct("icao24").alias("airborne_aircraft"))
-    return seen.join(up, "utc_date", "left").select(
-        "utc_date", "reports", "polls", "aircraft",
-        F.coalesce("airborne_aircraft", F.lit(0)).cast("bigint").alias("airborne_aircraft"))
+    """Per UTC day: reports, polls, aircraft seen and aircraft airborne.
+
+    One reduction to one row per aircraft and poll also counts the raw rows of
+    each, so reports, polls and aircraft all come from the reduced rows.
+    """
+    chosen = one_per_poll(history, ["on_ground"], aggs={"n_rows": F.count(F.lit(1))})
+    air = F.col("on_ground") == F.lit(False)
+    return chosen.groupBy(utc_date("poll_time").alias("utc_date")).agg(
+        F.sum("n_rows").cast("bigint").alias("reports"), F.count_distinct("poll_time").alias("polls"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.count_distinct(F.when(air, F.col("icao24"))).alias("airborne_aircraft"))
 
 
 def grid_density(history: DataFrame) -> DataFrame:

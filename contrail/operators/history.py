@@ -112,3 +112,16 @@ def position_jumps(history: DataFrame, max_speed_ms: float = 400.0) -> DataFrame
         "implied_speed_ms", F.col("distance_km") * 1000.0 / (F.col("to_time") - F.col("from_time")))
     return dist.where(F.col("implied_speed_ms") > F.lit(max_speed_ms)).select(
         "icao24", "from_time", "to_time", "distance_km", "implied_speed_ms")
+
+
+def squawk_changes(history: DataFrame) -> DataFrame:
+    """Polls at which an aircraft's transponder code differs from its previous
+    (non-null) code, with whether the new code is an emergency code."""
+    from contrail.functions.columns import is_emergency
+
+    chosen = one_per_poll(history, ["squawk"]).where(F.col("squawk").isNotNull())
+    prev = F.lag("squawk").over(Window.partitionBy("icao24").orderBy("poll_time"))
+    return (chosen.withColumn("old_squawk", prev)
+            .where(F.col("old_squawk").isNotNull() & (F.col("old_squawk") != F.col("squawk")))
+            .select("icao24", "poll_time", "old_squawk", F.col("squawk").alias("new_squawk"),
+                    is_emergency("squawk").alias("to_emergency")))

@@ -143,3 +143,12 @@ def turnarounds(legs: DataFrame) -> DataFrame:
     return (legs.select("icao24", F.lag("last_seen").over(w).alias("arrived"), F.col("first_seen").alias("departed"))
             .where(F.col("arrived").isNotNull())
             .select("icao24", "arrived", "departed", (F.col("departed") - F.col("arrived")).alias("ground_s")))
+
+
+def carrier_airborne_hours(history: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per UTC day (of leg start) and carrier: legs and airborne hours (first to last
+    airborne poll of each leg), the carrier taken from the callsign at the leg's start."""
+    ends = _leg_ends(history, ["callsign"]).select(*LEG_KEY, "last_seen", F.col("first_row.callsign").alias("callsign"))
+    return (with_carrier(ends, carriers).groupBy(utc_date("first_seen").alias("utc_date"), "carrier")
+            .agg(F.count(F.lit(1)).alias("legs"),
+                 (F.sum(F.col("last_seen") - F.col("first_seen")) / F.lit(3600.0)).alias("airborne_hours")))

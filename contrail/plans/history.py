@@ -63,3 +63,8 @@ def callsign_changes(spark: SparkSession, root: str) -> DataFrame:
 def position_jumps(spark: SparkSession, root: str, max_speed_ms: float = 400.0) -> DataFrame:
     """Consecutive reports implying an impossible speed."""
     return H.position_jumps(Tables(spark, root).history, max_speed_ms)
+
+
+def squawk_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Transponder code changes per aircraft, flagging changes to an emergency code."""
+    return H.squawk_changes(Tables(spark, root).history)

@@ -64,3 +64,9 @@ def leg_profile(spark: SparkSession, root: str) -> DataFrame:
 def turnarounds(spark: SparkSession, root: str) -> DataFrame:
     """Ground time between an aircraft's consecutive legs."""
     return L.turnarounds(L.flight_legs(Tables(spark, root).history))
+
+
+def carrier_airborne_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Legs and airborne hours per airline per UTC day."""
+    t = Tables(spark, root)
+    return L.carrier_airborne_hours(t.history, t.carriers)

@@ -145,3 +145,31 @@ def test_legs_join_at_600_and_split_after(history, spark):
                                                               for f in HISTORY_SCHEMA.fields
                                                               if f.name not in ("icao24", "poll_time", "on_ground")])
     assert flight_legs(full.select(*[f.name for f in HISTORY_SCHEMA.fields])).count() == 2
+
+
+def test_key_violations_on_dirty_tables(spark):
+    from contrail.schema import EMERGENCY_SCHEMA
+
+    t0 = dt.datetime(2026, 7, 1)
+    # Made-up stored rows: a duplicate key, a null key, a missing squawk, an over-long squawk and id.
+    board = spark.createDataFrame([
+        ("a1", "X", "7700", "GENERAL_EMERGENCY", 1.0, 2.0, t0, t0),
+        ("a1", "X", "7700", "GENERAL_EMERGENCY", 1.0, 2.0, t0, t0),
+        (None, "Y", "7600", "RADIO_FAILURE", None, None, t0, t0),
+        ("a2", None, None, "HIJACK", None, None, t0, None),
+        ("a3toolongid", None, "77000", "GENERAL_EMERGENCY", None, None, t0, t0),
+    ], EMERGENCY_SCHEMA)
+    carriers = spark.createDataFrame([("AAL", "American"), ("AAL", None), (None, "Nobody")],
+                                     "prefix string, carrier string")
+    got = {tuple(r) for r in live.key_violations(board, carriers).collect()}
+    assert got == {
+        ("emergency_board", "a1", "duplicate_key", None, 2),
+        ("emergency_board", None, "null_key", None, 1),
+        ("emergency_board", "a2", "null_column", "squawk", 1),
+        ("emergency_board", "a2", "null_column", "updated_at", 1),
+        ("emergency_board", "a3toolongid", "too_long", "icao24", 1),
+        ("emergency_board", "a3toolongid", "too_long", "squawk", 1),
+        ("carriers", "AAL", "duplicate_key", None, 2),
+        ("carriers", "AAL", "null_column", "carrier", 1),
+        ("carriers", None, "null_key", None, 1),
+    }

@@ -78,3 +78,38 @@ def nearest_aircraft(spark: SparkSession, root: str, lat: float = 36.9, lon: flo
     from contrail.operators.spatial import nearest_aircraft as _nearest
 
     return _nearest(airborne_snapshot(Tables(spark, root).history, as_of), lat, lon, k)
+
+
+def latest_snapshot_partitioned(spark: SparkSession, history_path: str, as_of: int | None = None,
+                                slack_days: int = 1) -> DataFrame:
+    """``latest_snapshot`` over a ``poll_date``-partitioned history folder, reading only
+    the newest few date partitions instead of every file.
+
+    Stored dates lie within ``slack_days`` of the UTC date of their poll (a writer's
+    local date is within one day of UTC). The newest stored date ``D`` then bounds
+    the newest poll to the partitions ``D - 2 * slack .. D``. The partition names
+    come from a folder listing; no data passes through the driver. For an ``as_of``
+    in the past, a window without any poll falls back to a full scan.
+    """
+    import datetime as dt
+
+    from contrail.operators.snapshot import latest_snapshot as snapshot_of
+    from contrail.sinks.files import list_dirs
+    from contrail.sinks.tables import read_history_folder
+
+    history = read_history_folder(spark, history_path)
+    dates = sorted(dt.date.fromisoformat(d.split("=", 1)[1]) for d in list_dirs(spark, history_path)
+                   if d.startswith("poll_date="))
+    limit = None if as_of is None else (dt.datetime.fromtimestamp(as_of, dt.timezone.utc).date()
+                                        + dt.timedelta(days=slack_days))
+    usable = [d for d in dates if limit is None or d <= limit]
+    if not usable:
+        return snapshot_of(history, as_of)
+    newest = usable[-1]
+    window = history.where(F.col("poll_date").between(F.lit(newest - dt.timedelta(days=2 * slack_days)),
+                                                      F.lit(newest)))
+    if as_of is not None:
+        probe = window.where(F.col("poll_time") <= F.lit(as_of)).agg(F.max("poll_time")).first()[0]
+        if probe is None:
+            return snapshot_of(history, as_of)
+    return snapshot_of(window, as_of)

@@ -97,3 +97,20 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     assert spark.read.parquet(out).count() == 1
     assert main(["run", "nearest_aircraft", "--tables", data_dir("sf0.001"), "--param", "k=3", "--show", "3"]) == 0
     assert "distance_km" in capsys.readouterr().out
+
+
+def test_partitioned_snapshot_equals_full_snapshot(spark, history, tmp_path):
+    from contrail.operators.snapshot import latest_snapshot
+    from contrail.plans.live import latest_snapshot_partitioned
+    from tests.compare import assert_same, spark_rows
+
+    path = str(tmp_path / "h")
+    append_history(history, path, "b1")
+    cols = ["icao24", "poll_time", "callsign", "latitude", "on_ground", "velocity"]
+    lo, hi = history.agg(F.min("poll_time"), F.max("poll_time")).first()
+    for as_of in (None, hi - 3 * 3600, lo + 600, lo - 1):
+        got = latest_snapshot_partitioned(spark, path, as_of)
+        want = latest_snapshot(history, as_of)
+        assert_same(spark_rows(got, cols), spark_rows(want, cols), f"as_of={as_of}")
+    plan = latest_snapshot_partitioned(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(poll_date" in plan

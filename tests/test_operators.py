@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.functions.codec import decode_messages, encode_messages
+from contrail.functions.codec import decode_messages
 from contrail.operators import approx, ingest, spatial
 from contrail.operators.dedup import one_per_poll
 from contrail.plans import messages as M

@@ -3,6 +3,8 @@
     python -m contrail list
     python -m contrail run flight_legs --tables /data/tables --out /data/out/legs
     python -m contrail run flights_for_aircraft --tables /data/tables --param icao24=a1b2c3 --show 20
+    python -m contrail stream bronze --kafka broker:9092 --topic adsb-states --out /lake/history \
+        --checkpoint /lake/checkpoints/bronze
 
 Parameters are ``name=value``; numbers are passed as numbers. ``--out`` writes
 Parquet (overwriting that folder); without it the first rows are shown.
@@ -35,7 +37,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     run.add_argument("--master", help="Spark master (default: from spark-submit or the environment)")
+    st = sub.add_parser("stream", help="start a continuous job")
+    st.add_argument("job", choices=sorted(STREAM_JOBS))
+    st.add_argument("--kafka", help="Kafka bootstrap servers")
+    st.add_argument("--topic", help="Kafka topic of the message frames")
+    st.add_argument("--starting-offsets", default="latest", help="start of a new checkpoint: latest or earliest")
+    st.add_argument("--frames", help="folder of landed frames, instead of Kafka")
+    st.add_argument("--tables", help="folder with carriers, region_boxes and emergency_board")
+    st.add_argument("--out", required=True, help="output folder of the job")
+    st.add_argument("--checkpoint", required=True, help="checkpoint folder of the job (shared storage)")
+    st.add_argument("--once", action="store_true", help="process what is available, then stop")
+    st.add_argument("--master", help="Spark master")
     args = p.parse_args(argv)
+    if args.cmd == "stream":
+        return _stream(args)
 
     catalog = jobs()
     if args.cmd == "list":
@@ -58,5 +73,41 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+STREAM_JOBS = {"bronze", "live", "emergency", "dedup", "poll-counts", "windowed", "legs", "episodes"}
+
+
+def _stream(args) -> int:
+    from contrail.session import build_session
+    from contrail.sinks.files import join
+    from contrail.sources.tables import Tables
+    from contrail.streaming import jobs
+    from contrail.streaming.sources import read_message_stream
+
+    spark = build_session(f"contrail-stream-{args.job}", args.master)
+    if args.frames:
+        frames = read_message_stream(spark, path=args.frames)
+    else:
+        frames = read_message_stream(spark, bootstrap_servers=args.kafka, topic=args.topic,
+                                     starting_offsets=args.starting_offsets)
+    common = dict(checkpoint=args.checkpoint, available_now=args.once)
+    if args.job == "bronze":
+        q = jobs.start_bronze_ingest(frames, join(args.out, "history"), join(args.out, "quarantine"), **common)
+    elif args.job == "live":
+        t = Tables(spark, args.tables)
+        q = jobs.start_gold_snapshot(frames, args.out, t.carriers, t.region_boxes, **common)
+    elif args.job == "emergency":
+        q = jobs.start_emergency_upsert(frames, args.out, Tables(spark, args.tables).emergency_board, **common)
+    elif args.job == "dedup":
+        q = jobs.start_dedup_states(frames, args.out, **common)
+    elif args.job == "poll-counts":
+        q = jobs.start_poll_counts(frames, args.out, **common)
+    elif args.job == "windowed":
+        q = jobs.start_windowed_airborne(frames, args.out, **common)
+    else:
+        q = jobs.start_segments(frames, args.job, args.out, **common)
+    q.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

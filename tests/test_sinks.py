@@ -89,7 +89,15 @@ def test_catalog_lists_every_job():
     assert len(names) >= 73
 
 
-def test_command_line_runs_a_job(spark, tmp_path, capsys):
+@pytest.fixture
+def keep_time_zone(spark):
+    """The command line sets the session zone to UTC; restore the test zone after."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys, keep_time_zone):
     from contrail.__main__ import main
 
     out = str(tmp_path / "out")
@@ -114,3 +122,17 @@ def test_partitioned_snapshot_equals_full_snapshot(spark, history, tmp_path):
         assert_same(spark_rows(got, cols), spark_rows(want, cols), f"as_of={as_of}")
     plan = latest_snapshot_partitioned(spark, path)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(poll_date" in plan
+
+
+def test_command_line_stream_once(spark, tmp_path, keep_time_zone):
+    from contrail.__main__ import main
+    from contrail.sinks.tables import read_history_folder
+
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    frames = data_dir("sf0.001") + "/state_messages.parquet"
+    assert main(["stream", "bronze", "--frames", frames, "--out", out, "--checkpoint", chk, "--once"]) == 0
+    n = read_history_folder(spark, out + "/history").count()
+    assert n > 0
+    # A restart over the same input adds nothing.
+    assert main(["stream", "bronze", "--frames", frames, "--out", out, "--checkpoint", chk, "--once"]) == 0
+    assert read_history_folder(spark, out + "/history").count() == n

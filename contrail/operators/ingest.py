@@ -148,10 +148,14 @@ def accepted_states(frames: DataFrame) -> DataFrame:
 
 
 def reject_report(frames: DataFrame) -> DataFrame:
-    """Every distinct frame the ingest refuses, with its payload text and all reasons."""
-    checked = checked_frames(distinct_frames(frames))
-    return checked.where(F.size("reasons") > 0).select(
-        *FRAME_KEY, F.col("value").cast("string").alias("value_text"), "reasons")
+    """Every distinct frame the ingest refuses, with its payload text and all reasons.
+
+    Copies of a frame are equal in every column, so frames are checked first and
+    only the refused ones are de-duplicated: the shuffle carries the rejects, not
+    every payload.
+    """
+    checked = checked_frames(frames).where(F.size("reasons") > 0)
+    return distinct_frames(checked).select(*FRAME_KEY, F.col("value").cast("string").alias("value_text"), "reasons")
 
 
 def accepted_history(frames: DataFrame, ingested_at: Column | None = None) -> DataFrame:

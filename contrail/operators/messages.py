@@ -21,10 +21,14 @@ def decode_messages(frames: DataFrame) -> DataFrame:
 
 
 def message_key_mismatch(frames: DataFrame) -> DataFrame:
-    """Frames whose key text is not exactly the decoded ``icao24`` (either null counts)."""
-    decoded = _decode(distinct_frames(frames), FRAME_KEY + ["key"]).select(
+    """Frames whose key text is not exactly the decoded ``icao24`` (either null counts).
+
+    Copies of a frame are equal, so only mismatching frames are de-duplicated.
+    """
+    decoded = _decode(frames, FRAME_KEY + ["key"]).select(
         *FRAME_KEY, F.decode("key", "UTF-8").alias("key_text"), "icao24")
-    return decoded.where(~F.col("key_text").eqNullSafe(F.col("icao24")) | F.col("key_text").isNull())
+    bad = decoded.where(~F.col("key_text").eqNullSafe(F.col("icao24")) | F.col("key_text").isNull())
+    return distinct_frames(bad)
 
 
 def message_offset_audit(frames: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:

@@ -159,8 +159,10 @@ def reject_report(frames: DataFrame) -> DataFrame:
 
 
 def accepted_history(frames: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    """History rows for the accepted distinct frames."""
-    return with_history_columns(accepted_states(distinct_frames(frames)), ingested_at)
+    """History rows for the accepted distinct frames (decoded first, so the
+    de-duplication shuffles typed fields rather than JSON payloads)."""
+    ok = checked_frames(frames, FRAME_KEY).where(F.size("reasons") == 0)
+    return with_history_columns(distinct_frames(ok).select(*STATE_FIELDS), ingested_at)
 
 
 def validated_vectors(responses: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ OFFSET_CHUNK = 1 << 20
 
 
 def decode_messages(frames: DataFrame) -> DataFrame:
-    """Each distinct frame's 18 decoded state fields, with a ``corrupt`` flag."""
-    return _decode(distinct_frames(frames))
+    """Each distinct frame's 18 decoded state fields, with a ``corrupt`` flag (decoded
+    first, so the de-duplication shuffles typed fields rather than JSON payloads)."""
+    return distinct_frames(_decode(frames))
 
 
 def message_key_mismatch(frames: DataFrame) -> DataFrame:

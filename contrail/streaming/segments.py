@@ -152,8 +152,19 @@ def episode_segments(gap: int = LEG_GAP_S):
     return fn
 
 
+def _ship_by_value() -> None:
+    """Send this module's functions to Python workers by value, so executors need
+    no installed copy of the package to run the per-aircraft state functions."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def segment_stream(accepted: DataFrame, fn, lateness: str) -> DataFrame:
     """Apply a segment state function per aircraft over accepted rows with ``event_time``."""
+    _ship_by_value()
     return accepted.withWatermark("event_time", lateness).groupBy("icao24").applyInPandasWithState(
         fn, SEGMENT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
 

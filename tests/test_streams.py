@@ -155,3 +155,27 @@ def test_alert_log_raises_each_episode_once(spark, split_frames, tmp_path):
     for a in alerts:
         assert a["icao24"] in by
     assert {e["icao24"] for e in episodes} <= {a["icao24"] for a in alerts}
+
+
+def test_state_functions_run_without_the_package_on_workers(tmp_path):
+    """Python workers started outside the repository can still run the per-aircraft
+    state functions (they are shipped by value)."""
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run_legs.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from contrail.plans import streams\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".config('spark.sql.shuffle.partitions', '2').getOrCreate()\n"
+        f"print('LEGS', streams.stream_flight_legs(spark, {data_dir('sf0.001')!r}).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env, capture_output=True,
+                         text=True, timeout=600)
+    assert "LEGS " in out.stdout, out.stderr[-2000:]
+    assert int(out.stdout.split("LEGS ")[1].split()[0]) > 0

@@ -48,10 +48,25 @@ def emergency_squawks(spark: SparkSession, root: str, as_of: int | None = None,
     return live.emergency_squawks(Tables(spark, root).history, as_of, updated_at)
 
 
-def emergency_upsert(spark: SparkSession, root: str, updated_at=None) -> DataFrame:
-    """The stored emergency table merged with the history's latest emergencies."""
+def emergency_upsert(spark: SparkSession, root: str, updated_at=None, table_dir: str | None = None,
+                     version: int | None = None) -> DataFrame:
+    """The stored emergency table merged with the history's latest emergencies.
+
+    With ``table_dir`` the merged table is also written as a new version there
+    (``version``, default one above the newest); the previous version stays intact
+    if the write fails, and readers take the newest complete one.
+    """
     t = Tables(spark, root)
-    return live.emergency_upsert(t.emergency_board, live.emergency_squawks(t.history), updated_at)
+    merged = live.emergency_upsert(t.emergency_board, live.emergency_squawks(t.history), updated_at)
+    if table_dir is not None:
+        from contrail.sinks.files import list_dirs
+        from contrail.sinks.tables import write_version
+
+        if version is None:
+            known = [int(d[2:]) for d in list_dirs(spark, table_dir) if d.startswith("v=")]
+            version = max(known, default=0) + 1
+        write_version(merged, table_dir, version)
+    return merged
 
 
 def active_emergencies(spark: SparkSession, root: str, as_of=None, updated_at=None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.functions.codec import encode_messages
 from contrail.operators import ingest as I
 from contrail.operators import messages as M
+from contrail.sinks.external import publish_frames
 from contrail.sources.tables import Tables
 
 
@@ -55,13 +56,24 @@ def first_aircraft(spark: SparkSession, root: str) -> DataFrame:
     return I.first_aircraft(Tables(spark, root).responses)
 
 
-def publish_state_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One keyed JSON frame per aircraft inside the continental box, from landed responses."""
-    return encode_messages(I.conus_states(Tables(spark, root).responses))
+def publish_state_messages(spark: SparkSession, root: str, topic: str | None = None,
+                           bootstrap_servers: str | None = None, out_path: str | None = None) -> DataFrame:
+    """One keyed JSON frame per aircraft inside the continental box, from landed responses;
+    written to the topic (or ``out_path`` folder) when one is given."""
+    frames = encode_messages(I.conus_states(Tables(spark, root).responses))
+    if topic is not None or out_path is not None:
+        publish_frames(frames, topic, bootstrap_servers, out_path)
+    return frames
 
 
-def republish_history(spark: SparkSession, root: str, begin: int | None = None, end: int | None = None) -> DataFrame:
-    """Stored history as keyed JSON frames, one per distinct state, NaN as null."""
+def republish_history(spark: SparkSession, root: str, begin: int | None = None, end: int | None = None,
+                      topic: str | None = None, bootstrap_servers: str | None = None,
+                      out_path: str | None = None) -> DataFrame:
+    """Stored history as keyed JSON frames, one per distinct state, NaN as null; written
+    to the topic (or ``out_path`` folder) when one is given."""
     from contrail.operators.republish import distinct_states
 
-    return encode_messages(distinct_states(Tables(spark, root).history, begin, end))
+    frames = encode_messages(distinct_states(Tables(spark, root).history, begin, end))
+    if topic is not None or out_path is not None:
+        publish_frames(frames, topic, bootstrap_servers, out_path)
+    return frames

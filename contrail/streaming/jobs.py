@@ -124,7 +124,7 @@ class GoldBatch:
         snap = self.spark.read.schema(STATE_SCHEMA).parquet(snap_dir)
         up, stamp = airborne(snap), F.lit(_now())
         tables = {
-            "summary": live.live_summary(up, stamp),
+            "summary": live.checked_summary(live.live_summary(up, stamp)),
             "flight_phases": live.flight_phase_counts(up, stamp),
             "flights_by_region": live.flights_by_region(up, self.boxes, stamp),
             "fleet_by_airline": live.fleet_by_airline(up, self.carriers, stamp),

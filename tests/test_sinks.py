@@ -136,3 +136,33 @@ def test_command_line_stream_once(spark, tmp_path, keep_time_zone):
     # A restart over the same input adds nothing.
     assert main(["stream", "bronze", "--frames", frames, "--out", out, "--checkpoint", chk, "--once"]) == 0
     assert read_history_folder(spark, out + "/history").count() == n
+
+
+def test_summary_check_fails_the_write(spark, tmp_path):
+    from contrail.operators.live import checked_summary
+
+    good = spark.createDataFrame([(1, 5)], "singleton int, flights_in_air int")
+    assert checked_summary(good).first()["singleton"] == 1
+    bad = spark.createDataFrame([(2, 5)], "singleton int, flights_in_air int")
+    with pytest.raises(Exception, match="singleton must be 1"):
+        checked_summary(bad).write.parquet(str(tmp_path / "summary"))
+
+
+def test_upsert_writes_new_versions_and_publish_writes_frames(spark, tmp_path):
+    from contrail.functions.codec import decode_messages
+    from contrail.plans.live import emergency_upsert
+    from contrail.plans.messages import publish_state_messages
+    from contrail.schema import EMERGENCY_SCHEMA
+
+    table = str(tmp_path / "emergencies")
+    first = emergency_upsert(spark, data_dir("sf0.001"), table_dir=table)
+    emergency_upsert(spark, data_dir("sf0.001"), table_dir=table)
+    assert latest_version(spark, table).endswith("v=000000000002")
+    assert read_latest(spark, table, EMERGENCY_SCHEMA).count() == first.count()
+    out = str(tmp_path / "frames")
+    frames = publish_state_messages(spark, data_dir("sf0.001"), out_path=out)
+    back = spark.read.parquet(out)
+    assert back.count() == frames.count() > 0
+    landed = back.withColumn("topic", F.lit("t")).withColumn("partition", F.lit(0)).withColumn(
+        "offset", F.monotonically_increasing_id())
+    assert decode_messages(landed).where("corrupt").count() == 0

@@ -46,13 +46,16 @@ def decode_columns(frames: DataFrame, keep: list[str], value: str = "value") ->
     """``keep`` columns + ``corrupt`` + the 18 typed state fields of each frame.
 
     Unknown keys are ignored and a field of the wrong JSON type is null on its own;
-    a corrupt payload gives all-null fields. The payload is parsed once per frame:
-    the parse is projected in its own step, because Spark does not share one
-    expression across the branches of the 18 per-field conditions.
+    a corrupt payload gives all-null fields. The payload is parsed exactly once
+    per frame: the parse is produced by a one-row generator, whose outputs the
+    optimizer neither inlines into later projections (Spark shares no expression
+    across the branches of the 18 per-field conditions) nor into filters pushed
+    down from callers (such as "accepted frames only").
     """
     text = frames.select(*keep, F.col(value).cast("string").alias("__text"))
-    parsed = text.select(*keep, (~is_json_object(F.col("__text"))).alias("corrupt"),
-                         F.from_json(F.col("__text"), STATE_SCHEMA, JSON_OPTIONS).alias("__s"))
+    once = F.struct((~is_json_object(F.col("__text"))).alias("corrupt"),
+                    F.from_json(F.col("__text"), STATE_SCHEMA, JSON_OPTIONS).alias("__s"))
+    parsed = text.select(*keep, F.inline(F.array(once)))
     return parsed.select(*keep, "corrupt",
                          *[F.when(~F.col("corrupt"), F.col("__s").getField(f)).alias(f) for f in STATE_FIELDS])
 

@@ -66,3 +66,11 @@ def test_snapshot_filter_reaches_the_scan(spark):
 def test_history_scans_read_only_needed_columns(spark):
     plan = _plan(legs.flight_legs(spark, data_dir("sf0.01")))
     assert "ingested_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_frames_are_parsed_once_even_under_filters(spark):
+    from contrail.plans import messages
+
+    for job in (messages.reject_report, messages.decode_messages, messages.message_key_mismatch):
+        plan = _plan(job(spark, data_dir("sf0.01")))
+        assert plan.count("from_json(") == 2, job.__name__  # one object check, one typed parse

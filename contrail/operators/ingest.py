@@ -81,8 +81,10 @@ def first_aircraft(responses: DataFrame) -> DataFrame:
     tagged = F.transform("states", lambda s, i: F.struct(i.alias("pos"), F.get(s, 0).alias("icao24")))
     present = F.filter(tagged, lambda t: t["icao24"].isNotNull() & (t["icao24"] != F.lit("")))
     per_response = responses.select("time", F.array_min(present).alias("first"))
-    return per_response.where(F.col("first").isNotNull()).groupBy(F.col("time").alias("poll_time")).agg(
-        F.min("first").alias("first")).select("poll_time", F.col("first.icao24").alias("icao24"))
+    # min ignores responses without a present id; polls with none are dropped after
+    # the aggregate, so the array scan is never repeated inside a pushed-down filter.
+    per_poll = per_response.groupBy(F.col("time").alias("poll_time")).agg(F.min("first").alias("first"))
+    return per_poll.where(F.col("first").isNotNull()).select("poll_time", F.col("first.icao24").alias("icao24"))
 
 
 def response_states(responses: DataFrame) -> DataFrame:

@@ -41,8 +41,12 @@ def most_used_callsign(history: DataFrame):
 def states_in_box(history: DataFrame, lamin: float = CONUS_LAT_MIN, lamax: float = CONUS_LAT_MAX,
                   lomin: float = CONUS_LON_MIN, lomax: float = CONUS_LON_MAX,
                   begin: int | None = None, end: int | None = None) -> DataFrame:
-    """Reports inside a box (edges included), optionally within a poll-time range."""
-    box = in_conus("latitude", "longitude", lamin, lamax, lomin, lomax)
+    """Reports inside a box (edges included), optionally within a poll-time range.
+
+    Plain range comparisons reach the Parquet scan as pushed filters; they also
+    exclude null and NaN positions (Spark orders NaN above every number).
+    """
+    box = F.col("latitude").between(lamin, lamax) & F.col("longitude").between(lomin, lomax)
     return _time_range(history.where(box), begin, end).select(*HISTORY_FIELDS)
 
 

@@ -74,3 +74,14 @@ def test_frames_are_parsed_once_even_under_filters(spark):
     for job in (messages.reject_report, messages.decode_messages, messages.message_key_mismatch):
         plan = _plan(job(spark, data_dir("sf0.01")))
         assert plan.count("from_json(") == 2, job.__name__  # one object check, one typed parse
+
+
+def test_lookups_push_filters_into_the_scan(spark):
+    from contrail.plans import history
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    root = data_dir("sf0.01")
+    box = _plan(history.states_in_box(spark, root))
+    assert "GreaterThanOrEqual(latitude,24.4)" in box and "LessThanOrEqual(longitude,-66.9)" in box
+    assert "In(squawk, [7500,7600,7700])" in _plan(history.emergency_reports(spark, root))
+    assert "EqualTo(icao24,a00001)" in _plan(history.aircraft_track(spark, root, icao24="a00001"))

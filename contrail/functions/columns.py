@@ -71,15 +71,24 @@ def is_emergency(squawk: Column | str) -> Column:
     return F.coalesce(_col(squawk).isin(list(EMERGENCY_TYPES)), F.lit(False))
 
 
+# The ASCII white-space characters: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
+def strip_whitespace(text: Column | str) -> Column:
+    """Text without surrounding white space (a code-generated character-set trim)."""
+    return F.trim(_col(text), F.lit(WHITESPACE))
+
+
 def normalise_callsign(callsign: Column | str) -> Column:
     """Callsign trimmed of surrounding white space and upper-cased; null if empty."""
-    c = F.upper(F.regexp_replace(_col(callsign), r"^\s+|\s+$", ""))
+    c = F.upper(strip_whitespace(callsign))
     return F.when(F.length(c) > 0, c)
 
 
 def callsign_display(callsign: Column | str) -> Column:
     """Callsign trimmed of surrounding white space, case kept; null if empty."""
-    c = F.regexp_replace(_col(callsign), r"^\s+|\s+$", "")
+    c = strip_whitespace(callsign)
     return F.when(F.length(c) > 0, c)
 
 

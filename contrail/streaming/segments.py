@@ -90,6 +90,15 @@ def _watermark_s(state) -> float:
     return ms / 1000.0 if ms and ms > 0 else -math.inf
 
 
+def _save(state, value: dict | None) -> None:
+    """Keep the aircraft's state, or drop it once nothing in it can change again."""
+    if value is None:
+        if state.exists:
+            state.remove()
+    else:
+        state.update((json.dumps(value),))
+
+
 def leg_segments(gap: int = LEG_GAP_S):
     """State function: airborne polls split into legs by silences over ``gap`` seconds."""
 
@@ -104,7 +113,8 @@ def leg_segments(gap: int = LEG_GAP_S):
             rows.append((key[0], first, last, n, None, final, False))
             if not final:
                 keep_from = min(keep_from, first)
-        state.update((json.dumps({"polls": {t: v for t, v in polls.items() if int(t) >= keep_from}}),))
+        kept = {t: v for t, v in polls.items() if int(t) >= keep_from}
+        _save(state, {"polls": kept} if kept else None)
         yield pd.DataFrame(rows, columns=COLUMNS)
 
     return fn
@@ -146,7 +156,8 @@ def episode_segments(gap: int = LEG_GAP_S):
         if older:
             keep_from = max(older)
         kept = {t: v for t, v in polls.items() if int(t) >= keep_from}
-        state.update((json.dumps({"polls": kept, "alerted": sorted(a for a in alerted if a >= keep_from)}),))
+        still = sorted(a for a in alerted if a >= keep_from)
+        _save(state, {"polls": kept, "alerted": still} if kept or still else None)
         yield pd.DataFrame(rows, columns=COLUMNS)
 
     return fn

@@ -125,8 +125,9 @@ def episode_segments(gap: int = LEG_GAP_S):
     codes = set(EMERGENCY_TYPES)
 
     def fn(key, pdfs, state):
-        saved = json.loads(state.get[0]) if state.exists else {"polls": {}, "alerted": []}
+        saved = json.loads(state.get[0]) if state.exists else {"polls": {}, "alerted": [], "from": None}
         polls, alerted = saved["polls"], set(saved["alerted"])
+        since = -math.inf if saved.get("from") is None else saved["from"]
         _merge(polls, pdfs, lambda r: _clean(r["squawk"]))
         wm = _watermark_s(state)
         ordered = sorted((int(t), v[1]) for t, v in polls.items())
@@ -142,6 +143,8 @@ def episode_segments(gap: int = LEG_GAP_S):
             runs.append(cur)
         rows, keep_from = [], wm - gap
         for first, last, n, sq in runs:
+            if last < since:
+                continue  # made only of the kept context report: emitted as final before
             final = last + gap < wm
             rows.append((key[0], first, last, n, sq, final, False))
             # Raise an alert the first time an episode is seen; an episode that already
@@ -151,13 +154,14 @@ def episode_segments(gap: int = LEG_GAP_S):
                 rows.append((key[0], first, last, n, sq, False, True))
             if not final:
                 keep_from = min(keep_from, first)
-        # Keep the report just before the open region too: it decides whether a run starts.
+        # Also keep the report just before the open region as context: it decides
+        # whether a run starts at the region's first report.
         older = [int(t) for t in polls if int(t) < keep_from]
-        if older:
-            keep_from = max(older)
-        kept = {t: v for t, v in polls.items() if int(t) >= keep_from}
+        context = max(older) if older else keep_from
+        kept = {t: v for t, v in polls.items() if int(t) >= context}
         still = sorted(a for a in alerted if a >= keep_from)
-        _save(state, {"polls": kept, "alerted": still} if kept or still else None)
+        boundary = keep_from if math.isfinite(keep_from) else None
+        _save(state, {"polls": kept, "alerted": still, "from": boundary} if kept or still else None)
         yield pd.DataFrame(rows, columns=COLUMNS)
 
     return fn

@@ -179,3 +179,52 @@ def test_state_functions_run_without_the_package_on_workers(tmp_path):
                          text=True, timeout=600)
     assert "LEGS " in out.stdout, out.stderr[-2000:]
     assert int(out.stdout.split("LEGS ")[1].split()[0]) > 0
+
+
+@pytest.fixture(scope="module")
+def hourly_frames(spark, tmp_path_factory):
+    """The frames cut into one file per hour of poll time, streamed in time order."""
+    out = str(tmp_path_factory.mktemp("hourly"))
+    from contrail.functions.codec import decode_columns
+    from contrail.schema import MESSAGE_SCHEMA
+
+    frames = Tables(spark, data_dir(ROOT)).messages
+    cols = [f.name for f in MESSAGE_SCHEMA.fields]
+    decoded = decode_columns(frames, cols)
+    tagged = decoded.select(*cols, F.floor(F.coalesce("poll_time", F.lit(0)) / 3600).alias("__h"))
+    hours = sorted(r[0] for r in tagged.select("__h").distinct().collect())
+    flat = os.path.join(out, "all")
+    os.makedirs(flat)
+    for i, h in enumerate(hours):
+        folder = os.path.join(out, f"h{i}")
+        tagged.where(F.col("__h") == h).drop("__h").coalesce(1).write.parquet(folder)
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folder, name), os.path.join(flat, f"{i:03d}-{name}"))
+    return flat
+
+
+@pytest.mark.parametrize("kind", ["legs", "episodes"])
+def test_segments_finalise_and_prune_state(spark, hourly_frames, tmp_path, kind):
+    """With a one-hour lateness the watermark passes most segments mid-stream, so they
+    are emitted as final and dropped from state; the result still equals the batch."""
+    from contrail.operators.episodes import emergency_episodes
+    from contrail.operators.legs import flight_legs
+    from contrail.streaming import jobs
+    from contrail.streaming.segments import current_segments
+    from contrail.streaming.sources import read_message_stream
+
+    log = str(tmp_path / "log")
+    q = jobs.start_segments(read_message_stream(spark, path=hourly_frames, max_files_per_trigger=1), kind, log,
+                            str(tmp_path / "chk"), available_now=True, lateness="1 hour")
+    q.awaitTermination()
+    got = current_segments(spark, log)
+    assert got.where("final").count() > 0
+    acc = accepted_states(Tables(spark, data_dir(ROOT)).messages)
+    if kind == "legs":
+        want = flight_legs(acc).select("icao24", "first_seen", "last_seen", F.col("n_reports").alias("n"))
+    else:
+        want = emergency_episodes(acc).select("icao24", F.col("started").alias("first_seen"),
+                                              F.col("ended").alias("last_seen"), F.col("reports").alias("n"))
+    cols = ["icao24", "first_seen", "last_seen", "n"]
+    assert_same(_rows(got, cols), _rows(want, cols), kind)

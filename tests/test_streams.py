@@ -228,3 +228,41 @@ def test_segments_finalise_and_prune_state(spark, hourly_frames, tmp_path, kind)
                                               F.col("ended").alias("last_seen"), F.col("reports").alias("n"))
     cols = ["icao24", "first_seen", "last_seen", "n"]
     assert_same(_rows(got, cols), _rows(want, cols), kind)
+
+
+@pytest.mark.parametrize("kind", ["windowed", "poll_counts", "dedup"])
+def test_state_eviction_keeps_results(spark, hourly_frames, tmp_path, kind):
+    """With a one-hour lateness, windows, polls and keys are evicted from state
+    mid-stream; the kept tables still equal their batch definitions."""
+    from contrail.sinks.tables import read_updates
+    from contrail.streaming import jobs
+    from contrail.streaming.sources import read_message_stream
+    from pyspark.sql.types import _parse_datatype_string
+
+    src = read_message_stream(spark, path=hourly_frames, max_files_per_trigger=1)
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    acc = accepted_states(Tables(spark, data_dir(ROOT)).messages)
+    if kind == "windowed":
+        jobs.start_windowed_airborne(src, out, chk, available_now=True, lateness="1 hour").awaitTermination()
+        rows = read_updates(spark, out, _parse_datatype_string("window_start timestamp, icao24 string, reports bigint"),
+                            ["window_start", "icao24"])
+        got = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("aircraft"), F.sum("reports").alias("reports"))
+        up = acc.where(F.col("on_ground") == F.lit(False))
+        want = up.groupBy(F.timestamp_seconds(F.col("poll_time") - F.pmod("poll_time", F.lit(300))).alias("window_start")).agg(
+            F.count_distinct("icao24").alias("aircraft"), F.count_distinct("icao24", "poll_time").alias("reports"))
+        cols = ["window_start", "aircraft", "reports"]
+    elif kind == "poll_counts":
+        jobs.start_poll_counts(src, out, chk, available_now=True, lateness="1 hour").awaitTermination()
+        rows = read_updates(spark, out, _parse_datatype_string("event_time timestamp, icao24 string, frames bigint"),
+                            ["event_time", "icao24"])
+        got = rows.groupBy(F.unix_seconds("event_time").alias("poll_time")).agg(
+            F.sum("frames").alias("frames"), F.count(F.lit(1)).alias("aircraft"))
+        dist = accepted_states(distinct_frames(Tables(spark, data_dir(ROOT)).messages))
+        want = dist.groupBy("poll_time").agg(F.count(F.lit(1)).alias("frames"), F.count_distinct("icao24").alias("aircraft"))
+        cols = ["poll_time", "frames", "aircraft"]
+    else:
+        jobs.start_dedup_states(src, out, chk, available_now=True, lateness="1 hour").awaitTermination()
+        got = spark.read.parquet(out)
+        want = acc.select("icao24", "poll_time").distinct()
+        cols = ["icao24", "poll_time"]
+    assert_same(_rows(got, cols), _rows(want, cols), kind)

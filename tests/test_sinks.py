@@ -166,3 +166,15 @@ def test_upsert_writes_new_versions_and_publish_writes_frames(spark, tmp_path):
     landed = back.withColumn("topic", F.lit("t")).withColumn("partition", F.lit(0)).withColumn(
         "offset", F.monotonically_increasing_id())
     assert decode_messages(landed).where("corrupt").count() == 0
+
+
+def test_backfill_rerun_adds_no_rows(spark, tmp_path):
+    from contrail.plans.ingest import poll_backfill_ingest
+
+    hist, quarantine = str(tmp_path / "history"), str(tmp_path / "quarantine")
+    rows = poll_backfill_ingest(spark, data_dir("odd"), history_path=hist, quarantine_path=quarantine)
+    n = read_history_folder(spark, hist).count()
+    assert n == rows.count() > 0
+    poll_backfill_ingest(spark, data_dir("odd"), history_path=hist, quarantine_path=quarantine)
+    assert read_history_folder(spark, hist).count() == n
+    assert spark.read.parquet(quarantine).where(F.size("reasons") == 0).count() == 0

@@ -85,3 +85,18 @@ def test_lookups_push_filters_into_the_scan(spark):
     assert "GreaterThanOrEqual(latitude,24.4)" in box and "LessThanOrEqual(longitude,-66.9)" in box
     assert "In(squawk, [7500,7600,7700])" in _plan(history.emergency_reports(spark, root))
     assert "EqualTo(icao24,a00001)" in _plan(history.aircraft_track(spark, root, icao24="a00001"))
+
+
+def test_grid_region_join_equals_broadcast_join(spark, monkeypatch):
+    from contrail.operators import lookups
+    from contrail.operators.snapshot import airborne
+    from tests.compare import assert_same, spark_rows
+
+    t = Tables(spark, data_dir("odd"))
+    up = airborne(t.history.select(*[c for c in t.history.columns if c not in ("poll_date", "ingested_at")]))
+    cols = ["icao24", "poll_time", "latitude", "longitude", "region"]
+    small = spark_rows(lookups.with_region(up, t.region_boxes, unplaced="Unplaced"), cols)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BOXES", 0)
+    grid_df = lookups.with_region(up, t.region_boxes, unplaced="Unplaced")
+    assert "BroadcastNestedLoopJoin" not in _plan(grid_df)
+    assert_same(spark_rows(grid_df, cols), small, "grid vs broadcast")

@@ -80,7 +80,7 @@ def read_updates(spark: SparkSession, log_dir: str, schema, keys: list[str]) ->
     return latest.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
 
 
-def _full_log(spark: SparkSession, log_dir: str, ddl: str) -> DataFrame:
+def read_log(spark: SparkSession, log_dir: str, ddl: str) -> DataFrame:
     """Every row of an update log with its ``batch`` number."""
     from pyspark.sql.types import LongType, StructField, _parse_datatype_string
 

@@ -186,9 +186,9 @@ def segment_stream(accepted: DataFrame, fn, lateness: str) -> DataFrame:
 
 def current_segments(spark: SparkSession, log_dir: str) -> DataFrame:
     """Final segments plus, per aircraft, the open segments of its latest emission."""
-    from contrail.sinks.tables import _full_log
+    from contrail.sinks.tables import read_log
 
-    logged = _full_log(spark, log_dir, SEGMENT_SCHEMA).where(~F.col("alert"))
+    logged = read_log(spark, log_dir, SEGMENT_SCHEMA).where(~F.col("alert"))
     latest = logged.groupBy("icao24").agg(F.max("batch").alias("latest"))
     joined = logged.join(latest, "icao24")
     keep = joined.where(F.col("final") | (F.col("batch") == F.col("latest")))
@@ -197,7 +197,7 @@ def current_segments(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def raised_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
     """The alert events as raised, in the batch that first saw each episode."""
-    from contrail.sinks.tables import _full_log
+    from contrail.sinks.tables import read_log
 
-    logged = _full_log(spark, log_dir, SEGMENT_SCHEMA).where(F.col("alert"))
+    logged = read_log(spark, log_dir, SEGMENT_SCHEMA).where(F.col("alert"))
     return logged.select("icao24", F.col("first_seen").alias("started"), "squawk", F.col("batch").alias("raised_in_batch"))

@@ -83,7 +83,7 @@ def _stream(args) -> int:
     from contrail.streaming import jobs
     from contrail.streaming.sources import read_message_stream
 
-    spark = build_session(f"contrail-stream-{args.job}", args.master)
+    spark = build_session(f"contrail-stream-{args.job}", args.master, streaming=True)
     if args.frames:
         frames = read_message_stream(spark, path=args.frames)
     else:

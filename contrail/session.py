@@ -30,8 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def build_session(app_name: str = "contrail", master: str | None = None, shuffle_partitions: int | None = None):
-    """A session with the settings the jobs expect: UTC session zone, AQE on."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(app_name: str = "contrail", master: str | None = None, shuffle_partitions: int | None = None,
+                  streaming: bool = False):
+    """A session with the settings the jobs expect: UTC session zone, AQE on; for
+    streaming jobs, state kept in RocksDB (off-heap, spills to local disk) so large
+    per-aircraft and de-duplication state does not live on the JVM heap."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -40,4 +46,6 @@ def build_session(app_name: str = "contrail", master: str | None = None, shuffle
          .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if streaming:
+        b = b.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return b.getOrCreate()

@@ -91,10 +91,13 @@ def test_catalog_lists_every_job():
 
 @pytest.fixture
 def keep_time_zone(spark):
-    """The command line sets the session zone to UTC; restore the test zone after."""
+    """The command line sets the session zone (and, for streams, the state store);
+    restore the test session's settings after."""
     zone = spark.conf.get("spark.sql.session.timeZone")
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     yield
     spark.conf.set("spark.sql.session.timeZone", zone)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", store)
 
 
 def test_command_line_runs_a_job(spark, tmp_path, capsys, keep_time_zone):
@@ -131,6 +134,7 @@ def test_command_line_stream_once(spark, tmp_path, keep_time_zone):
     out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
     frames = data_dir("sf0.001") + "/state_messages.parquet"
     assert main(["stream", "bronze", "--frames", frames, "--out", out, "--checkpoint", chk, "--once"]) == 0
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     n = read_history_folder(spark, out + "/history").count()
     assert n > 0
     # A restart over the same input adds nothing.

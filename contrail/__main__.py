@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--kafka", help="Kafka bootstrap servers")
     st.add_argument("--topic", help="Kafka topic of the message frames")
     st.add_argument("--starting-offsets", default="latest", help="start of a new checkpoint: latest or earliest")
-    st.add_argument("--frames", help="folder of landed frames, instead of Kafka")
+    st.add_argument("--frames", help="folder of landed frames instead of Kafka (for responses: the response folder)")
     st.add_argument("--tables", help="folder with carriers, region_boxes and emergency_board")
     st.add_argument("--out", required=True, help="output folder of the job")
     st.add_argument("--checkpoint", required=True, help="checkpoint folder of the job (shared storage)")
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-STREAM_JOBS = {"bronze", "live", "emergency", "dedup", "poll-counts", "windowed", "legs", "episodes"}
+STREAM_JOBS = {"bronze", "live", "emergency", "dedup", "poll-counts", "windowed", "legs", "episodes", "responses"}
 
 
 def _stream(args) -> int:
@@ -84,6 +84,14 @@ def _stream(args) -> int:
     from contrail.streaming.sources import read_message_stream
 
     spark = build_session(f"contrail-stream-{args.job}", args.master, streaming=True)
+    if args.job == "responses":
+        from contrail.streaming.sources import read_poll_response_stream
+
+        responses = read_poll_response_stream(spark, args.frames)
+        q = jobs.start_response_ingest(responses, join(args.out, "history"), join(args.out, "quarantine"),
+                                       args.checkpoint, available_now=args.once)
+        q.awaitTermination()
+        return 0
     if args.frames:
         frames = read_message_stream(spark, path=args.frames)
     else:

@@ -236,3 +236,43 @@ def start_segments(frames: DataFrame, kind: str, log_dir: str, checkpoint: str,
     fn = leg_segments() if kind == "legs" else episode_segments()
     segs = segment_stream(accepted_with_frames(frames), fn, lateness)
     return _update_log(segs, log_dir, checkpoint, available_now, interval)
+
+
+# ------------------------------------------------------------------ response ingest
+
+class ResponseBatch:
+    """Per micro-batch of landed poll responses: name and validate every vector,
+    append accepted rows to the history and quarantine the rest."""
+
+    def __init__(self, history_path: str, quarantine_path: str, tag: str):
+        self.history_path, self.quarantine_path, self.tag = history_path, quarantine_path, tag
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from contrail.operators.ingest import validated_vectors
+
+        checked = validated_vectors(batch).persist()
+        try:
+            ok = F.size("reasons") == 0
+            c = checked.agg(F.count(F.when(ok, 1)).alias("a"), F.count(F.when(~ok, 1)).alias("r")).first()
+            if c["a"] + c["r"] == 0:
+                log.info("response batch %d: empty, skipping", batch_id)
+                return
+            log.info("response batch %d: %d accepted, %d rejected", batch_id, c["a"], c["r"])
+            stamp, tag = F.lit(_now()), f"{self.tag}-{batch_id:012d}"
+            if c["a"]:
+                append_history(with_history_columns(checked.where(ok).select(*STATE_FIELDS), stamp),
+                               self.history_path, tag)
+            if c["r"]:
+                checked.where(~ok).withColumn("quarantined_at", stamp).write.mode("overwrite").parquet(
+                    join(self.quarantine_path, f"batch={tag}"))
+        finally:
+            checked.unpersist()
+
+
+def start_response_ingest(responses: DataFrame, history_path: str, quarantine_path: str, checkpoint: str,
+                          available_now: bool = False, interval: str = TRIGGER):
+    """Continuous load of landed poll responses into the history. Repeated responses
+    within a micro-batch load once; each batch's files are replaced on replay."""
+    w = responses.writeStream.foreachBatch(ResponseBatch(history_path, quarantine_path, _tag(checkpoint))) \
+        .option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()

@@ -266,3 +266,20 @@ def test_state_eviction_keeps_results(spark, hourly_frames, tmp_path, kind):
         want = acc.select("icao24", "poll_time").distinct()
         cols = ["icao24", "poll_time"]
     assert_same(_rows(got, cols), _rows(want, cols), kind)
+
+
+def test_response_stream_ingest_equals_backfill(spark, tmp_path):
+    from contrail.operators.ingest import backfill_history
+    from contrail.sinks.tables import read_history_folder
+    from contrail.streaming import jobs
+    from contrail.streaming.sources import read_poll_response_stream
+
+    src = str(tmp_path / "responses")
+    responses = Tables(spark, data_dir(ROOT)).responses
+    responses.write.parquet(src)
+    hist = str(tmp_path / "history")
+    q = jobs.start_response_ingest(read_poll_response_stream(spark, src), hist, str(tmp_path / "quarantine"),
+                                   str(tmp_path / "chk"), available_now=True)
+    q.awaitTermination()
+    cols = [c for c in backfill_history(responses).columns if c != "ingested_at"]
+    assert_same(_rows(read_history_folder(spark, hist), cols), _rows(backfill_history(responses), cols), "responses")

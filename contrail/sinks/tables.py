@@ -69,12 +69,22 @@ def append_updates(df: DataFrame, log_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(join(log_dir, f"batch={batch_id:012d}"))
 
 
-def read_updates(spark: SparkSession, log_dir: str, schema, keys: list[str]) -> DataFrame:
-    """Current rows of an update log: per key, the row of the newest batch."""
+def read_updates(spark: SparkSession, log_dir: str, schema, keys: list[str], base_dir: str | None = None) -> DataFrame:
+    """Current rows of an update log: per key, the row of the newest batch.
+
+    With ``base_dir`` (see ``compact_updates``), the newest complete base version
+    ``v=<n>`` stands for batches up to ``n``; only later batch folders are read
+    (a partition filter on ``batch``).
+    """
     from pyspark.sql.types import LongType, StructField, StructType
 
     full = StructType(schema.fields + [StructField("batch", LongType())])
     logged = spark.read.schema(full).parquet(log_dir)
+    base = latest_version(spark, base_dir) if base_dir else None
+    if base is not None:
+        upto = int(base.rsplit("v=", 1)[1])
+        folded = spark.read.schema(schema).parquet(base).withColumn("batch", F.lit(upto).cast("long"))
+        logged = folded.unionByName(logged.where(F.col("batch") > F.lit(upto)))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
@@ -86,3 +96,21 @@ def read_log(spark: SparkSession, log_dir: str, ddl: str) -> DataFrame:
 
     schema = _parse_datatype_string(ddl)
     return spark.read.schema(schema.add(StructField("batch", LongType()))).parquet(log_dir)
+
+
+def compact_updates(spark: SparkSession, log_dir: str, schema, keys: list[str], base_dir: str) -> int | None:
+    """Fold an update log into a new base version holding the current row per key as
+    of the newest batch; returns that batch number (None for an empty log).
+
+    Batch folders stay in place (readers given ``base_dir`` skip them); the previous
+    base version stays until a newer one is complete.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    full = StructType(schema.fields + [StructField("batch", LongType())])
+    newest = spark.read.schema(full).parquet(log_dir).agg(F.max("batch")).first()[0]
+    if newest is None:
+        return None
+    current = read_updates(spark, log_dir, schema, keys, base_dir)
+    write_version(current.select(*[f.name for f in schema.fields]), base_dir, int(newest))
+    return int(newest)

@@ -182,3 +182,25 @@ def test_backfill_rerun_adds_no_rows(spark, tmp_path):
     poll_backfill_ingest(spark, data_dir("odd"), history_path=hist, quarantine_path=quarantine)
     assert read_history_folder(spark, hist).count() == n
     assert spark.read.parquet(quarantine).where(F.size("reasons") == 0).count() == 0
+
+
+def test_compacted_update_log_reads_the_same(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from contrail.sinks.tables import compact_updates
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    log, base = str(tmp_path / "log"), str(tmp_path / "base")
+    append_updates(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 1)
+    append_updates(spark.createDataFrame([("a", 2)], schema), log, 2)
+    assert compact_updates(spark, log, schema, ["k"], base) == 2
+    append_updates(spark.createDataFrame([("b", 3), ("c", 3)], schema), log, 3)
+
+    def current(**kw):
+        return {r["k"]: r["v"] for r in read_updates(spark, log, schema, ["k"], **kw).collect()}
+
+    assert current(base_dir=base) == current() == {"a": 2, "b": 3, "c": 3}
+    assert compact_updates(spark, log, schema, ["k"], base) == 3
+    assert current(base_dir=base) == {"a": 2, "b": 3, "c": 3}
+    plan = read_updates(spark, log, schema, ["k"], base_dir=base)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan

@@ -184,11 +184,20 @@ def segment_stream(accepted: DataFrame, fn, lateness: str) -> DataFrame:
         fn, SEGMENT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
 
 
-def current_segments(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Final segments plus, per aircraft, the open segments of its latest emission."""
-    from contrail.sinks.tables import read_log
+def current_segments(spark: SparkSession, log_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Final segments plus, per aircraft, the open segments of its latest emission.
+
+    With ``base_dir`` (see ``compact_segments``), the newest base version stands for
+    every batch up to its number and only later batch folders are read.
+    """
+    from contrail.sinks.tables import latest_version, read_log
 
     logged = read_log(spark, log_dir, SEGMENT_SCHEMA).where(~F.col("alert"))
+    base = latest_version(spark, base_dir) if base_dir else None
+    if base is not None:
+        upto = int(base.rsplit("v=", 1)[1])
+        folded = spark.read.schema(SEGMENT_SCHEMA).parquet(base).withColumn("batch", F.lit(upto).cast("long"))
+        logged = folded.unionByName(logged.where(F.col("batch") > F.lit(upto)))
     latest = logged.groupBy("icao24").agg(F.max("batch").alias("latest"))
     joined = logged.join(latest, "icao24")
     keep = joined.where(F.col("final") | (F.col("batch") == F.col("latest")))
@@ -201,3 +210,17 @@ def raised_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
 
     logged = read_log(spark, log_dir, SEGMENT_SCHEMA).where(F.col("alert"))
     return logged.select("icao24", F.col("first_seen").alias("started"), "squawk", F.col("batch").alias("raised_in_batch"))
+
+
+def compact_segments(spark: SparkSession, log_dir: str, base_dir: str) -> int | None:
+    """Fold a segment log into a new base version (the current segments as of the
+    newest batch); returns that batch number, None for an empty log. Alert rows
+    stay in the log for ``raised_alerts``."""
+    from contrail.sinks.tables import read_log, write_version
+
+    newest = read_log(spark, log_dir, SEGMENT_SCHEMA).agg(F.max("batch")).first()[0]
+    if newest is None:
+        return None
+    current = current_segments(spark, log_dir, base_dir).withColumn("alert", F.lit(False))
+    write_version(current.select(*COLUMNS), base_dir, int(newest))
+    return int(newest)

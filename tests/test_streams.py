@@ -283,3 +283,34 @@ def test_response_stream_ingest_equals_backfill(spark, tmp_path):
     q.awaitTermination()
     cols = [c for c in backfill_history(responses).columns if c != "ingested_at"]
     assert_same(_rows(read_history_folder(spark, hist), cols), _rows(backfill_history(responses), cols), "responses")
+
+
+def test_segment_log_compaction_mid_stream(spark, hourly_frames, tmp_path):
+    """Stream the first hours, fold the log into a base, stream the rest from the same
+    checkpoint: the current legs still equal the batch legs."""
+    from contrail.operators.legs import flight_legs
+    from contrail.streaming import jobs
+    from contrail.streaming.segments import compact_segments, current_segments
+    from contrail.streaming.sources import read_message_stream
+
+    files = sorted(f for f in os.listdir(hourly_frames) if f.endswith(".parquet"))
+    src = tmp_path / "src"
+    src.mkdir()
+    log, base, chk = str(tmp_path / "log"), str(tmp_path / "base"), str(tmp_path / "chk")
+
+    def run():
+        jobs.start_segments(read_message_stream(spark, path=str(src), max_files_per_trigger=1), "legs", log, chk,
+                            available_now=True, lateness="1 hour").awaitTermination()
+
+    half = len(files) // 2
+    for f in files[:half]:
+        os.link(os.path.join(hourly_frames, f), src / f)
+    run()
+    assert compact_segments(spark, log, base) is not None
+    for f in files[half:]:
+        os.link(os.path.join(hourly_frames, f), src / f)
+    run()
+    cols = ["icao24", "first_seen", "last_seen", "n"]
+    want = flight_legs(accepted_states(Tables(spark, data_dir(ROOT)).messages)).withColumnRenamed("n_reports", "n")
+    assert_same(_rows(current_segments(spark, log, base), cols), _rows(want, cols), "compacted legs")
+    assert_same(_rows(current_segments(spark, log), cols), _rows(want, cols), "full log legs")

@@ -101,7 +101,7 @@ def test_carriers(history, carriers):
         "American": 2, "General Aviation": 1, "Other": 1, "Southwest": 1, "United": 1, "Unknown": 1}
 
 
-def test_fastest_top3_with_tie(history):
+def test_fastest_three_with_tie(history):
     up = airborne(latest_snapshot(history, AS_OF))
     rows = live.fastest_aircraft(up, 3).orderBy("rank").collect()
     assert [(r["rank"], r["icao24"], r["is_likely_military"]) for r in rows] == [

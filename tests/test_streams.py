@@ -314,3 +314,24 @@ def test_segment_log_compaction_mid_stream(spark, hourly_frames, tmp_path):
     want = flight_legs(accepted_states(Tables(spark, data_dir(ROOT)).messages)).withColumnRenamed("n_reports", "n")
     assert_same(_rows(current_segments(spark, log, base), cols), _rows(want, cols), "compacted legs")
     assert_same(_rows(current_segments(spark, log), cols), _rows(want, cols), "full log legs")
+
+
+def test_bronze_batch_skips_empty_and_reports_counts(spark, tmp_path, caplog):
+    import logging
+
+    from contrail.schema import MESSAGE_SCHEMA
+    from contrail.sinks.files import exists
+    from contrail.streaming.jobs import BronzeBatch
+
+    handler = BronzeBatch(str(tmp_path / "history"), str(tmp_path / "quarantine"), "t")
+    with caplog.at_level(logging.INFO, logger="contrail.streaming"):
+        handler(spark.createDataFrame([], MESSAGE_SCHEMA), 0)
+        # Made-up frames: one valid payload and one truncated payload.
+        frames = spark.createDataFrame(
+            [(None, bytearray(b'{"icao24":"a00001","poll_time":1782864000}'), "t", 0, 1, None, 0),
+             (None, bytearray(b'{"icao24":"a0'), "t", 0, 2, None, 0)], MESSAGE_SCHEMA)
+        handler(frames, 1)
+    text = caplog.text
+    assert "bronze batch 0: empty, skipping" in text
+    assert "bronze batch 1: 1 accepted, 1 rejected" in text
+    assert exists(spark, str(tmp_path / "history")) and exists(spark, str(tmp_path / "quarantine"))

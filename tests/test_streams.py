@@ -335,3 +335,17 @@ def test_bronze_batch_skips_empty_and_reports_counts(spark, tmp_path, caplog):
     assert "bronze batch 0: empty, skipping" in text
     assert "bronze batch 1: 1 accepted, 1 rejected" in text
     assert exists(spark, str(tmp_path / "history")) and exists(spark, str(tmp_path / "quarantine"))
+
+
+def test_live_tables_share_one_updated_at_per_batch(spark, tmp_path):
+    from contrail.sinks.tables import latest_version
+    from contrail.streaming.jobs import GOLD_TABLES
+
+    run = str(tmp_path / "run")
+    streams.gold_snapshot_stream(spark, data_dir("sf0.001"), run_dir=run).count()
+    stamps = set()
+    for name in GOLD_TABLES:
+        folder = latest_version(spark, run + "/tables/" + name)
+        assert folder is not None, name
+        stamps |= {r[0] for r in spark.read.parquet(folder).select("updated_at").distinct().collect()}
+    assert len(stamps) == 1

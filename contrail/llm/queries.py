@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.llm import near_dedup
+from contrail.llm import bpe, near_dedup, substring_dedup
 from contrail.sources.tables import table_path
 
 
@@ -15,3 +16,16 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it is the one to keep."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests of both."""
+    encoded = bpe.encode_texts(_table(spark, root, "documents"))
+    return bpe.decode_texts(encoded).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document has, as a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))

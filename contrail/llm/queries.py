@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, near_dedup, substring_dedup
+from contrail.llm import bpe, language_id, near_dedup, neighbours, substring_dedup
 from contrail.sources.tables import table_path
 
 
@@ -29,3 +29,17 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier document has, as a digest of the rest."""
     cleaned = substring_dedup.remove_repeated_passages(_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; ``held_out`` marks the rest."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang", (
+        F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    model = language_id.fit(docs.where("not held_out"))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings of every 50th one."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))

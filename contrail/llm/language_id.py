@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         raise ValueError(f"{lang_col} has over {MOST_LANGUAGES} values")
     counts = np.zeros((BUCKETS + 1, len(languages)))
     if languages:
-        code = pa.compute.index_in(table["lang"], value_set=pa.array(languages)).to_numpy()
+        code = pc.index_in(table["lang"], value_set=pa.array(languages)).to_numpy()
         counts[table["bucket"].to_numpy(), code] = table["n"].to_numpy()
     smooth = counts[:BUCKETS] + 0.5
     return LanguageModel(languages, np.log(smooth / smooth.sum(axis=0)), np.log(counts[BUCKETS] / max(1.0, counts[BUCKETS].sum())))

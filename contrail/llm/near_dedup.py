@@ -25,34 +25,37 @@ from contrail.session import checkpoint_root
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 64, 6
+SKETCH_ROWS = 1024
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def sketch(doc: np.ndarray, value: np.ndarray, n_docs: int, t: int) -> np.ndarray:
-    """Sketches (``n_docs`` x ``t``) of the sets given as ``(row, element)``; rows without elements stay empty."""
-    out = np.full((n_docs, t), _EMPTY, np.uint64)
-    flat = out.reshape(-1)
+    """Sketches (``n_docs`` x ``t``) of the non-empty sets given as ``(row, element)``, rows ascending."""
+    if n_docs > SKETCH_ROWS:
+        ends = np.searchsorted(doc, np.arange(0, n_docs + SKETCH_ROWS, SKETCH_ROWS))
+        return np.concatenate([sketch(doc[a:b] - k * SKETCH_ROWS, value[a:b], min(SKETCH_ROWS, n_docs - k * SKETCH_ROWS), t)
+                               for k, (a, b) in enumerate(zip(ends, ends[1:]))])
+    out = np.full(n_docs * t, _EMPTY, np.uint64)
+    bits = np.uint64(64 - (n_docs * t).bit_length())
+    missing = np.full(n_docs, t)
     for i in range(2 * t):
-        if not len(doc):
-            break
         drawn = mix(value ^ mix(np.full(1, i + 1, np.uint64)))
-        bins = (drawn >> np.uint64(32)) % np.uint64(t) if i < t else np.full(len(doc), i - t, np.uint64)
-        at = doc * t + bins.astype(np.int64)
-        free = flat[at] == _EMPTY
-        at, drawn = at[free], drawn[free]
-        # The least value of this round wins a bin that earlier rounds left empty.
-        order = np.lexsort((drawn, at))
-        at, drawn = at[order], drawn[order]
-        least = np.ones(len(at), bool)
-        least[1:] = at[1:] != at[:-1]
-        flat[at[least]] = drawn[least]
-        open_rows = (out[np.unique(doc)] == _EMPTY).any(axis=1)
-        if not open_rows.all():
-            still = np.zeros(n_docs, bool)
-            still[np.unique(doc)[open_rows]] = True
-            keep = still[doc]
-            doc, value = doc[keep], value[keep]
-    return out
+        bins = (drawn >> np.uint64(32)) % np.uint64(t) if i < t else np.uint64(i - t)
+        at = doc.astype(np.uint64) * np.uint64(t) + bins
+        free = out[at] == _EMPTY
+        # Bin and value in one number: after sorting, the first of each bin is its least value.
+        both = np.sort((at[free] << bits) | (mix(drawn[free]) >> (np.uint64(64) - bits)))
+        at = both >> bits
+        first = np.ones(len(at), bool)
+        first[1:] = at[1:] != at[:-1]
+        out[at[first]] = mix(both[first] & ((np.uint64(1) << bits) - np.uint64(1))) >> np.uint64(1)
+        np.subtract.at(missing, (at[first] // np.uint64(t)).astype(np.int64), 1)
+        going = missing[doc] > 0
+        if not going.all():
+            doc, value = doc[going], value[going]
+            if not len(doc):
+                break
+    return out.reshape(n_docs, t)
 
 
 def _fingerprints(id_col: str, text_col: str, words: int, bands: int, rows: int):

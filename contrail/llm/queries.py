@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, language_id, near_dedup, neighbours, substring_dedup
+from contrail.llm import (
+    bpe,
+    decontaminate,
+    language_id,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+)
 from contrail.sources.tables import table_path
 
 
@@ -43,3 +54,31 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other embeddings of every 50th one."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return license_scan.scan_licenses(_table(spark, root, "documents"))
+
+
+def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every web page without the lines that its host repeats on many pages."""
+    pages = _table(spark, root, "pages").select(
+        "page_id", F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
+    return line_dedup.drop_boilerplate_lines(pages, site_col="host")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document and whether it is good enough to keep."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, quality.fit(docs)).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, also with other numbers, names or units."""
+    return decontaminate.find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return suffix_dedup.repeated_passages(_table(spark, root, "documents"))

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 1 << 16
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -49,25 +51,32 @@ def text_slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int =
     table = pa.Table.from_batches([table]) if isinstance(table, pa.RecordBatch) else table
     if not table.num_rows:
         return
-    sizes = pa.compute.fill_null(pa.compute.binary_length(table[column]), 0).to_numpy()
+    sizes = pc.fill_null(pc.binary_length(table[column]), 0).to_numpy()
     ends = np.cumsum(sizes.astype(np.int64))
     at = 0
     while at < len(ends):
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        to = min(at + SLICE_ROWS, max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right"))))
         yield table.slice(at, to - at)
         at = to
 
 
 @dataclass
 class Words:
-    """Words of a run of texts: byte ``start`` and ``end`` in ``data``, and the row ``doc`` of each."""
+    """Words of a run of texts: byte ``start`` and ``end`` in ``data``, and the row ``doc`` of each.
+
+    Text ``i`` lies at ``bounds[i]`` to ``bounds[i + 1]`` of ``data``.
+    """
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     doc: np.ndarray
-    n_docs: int
+    bounds: np.ndarray
+
+    @property
+    def n_docs(self) -> int:
+        return len(self.bounds) - 1
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.doc, minlength=self.n_docs)
@@ -75,7 +84,7 @@ class Words:
 
 def split_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words:
     """Words of every text; null and empty texts have none. ``lower`` maps A-Z to a-z."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.large_string())
@@ -95,7 +104,7 @@ def split_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start = np.flatnonzero(first)
-    return Words(data, start, np.flatnonzero(last) + 1, np.searchsorted(bounds, start, "right") - 1, len(texts))
+    return Words(data, start, np.flatnonzero(last) + 1, np.searchsorted(bounds, start, "right") - 1, bounds)
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -127,7 +136,7 @@ def window_starts(doc: np.ndarray, size: int) -> np.ndarray:
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word shingles of each text, as ``(text row, fingerprint)`` sorted by both.
+    """Distinct word shingles of each text, as ``(text row, 48-bit fingerprint)`` sorted by both.
 
     A text with fewer than ``size`` words has one shingle, its whole sequence; a text
     without words has none.
@@ -141,9 +150,9 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(at):
             docs.append(words.doc[at])
             values.append(window_hashes(hashes, short)[at])
-    doc, value = np.concatenate(docs), np.concatenate(values)
-    order = np.lexsort((value, doc))
-    doc, value = doc[order], value[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
-    return doc[new], value[new]
+    # Row number and fingerprint share one number, so that one sort orders both.
+    both = np.sort((np.concatenate(docs).astype(np.uint64) << np.uint64(48)) | (np.concatenate(values) >> np.uint64(16)))
+    new = np.ones(len(both), bool)
+    new[1:] = both[1:] != both[:-1]
+    both = both[new]
+    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,32 +39,35 @@ _STOPS[list(b".!?:\"'")] = True
 
 def _canonical(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray]:
     """Words without punctuation around them, their canonical fingerprints, and which are placeholders."""
-    raw = split_words(texts)
-    words = split_words(texts, lower=True)
     solid = _DIGIT | _LETTER
     solid[ord("%")] = True
-    start, end = words.start.copy(), words.end.copy()
-    while len(loose := np.flatnonzero((start < end) & ~solid[raw.data[np.minimum(start, len(raw.data) - 1)]])):
-        start[loose] += 1
-    while len(loose := np.flatnonzero((start < end) & ~solid[raw.data[end - 1]])):
-        end[loose] -= 1
-    some = np.flatnonzero(start < end)
-    words = Words(words.data, start[some], end[some], words.doc[some], words.bounds)
+
+    def trimmed(words: Words) -> tuple[Words, np.ndarray]:
+        start, end = words.start.copy(), words.end.copy()
+        while len(loose := np.flatnonzero((start < end) & ~solid[words.data[np.minimum(start, len(words.data) - 1)]])):
+            start[loose] += 1
+        while len(loose := np.flatnonzero((start < end) & ~solid[words.data[end - 1]])):
+            end[loose] -= 1
+        some = np.flatnonzero(start < end)
+        return Words(words.data, start[some], end[some], words.doc[some], words.bounds), words.end[some]
+
+    raw, raw_end = trimmed(split_words(texts))
+    words, _ = trimmed(split_words(pc.utf8_lower(texts)))
     hashes = word_hashes(words)
     count = lambda kind: np.concatenate([[0], np.cumsum(kind[raw.data], dtype=np.int64)])
-    within = lambda sums: sums[words.end] - sums[words.start]
+    within = lambda sums: sums[raw.end] - sums[raw.start]
     number = (within(count(_DIGIT)) > 0) & (within(count(_LETTER)) == 0)
     unit = np.isin(hashes, word_hashes(split_words(pa.array([" ".join(UNITS)]))))
     unit[1:] &= number[:-1]
     unit[:1] = False
     # A name starts with one capital and stands inside a sentence.
-    first = raw.data[words.start]
-    second = raw.data[np.minimum(words.start + 1, words.end - 1)]
-    name = (first >= 65) & (first <= 90) & (second >= 97) & (words.end - words.start > 1)
-    before = np.zeros(len(some), bool)
-    before[1:] = (words.doc[1:] == words.doc[:-1]) & ~_STOPS[raw.data[raw.end[some[:-1]] - 1]]
+    first = raw.data[raw.start]
+    second = raw.data[np.minimum(raw.start + 1, raw.end - 1)]
+    name = (first >= 65) & (first <= 90) & (second >= 97) & (raw.end - raw.start > 1)
     broken = np.concatenate([[0], np.cumsum(raw.data == 10)])
-    before[1:] &= broken[words.start[1:]] == broken[words.end[:-1]]
+    before = np.zeros(len(raw.doc), bool)
+    before[1:] = ((raw.doc[1:] == raw.doc[:-1]) & ~_STOPS[raw.data[raw_end[:-1] - 1]]
+                  & (broken[raw.start[1:]] == broken[raw.end[:-1]]))
     name &= before
     for kind, which in ((_NAME, name), (_UNIT, unit), (_NUMBER, number)):
         hashes[which] = mix(np.full(1, kind))

@@ -25,6 +25,7 @@ from contrail.session import checkpoint_root
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 64, 6
+PIVOTS = 3
 SKETCH_ROWS = 1024
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -36,7 +37,8 @@ def sketch(doc: np.ndarray, value: np.ndarray, n_docs: int, t: int) -> np.ndarra
         return np.concatenate([sketch(doc[a:b] - k * SKETCH_ROWS, value[a:b], min(SKETCH_ROWS, n_docs - k * SKETCH_ROWS), t)
                                for k, (a, b) in enumerate(zip(ends, ends[1:]))])
     out = np.full(n_docs * t, _EMPTY, np.uint64)
-    bits = np.uint64(64 - (n_docs * t).bit_length())
+    # The same number of value bits in every call, or equal elements would leave unequal traces.
+    bits = np.uint64(64 - (SKETCH_ROWS * t).bit_length())
     missing = np.full(n_docs, t)
     for i in range(2 * t):
         drawn = mix(value ^ mix(np.full(1, i + 1, np.uint64)))
@@ -122,6 +124,60 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         _similar(words, percent), "a long, b long")
 
 
+def _edges(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def _labelled(rows: DataFrame, component: DataFrame) -> DataFrame:
+    """Band members with the component each is in so far."""
+    return rows.drop("component").join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+
+
+def _linkable(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Band members that could still be linked to a member in another component.
+
+    Shingles that no other such member has cannot be common to a pair. With ``c`` shingles left of
+    ``n``, a text links only to sets of at most ``most = (100 + percent) * c / percent - n`` shingles.
+    This exact bound clears texts whose likeness to a large group of near copies is too weak.
+    """
+    split = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    rows = rows.drop("most").join(split.select("band"), "band", "left_semi")
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                doc, value = shingle_sets(split_words(part["text"], lower=True), words)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].combine_chunks().take(pa.array(doc)), pa.array(value.view(np.int64))], ["id", "shingle"])
+
+    alone = texts.join(rows.select("id").distinct(), "id", "left_semi").mapInArrow(shingles, "id long, shingle long").groupBy(
+        "shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("id").agg(
+        F.count(F.lit(1)).alias("alone"))
+    common = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    rows = rows.join(alone, "id", "left").withColumn(
+        "most", F.floor((100 + percent) * common / percent - F.col("n_shingles"))).drop("alone")
+    reach = rows.groupBy("band").agg(F.min("n_shingles").alias("least"), F.max("most").alias("widest"))
+    return rows.join(reach, "band").where("least <= most and n_shingles <= widest").drop("least", "widest")
+
+
+def _with_pivots(rows: DataFrame, turn: int) -> DataFrame:
+    """Each member of a band with members drawn anew in every turn, if they are in other components."""
+    drawn = [F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(PIVOTS * turn + k))) for k in range(PIVOTS)]
+    pivots = rows.groupBy("band").agg(F.array(*drawn).alias("pivots"))
+    return rows.join(pivots, "band").select("id", "component", F.explode("pivots").alias("pivot")).where(
+        "component != pivot.component").select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
+
+
+def _across(rows: DataFrame) -> DataFrame:
+    """All pairs within a band that are in different components and whose set sizes allow a link."""
+    x, y = rows.alias("x"), rows.alias("y")
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id"))
+                  & (F.col("x.component") != F.col("y.component"))
+                  & (F.col("x.n_shingles") <= F.col("y.most")) & (F.col("y.n_shingles") <= F.col("x.most"))).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
                     percent: int = MIN_PERCENT, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``id_col, n_shingles, component_id, kept`` of every text.
@@ -133,9 +189,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unique and not null. Other columns are ignored, whatever their names.
 
     Equal sets collapse into one class before banding, so groups of copies cost one row
-    each. Within a band, all texts are compared with the least id first; only members that
-    are still in different components are then compared with each other, so a large group
-    of near copies never becomes all its pairs, and no link between components is left out.
+    each. Within a band, all texts are compared with the least id first, then with a few members
+    drawn anew in each turn, as long as many members are still in different components and turns
+    join some. Pairs left between components are then all compared, except those that an exact bound
+    rules out. So a large group of near copies does not become all its pairs, and no link between
+    components is left out.
     A link at exactly 75 % shares no band with probability below 1 in 250,000 (defaults).
     """
     spark = docs.sparkSession
@@ -153,26 +211,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
     rows_shared = banded.join(shared.select("band", "pivot"), "band").checkpoint()
 
-    star = rows_shared.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
-    involved = rows_shared.select("id").distinct()
-    texts = docs.join(involved, "id", "left_semi").checkpoint()
-    links = _verified(star, texts, words, percent).checkpoint()
-    component = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-
-    # Bands whose members are still in several components: compare across components, exactly.
-    labelled = rows_shared.join(component.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    open_rows = labelled.join(split.select("band"), "band", "left_semi").checkpoint()
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id"))
-                  & (F.col("x.component") != F.col("y.component"))
-                  & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
-                  & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    more = _verified(rest, texts, words, percent).checkpoint()
-    if not more.isEmpty():
-        component = connected_components(links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    texts = docs.join(rows_shared.select("id").distinct(), "id", "left_semi").checkpoint()
+    pairs = rows_shared.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    component = connected_components(_edges(_verified(pairs, texts, words, percent)))
+    rows_shared = _labelled(rows_shared, component)
+    for _ in range(2):  # With the first ones gone, more shingles stand alone.
+        rows_shared = _linkable(rows_shared, texts, words, percent).checkpoint()
+    before, turn = None, 0
+    while True:
+        labelled = _labelled(rows_shared, component).checkpoint()
+        # Pairs of members of a band that are in different components.
+        apart = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+            F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("joined")).where("rows * rows > joined")
+        left, rows_left = apart.agg(F.sum(F.expr("(rows * rows - joined) / 2")), F.sum("rows")).first()
+        if not left:
+            break
+        open_rows = labelled.join(apart.select("band"), "band", "left_semi")
+        last = left <= rows_left or left == before
+        pairs = _across(open_rows) if last else _with_pivots(open_rows, turn)
+        found = _edges(_verified(pairs, texts, words, percent)).checkpoint()
+        if not last or not found.isEmpty():
+            component = connected_components(found.unionByName(
+                component.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
+        if last:
+            break
+        before, turn = left, turn + 1
 
     return member.join(component.withColumnRenamed("node", "class"), "class", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "class").alias("component_id"),

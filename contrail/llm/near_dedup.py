@@ -25,7 +25,6 @@ from contrail.session import checkpoint_root
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 64, 6
-PIVOTS = 3
 SKETCH_ROWS = 1024
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -161,12 +160,11 @@ def _linkable(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return rows.join(reach, "band").where("least <= most and n_shingles <= widest").drop("least", "widest")
 
 
-def _with_pivots(rows: DataFrame, turn: int) -> DataFrame:
-    """Each member of a band with members drawn anew in every turn, if they are in other components."""
-    drawn = [F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(PIVOTS * turn + k))) for k in range(PIVOTS)]
-    pivots = rows.groupBy("band").agg(F.array(*drawn).alias("pivots"))
-    return rows.join(pivots, "band").select("id", "component", F.explode("pivots").alias("pivot")).where(
-        "component != pivot.component").select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
+def _with_centre(rows: DataFrame) -> DataFrame:
+    """Each member of a band with the one that has most shingles in common with others, if in another component."""
+    centres = rows.groupBy("band").agg(F.max_by(F.struct("id", "component"), F.struct("most", "id")).alias("centre"))
+    return rows.join(centres, "band").where("component != centre.component").select(
+        F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
 
 
 def _across(rows: DataFrame) -> DataFrame:
@@ -189,9 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unique and not null. Other columns are ignored, whatever their names.
 
     Equal sets collapse into one class before banding, so groups of copies cost one row
-    each. Within a band, all texts are compared with the least id first, then with a few members
-    drawn anew in each turn, as long as many members are still in different components and turns
-    join some. Pairs left between components are then all compared, except those that an exact bound
+    each. Within a band, all texts are compared with the least id first, then with the most central
+    member. Pairs left between components are then all compared, except those that an exact bound
     rules out. So a large group of near copies does not become all its pairs, and no link between
     components is left out.
     A link at exactly 75 % shares no band with probability below 1 in 250,000 (defaults).
@@ -214,28 +211,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.join(rows_shared.select("id").distinct(), "id", "left_semi").checkpoint()
     pairs = rows_shared.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     component = connected_components(_edges(_verified(pairs, texts, words, percent)))
-    rows_shared = _labelled(rows_shared, component)
-    for _ in range(2):  # With the first ones gone, more shingles stand alone.
-        rows_shared = _linkable(rows_shared, texts, words, percent).checkpoint()
-    before, turn = None, 0
-    while True:
-        labelled = _labelled(rows_shared, component).checkpoint()
-        # Pairs of members of a band that are in different components.
-        apart = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
-            F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("joined")).where("rows * rows > joined")
-        left, rows_left = apart.agg(F.sum(F.expr("(rows * rows - joined) / 2")), F.sum("rows")).first()
-        if not left:
-            break
-        open_rows = labelled.join(apart.select("band"), "band", "left_semi")
-        last = left <= rows_left or left == before
-        pairs = _across(open_rows) if last else _with_pivots(open_rows, turn)
-        found = _edges(_verified(pairs, texts, words, percent)).checkpoint()
-        if not last or not found.isEmpty():
+    # What may still link components: first through the most central member of each band, then pair by pair.
+    left = _linkable(_labelled(rows_shared, component), texts, words, percent).checkpoint()
+    for pairs_of in (_with_centre, _across):
+        found = _edges(_verified(pairs_of(_labelled(left, component)), texts, words, percent)).checkpoint()
+        if not found.isEmpty():
             component = connected_components(found.unionByName(
                 component.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
-        if last:
-            break
-        before, turn = left, turn + 1
 
     return member.join(component.withColumnRenamed("node", "class"), "class", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "class").alias("component_id"),

@@ -26,6 +26,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 64, 6
 SKETCH_ROWS = 1024
+BROADCAST_BYTES = 32 << 20
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -213,6 +214,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component = connected_components(_edges(_verified(pairs, texts, words, percent)))
     # What may still link components: first through the most central member of each band, then pair by pair.
     left = _linkable(_labelled(rows_shared, component), texts, words, percent).checkpoint()
+    texts = texts.join(left.select("id").distinct(), "id", "left_semi").checkpoint()
+    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_BYTES:
+        texts = F.broadcast(texts)  # Else each pair carries its texts through a shuffle.
     for pairs_of in (_with_centre, _across):
         found = _edges(_verified(pairs_of(_labelled(left, component)), texts, words, percent)).checkpoint()
         if not found.isEmpty():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.columns import nan_to_null
 from contrail.schema import DOUBLE_FIELDS, STATE_FIELDS, STATE_SCHEMA
@@ -30,16 +31,25 @@ def encode_messages(states: DataFrame) -> DataFrame:
     )
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object; false for null or anything else.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
-    Non-numeric numbers (``NaN``, ``Infinity``) are accepted, as the source writes a
-    missing vertical rate as ``NaN``.
-    """
-    return F.from_json(text, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
+# Values of these types are parsed as they are written and converted only if the JSON type fits.
+_TYPED = {"string", "double", "bigint", "int"}
+_PARSED_SCHEMA = T.ArrayType(T.StructType([
+    T.StructField(f.name, T.VariantType() if f.dataType.simpleString() in _TYPED else f.dataType) for f in STATE_SCHEMA]))
 
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+def _typed(value: Column, kind: str) -> Column:
+    """A parsed JSON value as ``kind``; null when it is of another JSON type or a number does not fit exactly."""
+    written = F.schema_of_variant(value)
+    if kind == "string":
+        return F.when(written == "STRING", F.try_variant_get(value, "$", "string"))
+    number = F.when(written.isin("BIGINT", "DOUBLE") | written.startswith("DECIMAL"), F.try_variant_get(value, "$", "double"))
+    if kind == "double":
+        return number
+    whole = F.when(written == "BIGINT", F.try_variant_get(value, "$", "bigint")).when(
+        (number == F.floor(number)) & (F.abs(number) < 2.0 ** 53), number.cast("bigint"))
+    return whole if kind == "bigint" else F.when(whole.between(-(1 << 31), (1 << 31) - 1), whole.cast("int"))
 
 
 def decode_columns(frames: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -52,12 +62,14 @@ def decode_columns(frames: DataFrame, keep: list[str], value: str = "value") ->
     across the branches of the 18 per-field conditions) nor into filters pushed
     down from callers (such as "accepted frames only").
     """
-    text = frames.select(*keep, F.col(value).cast("string").alias("__text"))
-    once = F.struct((~is_json_object(F.col("__text"))).alias("corrupt"),
-                    F.from_json(F.col("__text"), STATE_SCHEMA, JSON_OPTIONS).alias("__s"))
-    parsed = text.select(*keep, F.inline(F.array(once)))
-    return parsed.select(*keep, "corrupt",
-                         *[F.when(~F.col("corrupt"), F.col("__s").getField(f)).alias(f) for f in STATE_FIELDS])
+    # In brackets, a payload is valid only as a whole: text after the object makes the array invalid.
+    text = F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]"))
+    parsed = frames.select(*keep, F.inline(F.array(F.struct(F.from_json(text, _PARSED_SCHEMA, JSON_OPTIONS).alias("__all")))))
+    state = F.when(F.size("__all") == 1, F.col("__all")[0])
+    return parsed.select(*keep, state.isNull().alias("corrupt"), state.alias("__s")).select(
+        *keep, "corrupt",
+        *[(_typed(F.col("__s")[f.name], f.dataType.simpleString()) if f.dataType.simpleString() in _TYPED
+           else F.col("__s")[f.name]).alias(f.name) for f in STATE_SCHEMA])
 
 
 def decode_messages(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def message_key_mismatch(frames: DataFrame) -> DataFrame:
     Copies of a frame are equal, so only mismatching frames are de-duplicated.
     """
     decoded = _decode(frames, FRAME_KEY + ["key"]).select(
-        *FRAME_KEY, F.decode("key", "UTF-8").alias("key_text"), "icao24")
+        *FRAME_KEY, F.col("key").cast("string").alias("key_text"), "icao24")
     bad = decoded.where(~F.col("key_text").eqNullSafe(F.col("icao24")) | F.col("key_text").isNull())
     return distinct_frames(bad)
 
@@ -77,5 +77,5 @@ def hot_message_keys(frames: DataFrame, k: int = 20) -> DataFrame:
     order = [F.desc("frames"), F.asc("key")]
     top = per_key.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      F.decode("key", "UTF-8").alias("key_text"), "frames",
+                      F.col("key").cast("string").alias("key_text"), "frames",
                       (F.col("frames") / total).alias("share"))

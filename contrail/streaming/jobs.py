@@ -7,18 +7,19 @@ operators keep state only for that long.
 
 from __future__ import annotations
 
-import hashlib
+import json
 import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from contrail.operators import live
 from contrail.operators.ingest import FRAME_KEY, accepted_states, checked_frames, with_history_columns
 from contrail.operators.snapshot import airborne, latest_snapshot
-from contrail.schema import EMERGENCY_FIELDS, EMERGENCY_SCHEMA, STATE_FIELDS, STATE_SCHEMA
-from contrail.sinks.files import join
+from contrail.schema import EMERGENCY_FIELDS, EMERGENCY_SCHEMA, MESSAGE_SCHEMA, STATE_FIELDS, STATE_SCHEMA
+from contrail.sinks.files import exists, join
 from contrail.sinks.tables import append_history, append_updates, read_latest, write_version
 
 log = logging.getLogger("contrail.streaming")
@@ -35,9 +36,21 @@ def _now():
     return datetime.now(timezone.utc)
 
 
-def _tag(checkpoint: str) -> str:
-    """Stable id of a checkpoint, so batch ids of different checkpoints never collide."""
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+class QueryTag:
+    """Names a batch's output after its streaming query and batch id.
+
+    The query's id lives in its checkpoint: a restart keeps it, so a replayed batch
+    replaces its own output; a fresh checkpoint, even at the same path, has a new one, so
+    what earlier queries wrote stays.
+    """
+
+    def __init__(self, checkpoint: str):
+        self.checkpoint, self.id = checkpoint, None
+
+    def __call__(self, spark: SparkSession, batch_id: int) -> str:
+        if self.id is None:
+            self.id = json.loads(spark.read.text(join(self.checkpoint, "metadata")).first()[0])["id"][:13]
+        return f"{self.id}-{batch_id:012d}"
 
 
 def event_time(df: DataFrame) -> DataFrame:
@@ -48,22 +61,41 @@ def event_time(df: DataFrame) -> DataFrame:
 
 class BronzeBatch:
     """Per micro-batch: validate, skip empty batches, append accepted rows to the
-    history, quarantine rejected frames with their reasons, report counts."""
+    history, quarantine rejected frames with their reasons, report counts.
+
+    The identity (topic, partition, offset) of every handled frame is kept beside the
+    history, in ``<history>_frames``. Frames that an earlier batch handled are left out,
+    however late they come again; new frames are never too late.
+    """
 
-    def __init__(self, history_path: str, quarantine_path: str, tag: str):
+    def __init__(self, history_path: str, quarantine_path: str, tag):
         self.history_path, self.quarantine_path, self.tag = history_path, quarantine_path, tag
+        self.frames_path = history_path.rstrip("/") + "_frames"
+
+    def _new(self, batch: DataFrame, tag: str) -> DataFrame:
+        batch, spark = batch.dropDuplicates(FRAME_KEY), batch.sparkSession
+        if not exists(spark, self.frames_path):
+            return batch
+        span = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
+        if span["lo"] is None:
+            return batch
+        # The offset range reaches the stored files' statistics, so old offsets are not read.
+        schema = StructType([f for f in MESSAGE_SCHEMA if f.name in FRAME_KEY] + [StructField("ingest_batch", StringType())])
+        seen = spark.read.schema(schema).parquet(self.frames_path).where(
+            (F.col("ingest_batch") != tag) & F.col("offset").between(span["lo"], span["hi"]))
+        return batch.join(seen.select(*FRAME_KEY), FRAME_KEY, "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = checked_frames(batch).persist()
+        tag = self.tag(batch.sparkSession, batch_id)
+        checked = checked_frames(self._new(batch, tag)).persist()
         try:
             ok = F.size("reasons") == 0
             c = checked.agg(F.count(F.when(ok, 1)).alias("a"), F.count(F.when(~ok, 1)).alias("r")).first()
             if c["a"] + c["r"] == 0:
-                log.info("bronze batch %d: empty, skipping", batch_id)
+                log.info("bronze batch %d: no new rows", batch_id)
                 return
             log.info("bronze batch %d: %d accepted, %d rejected", batch_id, c["a"], c["r"])
             stamp = F.lit(_now())
-            tag = f"{self.tag}-{batch_id:012d}"
             if c["a"]:
                 append_history(with_history_columns(checked.where(ok).select(*STATE_FIELDS), stamp),
                                self.history_path, tag)
@@ -71,19 +103,20 @@ class BronzeBatch:
                 (checked.where(~ok).select(*FRAME_KEY, F.col("value").cast("string").alias("value_text"), "reasons",
                                            stamp.alias("quarantined_at"))
                  .write.mode("overwrite").parquet(join(self.quarantine_path, f"batch={tag}")))
+            # Last, so that a batch that broke off is handled again as a whole.
+            checked.select(*FRAME_KEY).coalesce(1).write.mode("overwrite").parquet(join(self.frames_path, f"ingest_batch={tag}"))
         finally:
             checked.unpersist()
 
 
 def start_bronze_ingest(frames: DataFrame, history_path: str, quarantine_path: str, checkpoint: str,
-                        available_now: bool = False, interval: str = TRIGGER, lateness: str = LATENESS):
+                        available_now: bool = False, interval: str = TRIGGER):
     """Continuous ingest of message frames into the date-partitioned history.
 
-    Re-read copies of a frame (same topic, partition, offset) are dropped by a
-    streaming de-duplication whose state lasts ``lateness`` of publish time.
+    Every frame (topic, partition, offset) is handled once, also across restarts and
+    fresh checkpoints, and none is dropped for being late.
     """
-    deduped = frames.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(FRAME_KEY)
-    w = deduped.writeStream.foreachBatch(BronzeBatch(history_path, quarantine_path, _tag(checkpoint))) \
+    w = frames.writeStream.foreachBatch(BronzeBatch(history_path, quarantine_path, QueryTag(checkpoint))) \
         .option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
@@ -117,7 +150,7 @@ class GoldBatch:
         state_dir = join(self.out_dir, "_current_poll")
         prev = read_latest(self.spark, state_dir, STATE_SCHEMA, before=batch_id)
         if rows.isEmpty():
-            log.info("live batch %d: empty, skipping", batch_id)
+            log.info("live batch %d: no new rows", batch_id)
             return
         merged = rows if prev is None else rows.unionByName(prev)
         snap_dir = write_version(latest_snapshot(merged), state_dir, batch_id)
@@ -220,7 +253,8 @@ def start_windowed_airborne(frames: DataFrame, log_dir: str, checkpoint: str, av
     """Distinct airborne reports per (five-minute window, aircraft); the per-window
     table counts aircraft and sums reports (see ``read_windowed_airborne``)."""
     rows = accepted_with_frames(frames).where(F.col("on_ground") == F.lit(False))
-    rows = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["icao24", "poll_time"])
+    # A second more, as a report exactly at the bound still counts.
+    rows = rows.withWatermark("event_time", f"{lateness} 1 second").dropDuplicatesWithinWatermark(["icao24", "poll_time"])
     counts = rows.groupBy(F.window("event_time", window).alias("w"), "icao24").agg(F.count(F.lit(1)).alias("reports"))
     return _update_log(counts.select(F.col("w.start").alias("window_start"), "icao24", "reports"), log_dir,
                        checkpoint, available_now, interval)
@@ -244,7 +278,7 @@ class ResponseBatch:
     """Per micro-batch of landed poll responses: name and validate every vector,
     append accepted rows to the history and quarantine the rest."""
 
-    def __init__(self, history_path: str, quarantine_path: str, tag: str):
+    def __init__(self, history_path: str, quarantine_path: str, tag):
         self.history_path, self.quarantine_path, self.tag = history_path, quarantine_path, tag
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -255,10 +289,10 @@ class ResponseBatch:
             ok = F.size("reasons") == 0
             c = checked.agg(F.count(F.when(ok, 1)).alias("a"), F.count(F.when(~ok, 1)).alias("r")).first()
             if c["a"] + c["r"] == 0:
-                log.info("response batch %d: empty, skipping", batch_id)
+                log.info("response batch %d: no new rows", batch_id)
                 return
             log.info("response batch %d: %d accepted, %d rejected", batch_id, c["a"], c["r"])
-            stamp, tag = F.lit(_now()), f"{self.tag}-{batch_id:012d}"
+            stamp, tag = F.lit(_now()), self.tag(batch.sparkSession, batch_id)
             if c["a"]:
                 append_history(with_history_columns(checked.where(ok).select(*STATE_FIELDS), stamp),
                                self.history_path, tag)
@@ -273,6 +307,6 @@ def start_response_ingest(responses: DataFrame, history_path: str, quarantine_pa
                           available_now: bool = False, interval: str = TRIGGER):
     """Continuous load of landed poll responses into the history. Repeated responses
     within a micro-batch load once; each batch's files are replaced on replay."""
-    w = responses.writeStream.foreachBatch(ResponseBatch(history_path, quarantine_path, _tag(checkpoint))) \
+    w = responses.writeStream.foreachBatch(ResponseBatch(history_path, quarantine_path, QueryTag(checkpoint))) \
         .option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()

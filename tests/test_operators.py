@@ -85,9 +85,9 @@ def test_decode_matches_python_json(tables):
         assert not d["corrupt"]
         for f in ("icao24", "callsign", "squawk"):
             v = obj.get(f)
-            assert d[f] == (v if isinstance(v, str) or v is None else d[f])
+            assert d[f] == (v if isinstance(v, str) else None)
         pt = obj.get("poll_time")
-        assert d["poll_time"] == (pt if isinstance(pt, int) and not isinstance(pt, bool) else None)
+        assert d["poll_time"] == (pt if isinstance(pt, (int, float)) and not isinstance(pt, bool) and pt == int(pt) else None)
         checked += 1
     assert checked > 1000
 
@@ -325,3 +325,15 @@ def test_poll_gaps_across_chunks(spark):
     for chunk in (1000, 86400, 7):
         got = sorted(tuple(r) for r in poll_gaps(df, chunk_s=chunk).collect())
         assert got == [(600, 1500, 900, 2), (1800, 2400, 600, 1)]
+
+
+def test_decode_goes_by_json_type(spark):
+    # Made-up payloads, each with the field to look at and its value.
+    cases = [('{"squawk":1200}', "squawk", None), ('{"icao24":123}', "icao24", None), ('{"velocity":"NaN"}', "velocity", None),
+             ('{"velocity":5}', "velocity", 5.0), ('{"poll_time":1782864000.0}', "poll_time", 1782864000),
+             ('{"poll_time":1.5}', "poll_time", None), ("{'icao24':'a1'}", "corrupt", True), ('{"icao24":"a"} junk', "corrupt", True),
+             ("[1]", "corrupt", True), ("null", "corrupt", True), ('{"icao24":"a"}', "corrupt", False)]
+    frames = spark.createDataFrame([("t", 0, k, bytearray(text.encode())) for k, (text, *_) in enumerate(cases)],
+                                   "topic string, partition int, offset long, value binary")
+    got = {r["offset"]: r for r in decode_messages(frames).collect()}
+    assert [got[k][field] for k, (_, field, _) in enumerate(cases)] == [want for *_, want in cases]

@@ -8,6 +8,7 @@ late frames.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -323,7 +324,7 @@ def test_bronze_batch_skips_empty_and_reports_counts(spark, tmp_path, caplog):
     from contrail.sinks.files import exists
     from contrail.streaming.jobs import BronzeBatch
 
-    handler = BronzeBatch(str(tmp_path / "history"), str(tmp_path / "quarantine"), "t")
+    handler = BronzeBatch(str(tmp_path / "history"), str(tmp_path / "quarantine"), lambda _, batch: f"t-{batch}")
     with caplog.at_level(logging.INFO, logger="contrail.streaming"):
         handler(spark.createDataFrame([], MESSAGE_SCHEMA), 0)
         # Made-up frames: one valid payload and one truncated payload.
@@ -332,7 +333,7 @@ def test_bronze_batch_skips_empty_and_reports_counts(spark, tmp_path, caplog):
              (None, bytearray(b'{"icao24":"a0'), "t", 0, 2, None, 0)], MESSAGE_SCHEMA)
         handler(frames, 1)
     text = caplog.text
-    assert "bronze batch 0: empty, skipping" in text
+    assert "bronze batch 0: no new rows" in text
     assert "bronze batch 1: 1 accepted, 1 rejected" in text
     assert exists(spark, str(tmp_path / "history")) and exists(spark, str(tmp_path / "quarantine"))
 
@@ -349,3 +350,32 @@ def test_live_tables_share_one_updated_at_per_batch(spark, tmp_path):
         assert folder is not None, name
         stamps |= {r[0] for r in spark.read.parquet(folder).select("updated_at").distinct().collect()}
     assert len(stamps) == 1
+
+
+def test_bronze_ingest_keeps_late_frames_and_earlier_history(spark, tmp_path):
+    """Made-up frames, one per batch: the last one 13 hours old, then a fresh checkpoint at the same path
+    that reads all of them again and one more."""
+    from contrail.schema import MESSAGE_SCHEMA
+    from contrail.sinks.tables import read_history_folder
+    from contrail.streaming import jobs
+    from contrail.streaming.sources import read_message_stream
+
+    def land(offset: int, hours_ago: int) -> None:
+        at = 1782864000 - 3600 * hours_ago
+        value = bytearray(f'{{"icao24":"a{offset}","poll_time":{at}}}'.encode())
+        spark.createDataFrame([(None, value, "t", 0, offset, datetime.fromtimestamp(at, timezone.utc), 0)], MESSAGE_SCHEMA).write.mode(
+            "append").parquet(str(tmp_path / "frames.parquet"))
+
+    def ingest(checkpoint: str) -> list[str]:
+        # A folder given by its URI streams like a plain path.
+        source = read_message_stream(spark, path=f"file://{tmp_path}/frames.parquet", max_files_per_trigger=1)
+        jobs.start_bronze_ingest(source, str(tmp_path / "history"), str(tmp_path / "quarantine"), checkpoint,
+                                 available_now=True).awaitTermination()
+        return sorted(r.icao24 for r in read_history_folder(spark, str(tmp_path / "history")).collect())
+
+    for offset, hours_ago in enumerate([2, 1, 0, 13]):
+        land(offset, hours_ago)
+        assert ingest(str(tmp_path / "checkpoint")) == [f"a{k}" for k in range(offset + 1)]
+    land(4, 0)
+    os.rename(tmp_path / "checkpoint", tmp_path / "lost")
+    assert ingest(str(tmp_path / "checkpoint")) == [f"a{k}" for k in range(5)]

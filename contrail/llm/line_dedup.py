@@ -35,14 +35,15 @@ def drop_boilerplate_lines(pages: DataFrame, text_col: str = "text", site_col: s
     site = F.xxhash64(F.coalesce(F.col(site_col), F.lit("")), F.col(site_col).isNull())
     lines = F.split(F.col(text_col), "\n")
     print_of = lambda line: F.xxhash64(F.trim(line))
-    present = pages.where(F.col(text_col).isNotNull()).select(site.alias("site"), F.explode(F.array_distinct(
+    present = pages.select(site.alias("site"), F.explode(F.array_distinct(
         F.transform(F.filter(lines, lambda x: F.trim(x) != ""), print_of))).alias("line"))
     total = pages.groupBy(site.alias("site")).agg(F.count(F.lit(1)).alias("pages"))
     often = present.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
         total, "site").where(F.col("n") > max_ratio * F.col("pages"))
     listed = often.groupBy("site").agg(F.collect_list("line").alias("boilerplate")).withColumnRenamed("site", "of_site")
     columns = [c for c in pages.columns if c != "lines_dropped"]
-    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    # Without the text: its lines are enough, and a computed text would be worked out twice.
+    row = F.struct(*[F.col(f"`{c}`") for c in columns if c != text_col], F.lit(0)).alias("row")
     joined = pages.select(row, site.alias("site"), lines.alias("lines")).join(listed, F.col("site") == F.col("of_site"), "left")
     kept = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("boilerplate", print_of(x))))

@@ -21,10 +21,12 @@ from contrail.llm.words import Words, shingle_sets, split_words, text_slices
 TRAINING_ROWS = 8192
 BUCKETS = 512
 MIN_SCORE = 0.5
-LABELLERS = ("few symbols", "few capitals", "little repetition", "usual word length", "words have letters", "has sentences")
+LABELLERS = ("few symbols", "few capitals", "little repetition", "usual word length", "words are words", "has sentences")
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_SPOKEN = _LETTER.copy()
+_SPOKEN[48:58] = True
 _CAPITAL = np.zeros(256, bool)
 _CAPITAL[65:91] = True
 _SYMBOL = np.zeros(256, bool)
@@ -38,7 +40,7 @@ _CLASS[97:123], _CLASS[128:256], _CLASS[65:91], _CLASS[48:58] = 97, 97, 65, 48
 
 def _measures(words: Words) -> np.ndarray:
     """Per text: words, symbol share, capital share, distinct shingle share, word length, share of
-    words without letters, share of words that end a clause."""
+    words without letters and digits, share of words that end a clause."""
     n, data = words.n_docs, words.data
     count = words.counts()
     some = np.maximum(count, 1)
@@ -48,7 +50,7 @@ def _measures(words: Words) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(kind[data], dtype=np.int64)])
         return np.diff(sums[words.bounds]), sums[words.end] - sums[words.start]
 
-    letters, letters_of_word = share(_LETTER)
+    letters, _ = share(_LETTER)
     total = np.bincount(words.doc, words.end - words.start, n)
     measures = np.zeros((n, 7))
     measures[:, 0] = count
@@ -56,7 +58,7 @@ def _measures(words: Words) -> np.ndarray:
     measures[:, 2] = share(_CAPITAL)[0] / np.maximum(letters, 1)
     measures[:, 3] = np.bincount(shingle_sets(words, 3)[0], minlength=n) / np.maximum(count - 2, 1)
     measures[:, 4] = total / some
-    measures[:, 5] = np.bincount(words.doc, letters_of_word == 0, n) / some
+    measures[:, 5] = np.bincount(words.doc, share(_SPOKEN)[1] == 0, n) / some
     measures[:, 6] = np.bincount(words.doc, _CLOSES[data[words.end - 1]], n) / some
 
     return measures

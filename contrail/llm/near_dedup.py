@@ -27,6 +27,7 @@ MIN_PERCENT = 75
 BANDS, ROWS = 64, 6
 SKETCH_ROWS = 1024
 BROADCAST_BYTES = 32 << 20
+TABLE_LONGS = 16
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -168,12 +169,33 @@ def _with_centre(rows: DataFrame) -> DataFrame:
         F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
 
 
-def _across(rows: DataFrame) -> DataFrame:
-    """All pairs within a band that are in different components and whose set sizes allow a link."""
-    x, y = rows.alias("x"), rows.alias("y")
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id"))
-                  & (F.col("x.component") != F.col("y.component"))
-                  & (F.col("x.n_shingles") <= F.col("y.most")) & (F.col("y.n_shingles") <= F.col("x.most"))).select(
+def _bit_tables(texts: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``bits0``, ``bits1``, ...: a table of 64 bits each, in which every shingle of the text sets one."""
+    names = [f"bits{k}" for k in range(TABLE_LONGS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                doc, value = shingle_sets(split_words(part["text"], lower=True), words)
+                table = np.zeros((part.num_rows, TABLE_LONGS), np.uint64)
+                at = ((value >> np.uint64(6)) % np.uint64(TABLE_LONGS)).astype(np.int64)
+                np.bitwise_or.at(table, (doc, at), np.uint64(1) << (value & np.uint64(63)))
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].combine_chunks(), *(pa.array(column.view(np.int64)) for column in table.T.copy())], ["id", *names])
+    return texts.select("id", "text").mapInArrow(run, ", ".join(["id long", *(f"{name} long" for name in names)]))
+
+
+def _only_in(x: str, y: str) -> str:
+    """SQL for the bits set for ``x`` and not for ``y``: ``x`` has at least as many shingles that ``y`` lacks."""
+    return " + ".join(f"bit_count({x}.bits{k} & ~{y}.bits{k})" for k in range(TABLE_LONGS))
+
+
+def _across(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs within a band that are in different components and could be linked by their set sizes and bit tables."""
+    most_common = f"least(x.n_shingles - ({_only_in('x', 'y')}), y.n_shingles - ({_only_in('y', 'x')}))"
+    return rows.alias("x").join(rows.alias("y"), F.expr(
+        "x.band = y.band and x.id < y.id and x.component != y.component and x.n_shingles <= y.most and y.n_shingles <= x.most "
+        f"and {100 + percent} * {most_common} >= {percent} * (x.n_shingles + y.n_shingles)")).select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
@@ -189,8 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets collapse into one class before banding, so groups of copies cost one row
     each. Within a band, all texts are compared with the least id first, then with the most central
-    member. Pairs left between components are then all compared, except those that an exact bound
-    rules out. So a large group of near copies does not become all its pairs, and no link between
+    member. Pairs left between components are then all compared, except those that exact bounds
+    rule out. So a large group of near copies does not become all its pairs, and no link between
     components is left out.
     A link at exactly 75 % shares no band with probability below 1 in 250,000 (defaults).
     """
@@ -215,9 +237,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # What may still link components: first through the most central member of each band, then pair by pair.
     left = _linkable(_labelled(rows_shared, component), texts, words, percent).checkpoint()
     texts = texts.join(left.select("id").distinct(), "id", "left_semi").checkpoint()
+    tables = _bit_tables(texts, words)
     if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_BYTES:
         texts = F.broadcast(texts)  # Else each pair carries its texts through a shuffle.
-    for pairs_of in (_with_centre, _across):
+    for pairs_of in (_with_centre, lambda rows: _across(rows.join(tables, "id"), percent)):
         found = _edges(_verified(pairs_of(_labelled(left, component)), texts, words, percent)).checkpoint()
         if not found.isEmpty():
             component = connected_components(found.unionByName(

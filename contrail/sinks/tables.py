@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from contrail.schema import HISTORY_FIELDS, HISTORY_SCHEMA
 from contrail.sinks.files import exists, join, list_dirs
@@ -32,29 +33,47 @@ def append_history(rows: DataFrame, path: str, batch_tag: str) -> None:
      .partitionBy("poll_date", "ingest_batch").parquet(path))
 
 
+def read_history_batches(spark: SparkSession, path: str) -> DataFrame:
+    """History written by ``append_history``, with the ``ingest_batch`` that wrote each row."""
+    return spark.read.schema(StructType(HISTORY_SCHEMA.fields + [StructField("ingest_batch", StringType())])).parquet(path)
+
+
 def read_history_folder(spark: SparkSession, path: str) -> DataFrame:
     """History written by ``append_history`` (20 columns; partition pruning on ``poll_date``)."""
-    from pyspark.sql.types import StringType, StructField, StructType
+    return read_history_batches(spark, path).select(*HISTORY_FIELDS)
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Version folders, oldest first: ``v=<number>``, followed by ``-<tag>`` where a stream batch wrote it."""
+    return sorted(d for d in list_dirs(spark, table_dir) if d.startswith("v="))
+
 
-    schema = StructType(HISTORY_SCHEMA.fields + [StructField("ingest_batch", StringType())])
-    return spark.read.schema(schema).parquet(path).select(*HISTORY_FIELDS)
+def _number(folder: str) -> int:
+    return int(folder.removeprefix("v=").split("-")[0])
+
+
+def batch_version(spark: SparkSession, table_dir: str, tag: str) -> int:
+    """The version a stream batch writes: its own when it is replayed, else one after the newest.
+
+    So a query with a fresh checkpoint goes on after the versions of earlier queries.
+    """
+    folders = _versions(spark, table_dir)
+    own = [_number(d) for d in folders if d.endswith(f"-{tag}")]
+    return own[0] if own else _number(folders[-1]) + 1 if folders else 0
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> str:
+def write_version(df: DataFrame, table_dir: str, version: int, tag: str | None = None) -> str:
     """Write one whole version of a table; returns its folder."""
-    target = join(table_dir, f"v={version:012d}")
+    target = join(table_dir, f"v={version:012d}" + (f"-{tag}" if tag else ""))
     df.write.mode("overwrite").parquet(target)
     return target
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
     """Folder of the newest complete version (older than ``before`` when given), or None."""
-    versions = sorted(d for d in list_dirs(spark, table_dir) if d.startswith("v="))
-    if before is not None:
-        versions = [d for d in versions if int(d[2:]) < before]
-    for name in reversed(versions):
+    for name in reversed(_versions(spark, table_dir)):
         folder = join(table_dir, name)
-        if exists(spark, join(folder, "_SUCCESS")):
+        if (before is None or _number(name) < before) and exists(spark, join(folder, "_SUCCESS")):
             return folder
     return None
 

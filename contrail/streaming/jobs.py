@@ -1,8 +1,8 @@
 """Streaming jobs: bronze ingest, live tables, emergency upsert, dedup and counts.
 
-Lateness: event time is ``poll_time``; frames may trail the newest event time
-seen by up to ``lateness`` (default 12 hours) and still count. Stateful
-operators keep state only for that long.
+Lateness: event time is ``poll_time``. In the windowed counts, legs and episodes, frames
+may trail the newest event time seen by up to ``lateness`` (default 12 hours) and still
+count. The other jobs compare each batch with what is stored and take frames of any age.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from contrail.operators.ingest import FRAME_KEY, accepted_states, checked_frames
 from contrail.operators.snapshot import airborne, latest_snapshot
 from contrail.schema import EMERGENCY_FIELDS, EMERGENCY_SCHEMA, MESSAGE_SCHEMA, STATE_FIELDS, STATE_SCHEMA
 from contrail.sinks.files import exists, join
-from contrail.sinks.tables import append_history, append_updates, read_latest, write_version
+from contrail.sinks.tables import append_history, append_updates, batch_version, read_history_batches, read_latest, write_version
 
 log = logging.getLogger("contrail.streaming")
 
@@ -59,35 +59,45 @@ def event_time(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ bronze ingest
 
-class BronzeBatch:
-    """Per micro-batch: validate, skip empty batches, append accepted rows to the
-    history, quarantine rejected frames with their reasons, report counts.
-
-    The identity (topic, partition, offset) of every handled frame is kept beside the
-    history, in ``<history>_frames``. Frames that an earlier batch handled are left out,
-    however late they come again; new frames are never too late.
-    """
+class HandledFrames:
+    """The identity (topic, partition, offset) of every frame that earlier batches handled, in a folder."""
 
-    def __init__(self, history_path: str, quarantine_path: str, tag):
-        self.history_path, self.quarantine_path, self.tag = history_path, quarantine_path, tag
-        self.frames_path = history_path.rstrip("/") + "_frames"
+    def __init__(self, path: str):
+        self.path = path
 
-    def _new(self, batch: DataFrame, tag: str) -> DataFrame:
+    def new(self, batch: DataFrame, tag: str) -> DataFrame:
+        """Frames of the batch, each once, that no other batch handled, however late they come."""
         batch, spark = batch.dropDuplicates(FRAME_KEY), batch.sparkSession
-        if not exists(spark, self.frames_path):
+        if not exists(spark, self.path):
             return batch
         span = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
         if span["lo"] is None:
             return batch
         # The offset range reaches the stored files' statistics, so old offsets are not read.
         schema = StructType([f for f in MESSAGE_SCHEMA if f.name in FRAME_KEY] + [StructField("ingest_batch", StringType())])
-        seen = spark.read.schema(schema).parquet(self.frames_path).where(
+        seen = spark.read.schema(schema).parquet(self.path).where(
             (F.col("ingest_batch") != tag) & F.col("offset").between(span["lo"], span["hi"]))
         return batch.join(seen.select(*FRAME_KEY), FRAME_KEY, "left_anti")
 
+    def add(self, frames: DataFrame, tag: str) -> None:
+        """Call last, so that a batch that broke off is handled again as a whole."""
+        frames.select(*FRAME_KEY).coalesce(1).write.mode("overwrite").parquet(join(self.path, f"ingest_batch={tag}"))
+
+
+class BronzeBatch:
+    """Per micro-batch: validate, skip empty batches, append accepted rows to the
+    history, quarantine rejected frames with their reasons, report counts.
+
+    Handled frames are kept beside the history, in ``<history>_frames``.
+    """
+
+    def __init__(self, history_path: str, quarantine_path: str, tag):
+        self.history_path, self.quarantine_path, self.tag = history_path, quarantine_path, tag
+        self.handled = HandledFrames(history_path.rstrip("/") + "_frames")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = self.tag(batch.sparkSession, batch_id)
-        checked = checked_frames(self._new(batch, tag)).persist()
+        checked = checked_frames(self.handled.new(batch, tag)).persist()
         try:
             ok = F.size("reasons") == 0
             c = checked.agg(F.count(F.when(ok, 1)).alias("a"), F.count(F.when(~ok, 1)).alias("r")).first()
@@ -103,8 +113,7 @@ class BronzeBatch:
                 (checked.where(~ok).select(*FRAME_KEY, F.col("value").cast("string").alias("value_text"), "reasons",
                                            stamp.alias("quarantined_at"))
                  .write.mode("overwrite").parquet(join(self.quarantine_path, f"batch={tag}")))
-            # Last, so that a batch that broke off is handled again as a whole.
-            checked.select(*FRAME_KEY).coalesce(1).write.mode("overwrite").parquet(join(self.frames_path, f"ingest_batch={tag}"))
+            self.handled.add(checked, tag)
         finally:
             checked.unpersist()
 
@@ -135,8 +144,8 @@ class GoldBatch:
     of how rows are split into batches.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, carriers: DataFrame, boxes: DataFrame, n: int = 10):
-        self.spark, self.out_dir, self.carriers, self.boxes, self.n = spark, out_dir, carriers, boxes, n
+    def __init__(self, spark: SparkSession, out_dir: str, carriers: DataFrame, boxes: DataFrame, tag, n: int = 10):
+        self.spark, self.out_dir, self.carriers, self.boxes, self.tag, self.n = spark, out_dir, carriers, boxes, tag, n
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Decoded once per batch; every action below reuses it.
@@ -147,13 +156,14 @@ class GoldBatch:
             rows.unpersist()
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        state_dir = join(self.out_dir, "_current_poll")
-        prev = read_latest(self.spark, state_dir, STATE_SCHEMA, before=batch_id)
+        state_dir, tag = join(self.out_dir, "_current_poll"), self.tag(self.spark, batch_id)
+        version = batch_version(self.spark, state_dir, tag)
+        prev = read_latest(self.spark, state_dir, STATE_SCHEMA, before=version)
         if rows.isEmpty():
             log.info("live batch %d: no new rows", batch_id)
             return
         merged = rows if prev is None else rows.unionByName(prev)
-        snap_dir = write_version(latest_snapshot(merged), state_dir, batch_id)
+        snap_dir = write_version(latest_snapshot(merged), state_dir, version, tag)
         snap = self.spark.read.schema(STATE_SCHEMA).parquet(snap_dir)
         up, stamp = airborne(snap), F.lit(_now())
         tables = {
@@ -164,14 +174,14 @@ class GoldBatch:
             "fastest_aircraft": live.fastest_aircraft(up, self.n, stamp),
         }
         for name, df in tables.items():
-            write_version(df, join(self.out_dir, name), batch_id)
+            write_version(df, join(self.out_dir, name), version, tag)
         log.info("live batch %d: tables replaced", batch_id)
 
 
 def start_gold_snapshot(frames: DataFrame, out_dir: str, carriers: DataFrame, boxes: DataFrame, checkpoint: str,
                         available_now: bool = False, interval: str = TRIGGER, n: int = 10):
     spark = frames.sparkSession
-    w = frames.writeStream.foreachBatch(GoldBatch(spark, out_dir, carriers, boxes, n)) \
+    w = frames.writeStream.foreachBatch(GoldBatch(spark, out_dir, carriers, boxes, QueryTag(checkpoint), n)) \
         .option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
@@ -181,8 +191,8 @@ def start_gold_snapshot(frames: DataFrame, out_dir: str, carriers: DataFrame, bo
 class EmergencyBatch:
     """Per micro-batch: upsert the batch's newest emergency reports into the table."""
 
-    def __init__(self, spark: SparkSession, table_dir: str, initial: DataFrame):
-        self.spark, self.table_dir, self.initial = spark, table_dir, initial
+    def __init__(self, spark: SparkSession, table_dir: str, initial: DataFrame, tag):
+        self.spark, self.table_dir, self.initial, self.tag = spark, table_dir, initial, tag
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(_now())
@@ -193,7 +203,9 @@ class EmergencyBatch:
             new.unpersist()
 
     def _update(self, new: DataFrame, stamp, batch_id: int) -> None:
-        stored = read_latest(self.spark, self.table_dir, EMERGENCY_SCHEMA, before=batch_id)
+        tag = self.tag(self.spark, batch_id)
+        version = batch_version(self.spark, self.table_dir, tag)
+        stored = read_latest(self.spark, self.table_dir, EMERGENCY_SCHEMA, before=version)
         stored = self.initial.select(*EMERGENCY_FIELDS) if stored is None else stored
         # A re-delivered report equal to the stored row changes nothing, not even updated_at.
         same = [c for c in EMERGENCY_FIELDS if c != "updated_at"]
@@ -201,14 +213,14 @@ class EmergencyBatch:
         if new.isEmpty():
             log.info("emergency batch %d: no changes", batch_id)
             if read_latest(self.spark, self.table_dir, EMERGENCY_SCHEMA) is None:
-                write_version(stored, self.table_dir, batch_id)
+                write_version(stored, self.table_dir, version, tag)
             return
-        write_version(live.emergency_upsert(stored, new, stamp), self.table_dir, batch_id)
+        write_version(live.emergency_upsert(stored, new, stamp), self.table_dir, version, tag)
 
 
 def start_emergency_upsert(frames: DataFrame, table_dir: str, initial: DataFrame, checkpoint: str,
                            available_now: bool = False, interval: str = TRIGGER):
-    w = frames.writeStream.foreachBatch(EmergencyBatch(frames.sparkSession, table_dir, initial)) \
+    w = frames.writeStream.foreachBatch(EmergencyBatch(frames.sparkSession, table_dir, initial, QueryTag(checkpoint))) \
         .option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
@@ -221,15 +233,37 @@ def accepted_with_frames(frames: DataFrame) -> DataFrame:
     return event_time(checked.where(F.size("reasons") == 0).drop("reasons"))
 
 
+class DedupBatch:
+    """Per micro-batch: append the reports (aircraft and poll) that no other batch stored."""
+
+    def __init__(self, out_path: str, tag):
+        self.out_path, self.tag = out_path, tag
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, ["icao24", "poll_time"]
+        tag = self.tag(spark, batch_id)
+        rows = with_history_columns(accepted_states(batch).dropDuplicates(key), F.lit(_now())).persist()
+        try:
+            span = rows.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("poll_time", "poll_date") for f in (F.min, F.max)]).first()
+            if span["min_poll_time"] is None:
+                return
+            new = rows
+            if exists(spark, self.out_path):
+                # Only the dates of this batch are read.
+                seen = read_history_batches(spark, self.out_path).where(
+                    (F.col("ingest_batch") != tag) & F.col("poll_date").between(span["min_poll_date"], span["max_poll_date"])
+                    & F.col("poll_time").between(span["min_poll_time"], span["max_poll_time"]))
+                new = rows.join(seen.select(*key), key, "left_anti")
+            append_history(new, self.out_path, tag)
+        finally:
+            rows.unpersist()
+
+
 def start_dedup_states(frames: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,
-                       interval: str = TRIGGER, lateness: str = LATENESS):
-    """Each aircraft's report for each poll once, appended to a Parquet folder
-    (the file sink's commit log makes the append exactly-once)."""
-    rows = accepted_with_frames(frames).withWatermark("event_time", lateness) \
-        .dropDuplicatesWithinWatermark(["icao24", "poll_time"])
-    out = rows.select("icao24", "poll_time", *[f for f in STATE_FIELDS if f not in ("icao24", "poll_time")])
-    w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
+                       interval: str = TRIGGER):
+    """Each aircraft's report for each poll once, appended to a date-partitioned folder. Reports of any age
+    count, and a fresh checkpoint over the same folder adds only what is new."""
+    w = frames.writeStream.foreachBatch(DedupBatch(out_path, QueryTag(checkpoint))).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
@@ -239,13 +273,40 @@ def _update_log(df: DataFrame, log_dir: str, checkpoint: str, available_now: boo
     return _trigger(w, available_now, interval).start()
 
 
+class PollCountBatch:
+    """Per micro-batch: count the accepted frames that no other batch counted, per poll and aircraft."""
+
+    def __init__(self, log_dir: str, tag):
+        self.counts, self.tag = join(log_dir, "counts"), tag
+        self.handled = HandledFrames(join(log_dir, "frames"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tag = self.tag(batch.sparkSession, batch_id)
+        new = checked_frames(self.handled.new(batch, tag)).select(*FRAME_KEY, "poll_time", "icao24", "reasons").persist()
+        try:
+            if new.isEmpty():
+                return
+            (new.where(F.size("reasons") == 0).groupBy("poll_time", "icao24").agg(F.count(F.lit(1)).alias("frames"))
+             .write.mode("overwrite").parquet(join(self.counts, f"ingest_batch={tag}")))
+            self.handled.add(new, tag)
+        finally:
+            new.unpersist()
+
+
 def start_poll_counts(frames: DataFrame, log_dir: str, checkpoint: str, available_now: bool = False,
-                      interval: str = TRIGGER, lateness: str = LATENESS):
-    """Running frames per (poll, aircraft) from distinct accepted frames; the
-    per-poll table sums them (see ``read_poll_counts``)."""
-    rows = accepted_with_frames(frames).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(FRAME_KEY)
-    counts = rows.groupBy("event_time", "icao24").agg(F.count(F.lit(1)).alias("frames"))
-    return _update_log(counts, log_dir, checkpoint, available_now, interval)
+                      interval: str = TRIGGER):
+    """Counts of distinct accepted frames, of any age, added up by ``read_poll_counts``."""
+    w = frames.writeStream.foreachBatch(PollCountBatch(log_dir, QueryTag(checkpoint))).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+def read_poll_counts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """``poll_time, frames, aircraft`` of every poll counted so far."""
+    if not exists(spark, join(log_dir, "counts")):
+        return spark.createDataFrame([], "poll_time bigint, frames bigint, aircraft bigint")
+    counts = spark.read.schema("poll_time bigint, icao24 string, frames bigint").parquet(join(log_dir, "counts"))
+    per_aircraft = counts.groupBy("poll_time", "icao24").agg(F.sum("frames").alias("frames"))
+    return per_aircraft.groupBy("poll_time").agg(F.sum("frames").alias("frames"), F.count(F.lit(1)).alias("aircraft"))
 
 
 def start_windowed_airborne(frames: DataFrame, log_dir: str, checkpoint: str, available_now: bool = False,

@@ -233,8 +233,8 @@ def test_segments_finalise_and_prune_state(spark, hourly_frames, tmp_path, kind)
 
 @pytest.mark.parametrize("kind", ["windowed", "poll_counts", "dedup"])
 def test_state_eviction_keeps_results(spark, hourly_frames, tmp_path, kind):
-    """With a one-hour lateness, windows, polls and keys are evicted from state
-    mid-stream; the kept tables still equal their batch definitions."""
+    """Streamed in hourly batches, with windows evicted from state mid-stream (one hour
+    of lateness), the kept tables still equal their batch definitions."""
     from contrail.sinks.tables import read_updates
     from contrail.streaming import jobs
     from contrail.streaming.sources import read_message_stream
@@ -253,16 +253,13 @@ def test_state_eviction_keeps_results(spark, hourly_frames, tmp_path, kind):
             F.count_distinct("icao24").alias("aircraft"), F.count_distinct("icao24", "poll_time").alias("reports"))
         cols = ["window_start", "aircraft", "reports"]
     elif kind == "poll_counts":
-        jobs.start_poll_counts(src, out, chk, available_now=True, lateness="1 hour").awaitTermination()
-        rows = read_updates(spark, out, _parse_datatype_string("event_time timestamp, icao24 string, frames bigint"),
-                            ["event_time", "icao24"])
-        got = rows.groupBy(F.unix_seconds("event_time").alias("poll_time")).agg(
-            F.sum("frames").alias("frames"), F.count(F.lit(1)).alias("aircraft"))
+        jobs.start_poll_counts(src, out, chk, available_now=True).awaitTermination()
+        got = jobs.read_poll_counts(spark, out)
         dist = accepted_states(distinct_frames(Tables(spark, data_dir(ROOT)).messages))
         want = dist.groupBy("poll_time").agg(F.count(F.lit(1)).alias("frames"), F.count_distinct("icao24").alias("aircraft"))
         cols = ["poll_time", "frames", "aircraft"]
     else:
-        jobs.start_dedup_states(src, out, chk, available_now=True, lateness="1 hour").awaitTermination()
+        jobs.start_dedup_states(src, out, chk, available_now=True).awaitTermination()
         got = spark.read.parquet(out)
         want = acc.select("icao24", "poll_time").distinct()
         cols = ["icao24", "poll_time"]
@@ -379,3 +376,40 @@ def test_bronze_ingest_keeps_late_frames_and_earlier_history(spark, tmp_path):
     land(4, 0)
     os.rename(tmp_path / "checkpoint", tmp_path / "lost")
     assert ingest(str(tmp_path / "checkpoint")) == [f"a{k}" for k in range(5)]
+
+
+@pytest.mark.parametrize("kind", ["dedup", "poll_counts", "live", "emergencies"])
+def test_late_frames_count_and_a_fresh_checkpoint_goes_on(spark, tmp_path, kind):
+    """Made-up frames, one per batch, the third 13 hours old; then a fresh checkpoint over the same output
+    that reads all of them again and a newer poll."""
+    from contrail.schema import MESSAGE_SCHEMA
+
+    run, frames, newest = str(tmp_path / "run"), str(tmp_path / "frames.parquet"), 1782864000
+
+    def land(offset: int, at: int) -> None:
+        value = bytearray(f'{{"icao24":"a{offset}","poll_time":{at},"on_ground":false,"squawk":"7700"}}'.encode())
+        spark.createDataFrame([(None, value, "t", 0, offset, datetime.fromtimestamp(at, timezone.utc), 0)], MESSAGE_SCHEMA).write.mode(
+            "append").parquet(frames)
+
+    def result() -> set:
+        job = {"dedup": streams.stream_dedup_states, "poll_counts": streams.stream_poll_counts,
+               "live": streams.gold_snapshot_stream, "emergencies": streams.emergency_upsert_stream}[kind]
+        rows = job(spark, data_dir("sf0.001"), frames_path=frames, max_files=1, run_dir=run).collect()
+        if kind == "dedup":
+            assert len(rows) == len({r.icao24 for r in rows})
+            return {r.icao24 for r in rows}
+        if kind == "poll_counts":
+            return {(r.poll_time - newest, r.frames, r.aircraft) for r in rows}
+        if kind == "live":
+            return {r.flight_count for r in rows if r.board == "summary"}
+        return {r.icao24 for r in rows} & {"a0", "a1", "a2", "a3", "a4"}
+
+    late = newest - 13 * 3600
+    for offset, at in enumerate([newest, newest, late]):
+        land(offset, at)
+    assert result() == {"dedup": {"a0", "a1", "a2"}, "poll_counts": {(0, 2, 2), (late - newest, 1, 1)}, "live": {2},
+                        "emergencies": {"a0", "a1", "a2"}}[kind]
+    os.rename(run + "/checkpoint", run + "/lost")
+    land(3, newest + 300)
+    assert result() == {"dedup": {"a0", "a1", "a2", "a3"}, "live": {1}, "emergencies": {"a0", "a1", "a2", "a3"},
+                        "poll_counts": {(0, 2, 2), (late - newest, 1, 1), (300, 1, 1)}}[kind]

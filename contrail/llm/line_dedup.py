@@ -1,7 +1,7 @@
 """Boilerplate lines by their frequency within a site.
 
-For each site, the pages that contain a line are divided by all pages of the site; lines
-above a ratio are dropped from that site's pages. Only DataFrame functions are used.
+For each site, the distinct texts that contain a line are divided by all distinct texts of the
+site; lines above a ratio are dropped from that site's pages. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ def drop_boilerplate_lines(pages: DataFrame, text_col: str = "text", site_col: s
                            max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with boilerplate lines removed from ``text_col``, plus ``lines_dropped``.
 
-    A line is boilerplate on a site when at least ``min_pages`` pages and more than ``max_ratio``
-    of all the site's pages contain it; surrounding blanks do not count. Every page stays, even
-    when no line of it does. Blank lines stay as they are. Null texts stay null; pages
-    without a site form one site of their own. Equal pages count as often as they occur. A
-    ``lines_dropped`` column that is already there is replaced.
+    A line is boilerplate on a site when at least ``min_pages`` texts and more than ``max_ratio``
+    of all the site's texts contain it; surrounding blanks do not count. Copies of a page count as
+    one text, so they do not make its lines boilerplate. A page of which more would go than stay (a
+    repeated line that goes counts once) is a near copy of others rather than a text with boilerplate
+    around it, and stays unchanged. Every page stays. Blank lines stay as they are. Null texts stay
+    null; pages without a site form one site of their own. A ``lines_dropped`` column that is already
+    there is replaced.
 
     A site can have at most (lines per page) / ``max_ratio`` boilerplate lines, so its list is short
     whatever its size, and the counts are partially aggregated before they are shuffled.
@@ -35,19 +37,21 @@ def drop_boilerplate_lines(pages: DataFrame, text_col: str = "text", site_col: s
     site = F.xxhash64(F.coalesce(F.col(site_col), F.lit("")), F.col(site_col).isNull())
     lines = F.split(F.col(text_col), "\n")
     print_of = lambda line: F.xxhash64(F.trim(line))
-    present = pages.select(site.alias("site"), F.explode(F.array_distinct(
-        F.transform(F.filter(lines, lambda x: F.trim(x) != ""), print_of))).alias("line"))
-    total = pages.groupBy(site.alias("site")).agg(F.count(F.lit(1)).alias("pages"))
+    texts = pages.select(site.alias("site"), F.transform(F.filter(lines, lambda x: F.trim(x) != ""), print_of).alias("lines")).distinct()
+    present = texts.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+    total = texts.groupBy("site").agg(F.count(F.lit(1)).alias("texts"))
     often = present.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
-        total, "site").where(F.col("n") > max_ratio * F.col("pages"))
+        total, "site").where(F.col("n") > max_ratio * F.col("texts"))
     listed = often.groupBy("site").agg(F.collect_list("line").alias("boilerplate")).withColumnRenamed("site", "of_site")
     columns = [c for c in pages.columns if c != "lines_dropped"]
     # Without the text: its lines are enough, and a computed text would be worked out twice.
     row = F.struct(*[F.col(f"`{c}`") for c in columns if c != text_col], F.lit(0)).alias("row")
     joined = pages.select(row, site.alias("site"), lines.alias("lines")).join(listed, F.col("site") == F.col("of_site"), "left")
-    kept = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: ~F.array_contains("boilerplate", print_of(x))))
-    out = joined.select("row", "lines", kept.alias("kept"))
+    kept = F.filter("lines", lambda x: ~F.array_contains("boilerplate", print_of(x)))
+    size = lambda part: F.length(F.translate(F.array_join(part, ""), " \t", ""))
+    mostly_stays = size(F.array_except("lines", "kept")) <= size("kept")
+    out = joined.select("row", "lines", F.when(F.col("boilerplate").isNotNull(), kept).alias("kept")).select(
+        "row", "lines", F.when(mostly_stays, F.col("kept")).otherwise(F.col("lines")).alias("kept"))
     text = F.array_join("kept", "\n")
     return out.select(
         *[(F.when(F.col("kept").isNotNull(), text) if c == text_col else F.col("row")[c]).alias(c) for c in columns],

@@ -146,6 +146,18 @@ def test_boilerplate_lines_by_site(spark):
     assert got == {**{k: (f"own {k}", 2) for k in range(8)}, 20: ("Menu\nx", 0), 21: (None, 0), 22: ("", 0)}
 
 
+def test_copies_do_not_make_their_lines_boilerplate(spark):
+    body = [" ".join(prose(50 + k, 8)) for k in range(6)]
+    near = [" ".join(prose(60 + k, 8)) for k in range(6)]
+    texts = {k: "\n".join(["Menu", *body]) for k in range(10)}
+    texts |= {k: "\n".join(["Menu", *near[:-1], f"edit {k}"]) for k in range(10, 20)}
+    own = {k: " ".join(prose(100 + k, 8)) for k in range(20, 40)}
+    frame = spark.createDataFrame([*texts.items(), *((k, f"Menu\n{t}") for k, t in own.items())], "doc_id long, text string").selectExpr(
+        "*", "'a' as source")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(frame).collect()}
+    assert got == {**{k: "\n".join(body) for k in range(10)}, **{k: texts[k] for k in range(10, 20)}, **own}
+
+
 @pytest.mark.parametrize("operator", [near_dedup.near_duplicates, substring_dedup.remove_repeated_passages, suffix_dedup.repeated_passages,
                                       bpe.encode_texts, license_scan.scan_licenses,
                                       lambda d: quality.score_quality(d, quality.fit(d))])

@@ -1,10 +1,11 @@
 """Long word passages that occur in several texts, by a sparse suffix array.
 
 Only suffixes that begin at minimisers are kept: of every ``span`` consecutive five-word
-fingerprints the least one, so equal passages keep suffixes at equal places. The suffixes
-are sorted by fingerprints of their next words and compared with their neighbours; each
-pair of neighbours from different texts that agree far enough is then extended word by
-word to the left and to the right.
+fingerprints the least one, so equal passages keep suffixes at equal places. Suffixes that
+begin alike are grouped, each is held against the one in the text of least id, and the words
+they share are extended to the left and to the right. Where that text shares too little,
+an earlier one may share more: windows around such places that no found passage covers
+are grouped by all their words, and lead to the first text that has them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from contrail.session import checkpoint_root
 
 MIN_WORDS = 50
 _SEED = 5
-_SUFFIX = "agrees long, next long, id long, at long"
+_PLACE = "print long, id long, at long"
 
 
 def minimisers(grams: np.ndarray, doc: np.ndarray, span: int) -> np.ndarray:
@@ -40,9 +42,13 @@ def minimisers(grams: np.ndarray, doc: np.ndarray, span: int) -> np.ndarray:
     return np.unique(place[whole])
 
 
+def _span(min_words: int) -> int:
+    """A passage of ``min_words`` words has a common minimiser among its first so many places."""
+    return min_words * 2 // 5
+
+
 def _suffixes(min_words: int):
-    span = min_words * 2 // 5
-    # A passage of min_words words has a common minimiser among its first `span` places.
+    span = _span(min_words)
     agree = min_words - span + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,42 +61,51 @@ def _suffixes(min_words: int):
                 ahead = window_hashes(hashes, agree)
                 at = at[at < len(ahead)]
                 at = at[words.doc[at] == words.doc[at + agree - 1]]
-                # The words after those that must agree order suffixes with equal beginnings.
-                further = np.minimum(at + agree, max(0, len(ahead) - 1))
                 offset = np.concatenate([[0], np.cumsum(words.counts())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ahead[at].view(np.int64)), pa.array(ahead[further].view(np.int64)),
-                     part["id"].combine_chunks().take(pa.array(words.doc[at])), pa.array(at - offset[words.doc[at]])],
-                    ["agrees", "next", "id", "at"])
+                    [pa.array(ahead[at].view(np.int64)), part["id"].combine_chunks().take(pa.array(words.doc[at])),
+                     pa.array(at - offset[words.doc[at]])], ["print", "id", "at"])
     return run
 
 
-_PAIR = "id long, at long, other long, other_at long, edge array<long>"
+def _open_windows(min_words: int):
+    """Texts with repeated suffixes and found passages -> windows at such suffixes that lie in no passage."""
+    span = _span(min_words)
 
+    def marked(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        edge = np.zeros(size + 1, np.int64)
+        np.add.at(edge, start, 1)
+        np.add.at(edge, end, -1)
+        return np.cumsum(edge[:-1]) > 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                words = split_words(part["text"])
+                offset = np.concatenate([[0], np.cumsum(words.counts())])
+                places, found = (part[c].combine_chunks() for c in ("places", "found"))
+                base = offset[pc.list_parent_indices(places).to_numpy()]
+                at = pc.list_flatten(places).to_numpy()
+                near = marked(len(words.doc), base + np.maximum(at - span + 1, 0), base + at + 1)
+                base = offset[pc.list_parent_indices(found).to_numpy()]
+                passages = pc.list_flatten(found)
+                start, end = (pc.struct_field(passages, k).to_numpy() for k in (0, 1))
+                covered = marked(len(words.doc), base + start, base + end - min_words + 1)
+                at = window_starts(words.doc, min_words)
+                at = at[near[at] & ~covered[at]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(window_hashes(word_hashes(words), min_words)[at].view(np.int64)),
+                     part["id"].combine_chunks().take(pa.array(words.doc[at])), pa.array(at - offset[words.doc[at]])],
+                    ["print", "id", "at"])
+    return run
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted suffixes -> neighbours from two texts that agree; ``edge`` carries a partition's first and last suffix."""
-    def pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        same = (a[:, 0] == b[:, 0]) & (a[:, 2] != b[:, 2])
-        a, b = a[same], b[same]
-        later = (a[:, 2] > b[:, 2])[:, None]
-        x, y = np.where(later, a, b), np.where(later, b, a)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x[:, 2]), pa.array(x[:, 3]), pa.array(y[:, 2]), pa.array(y[:, 3]),
-             pa.nulls(len(x), pa.list_(pa.int64()))], ["id", "at", "other", "other_at", "edge"])
 
-    first = last = None
-    for batch in batches:
-        if batch.num_rows:
-            rows = np.column_stack([c.to_numpy() for c in batch.columns])
-            first = rows[:1] if first is None else first
-            rows = rows if last is None else np.concatenate([last, rows])
-            last = rows[-1:]
-            yield pairs(rows[:-1], rows[1:])
-    if first is not None:
-        none = pa.nulls(1, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([[*first[0].tolist(), *last[0].tolist()]])],
-                                         ["id", "at", "other", "other_at", "edge"])
+def _with_first(places: DataFrame) -> DataFrame:
+    """Places whose fingerprint occurs in several texts, each with the first place in the text of least id."""
+    first = places.groupBy("print").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("last > first.id")
+    # Another key than the aggregate's: both sides are shuffled, and a print with very many places can be split over tasks.
+    key = F.bitwise_not("print").alias("key")
+    return places.select(key, "id", "at").join(first.select(key, "first"), "key").select("id", "at", F.col("first.id").alias("other"), F.col("first.at").alias("other_at"))
 
 
 def _extend(min_words: int):
@@ -130,32 +145,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Words ``start`` to ``end`` (exclusive, counted from 0) of the text equal those from
     ``earlier_start`` on in the text ``earlier_id``; a passage has at least ``min_words`` words and cannot be
-    made longer on either side. A passage that many texts share links each of them to its
-    neighbour in the sorted order, so n copies give about n rows, not n squared. Null, empty and shorter
-    texts have no passages. ``id_col`` must be unique and not null; other columns are ignored.
+    made longer on either side. Every word of a text that lies in ``min_words`` words which an earlier text
+    also has is in one of its passages. Texts are linked to the first one that has the words, so n copies give about n
+    rows, not n squared. Null, empty and shorter texts have no passages. ``id_col`` must be unique and not null; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    suffixes = docs.mapInArrow(_suffixes(min_words), _SUFFIX).checkpoint()
-    # Sorting by range, ids included, spreads a passage that very many texts share over many tasks.
-    order = ["agrees", "next", "id", "at"]
-    near = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _PAIR).checkpoint()
-    # One row per partition: neighbours across its borders.
-    edges = [r.edge for r in near.where("edge is not null").select("edge").collect()]
-    edges.sort(key=lambda e: e[:4])
-    across = []
-    for e, f in zip(edges, edges[1:]):
-        (k, _, i, p), (m, _, j, q) = e[4:], f[:4]
-        if k == m and i != j:
-            across.append((i, p, j, q) if i > j else (j, q, i, p))
-    pairs = near.where("edge is null").drop("edge").unionByName(
-        spark.createDataFrame(across, "id long, at long, other long, other_at long"))
-    places = pairs.groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places")).checkpoint()
-    involved = places.select("id").unionByName(places.select(F.col("other").alias("id"))).distinct()
-    texts = docs.join(involved, "id", "left_semi").checkpoint()
-    both = places.join(texts, "id").join(
-        texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select(
-        "id", "other", "places", "text", "other_text")
-    return both.mapInArrow(_extend(min_words), "id long, start long, end long, other long, other_start long").toDF(
-        id_col, "start", "end", "earlier_id", "earlier_start")
+    repeated = _with_first(docs.mapInArrow(_suffixes(min_words), _PLACE).checkpoint()).checkpoint()
+    texts = docs.join(repeated.select("id").distinct(), "id", "left_semi").checkpoint()
+
+    def passages(pairs: DataFrame) -> DataFrame:
+        places = pairs.where("id > other").groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places"))
+        both = places.join(texts, "id").join(
+            texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select(
+            "id", "other", "places", "text", "other_text")
+        return both.mapInArrow(_extend(min_words), "id long, start long, end long, other long, other_start long")
+
+    found = passages(repeated).checkpoint()
+    left = texts.join(repeated.groupBy("id").agg(F.collect_list("at").alias("places")), "id").join(
+        found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "id", "left")
+    windows = left.select("id", "text", "places", "found").mapInArrow(_open_windows(min_words), _PLACE).checkpoint()
+    return found.unionByName(passages(_with_first(windows))).toDF(id_col, "start", "end", "earlier_id", "earlier_start")

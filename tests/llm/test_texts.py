@@ -84,6 +84,27 @@ def test_shared_passages_are_equal_and_complete(docs):
     assert {r.doc_id for r in got} == want
 
 
+def test_shared_passages_cover_every_later_copy(spark):
+    draw = random.Random(9)
+    passage = prose(200, 56)
+    texts = {}
+    for k in range(300):
+        # The first texts share less than a passage; later ones all of it, some twice.
+        part = passage[:40] if k < 3 else passage[draw.randint(0, 6):][:50]
+        texts[k] = prose(1000 + k, draw.randint(0, 30)) + part + prose(2000 + k, 20) + (part if k % 7 == 0 else [])
+    seen, want = set(), {}
+    for k, w in texts.items():
+        windows = [tuple(w[p:p + 50]) for p in range(len(w) - 49)]
+        want[k] = {q for p, x in enumerate(windows) if x in seen for q in range(p, p + 50)}
+        seen |= set(windows)
+    got = {k: set() for k in texts}
+    frame = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "doc_id long, text string").repartition(5)
+    for r in suffix_dedup.repeated_passages(frame).collect():
+        assert texts[r.doc_id][r.start:r.end] == texts[r.earlier_id][r.earlier_start:r.earlier_start + r.end - r.start]
+        got[r.doc_id] |= set(range(r.start, r.end))
+    assert got == want and sum(map(bool, want.values())) > 250
+
+
 def test_encoding_equals_the_tokenizer_library(spark, docs):
     from tokenizers import Tokenizer
 

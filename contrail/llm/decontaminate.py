@@ -1,7 +1,8 @@
 """Benchmark items inside training texts, also with other numbers, names or units.
 
 Words are brought to a canonical form in which numbers, names and units become typed
-placeholders. Windows of canonical words from texts and benchmark items meet in a hash join.
+placeholders. Windows of canonical words from texts and benchmark items meet in a hash join,
+and so do windows of the lower-cased words as they are, whatever their capitals tell.
 A match counts when the placeholders are filled consistently: within one aligned copy, equal
 words of the item stand for equal words of the text and the other way round. So a question that
 was asked again with new values is found, while a loose likeness is not.
@@ -22,6 +23,9 @@ from contrail.llm.words import Words, mix, split_words, text_slices, window_hash
 WINDOW_WORDS = 8
 LEAST_LITERALS = 4
 FILTER_BITS = 26
+# Share of all lower-case words from which on a word is common, so at most 100,000 words are.
+COMMON_SHARE = 1e-5
+LEAST_COMMON = 10
 
 # Units of measure and money that may change with a number.
 UNITS = ("mm cm m km in ft yd mi mile miles inch inches foot feet meter meters metre metres kilometer kilometers kilometre "
@@ -37,22 +41,36 @@ _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?:\"'")] = True
 
 
-def _canonical(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words without punctuation around them, their canonical fingerprints, and which are placeholders."""
-    solid = _DIGIT | _LETTER
-    solid[ord("%")] = True
+_SOLID = _DIGIT | _LETTER
+_SOLID[ord("%")] = True
 
-    def trimmed(words: Words) -> tuple[Words, np.ndarray]:
-        start, end = words.start.copy(), words.end.copy()
-        while len(loose := np.flatnonzero((start < end) & ~solid[words.data[np.minimum(start, len(words.data) - 1)]])):
-            start[loose] += 1
-        while len(loose := np.flatnonzero((start < end) & ~solid[words.data[end - 1]])):
-            end[loose] -= 1
-        some = np.flatnonzero(start < end)
-        return Words(words.data, start[some], end[some], words.doc[some], words.bounds), words.end[some]
 
-    raw, raw_end = trimmed(split_words(texts))
-    words, _ = trimmed(split_words(pc.utf8_lower(texts)))
+def _trimmed(words: Words) -> tuple[Words, np.ndarray]:
+    """Words without punctuation around them, and where each ended with it."""
+    start, end = words.start.copy(), words.end.copy()
+    while len(loose := np.flatnonzero((start < end) & ~_SOLID[words.data[np.minimum(start, len(words.data) - 1)]])):
+        start[loose] += 1
+    while len(loose := np.flatnonzero((start < end) & ~_SOLID[words.data[end - 1]])):
+        end[loose] -= 1
+    some = np.flatnonzero(start < end)
+    return Words(words.data, start[some], end[some], words.doc[some], words.bounds), words.end[some]
+
+
+def _lower_case_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of the words that begin with a small letter a to z, with their counts."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            words, _ = _trimmed(split_words(part["text"]))
+            first = words.data[words.start]
+            word, n = np.unique(word_hashes(words)[(first >= 97) & (first <= 122)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+
+def _canonical(texts: pa.ChunkedArray, common: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words without punctuation around them, their fingerprints as they are and in canonical form, which
+    are numbers or units, and which are placeholders."""
+    raw, raw_end = _trimmed(split_words(texts))
+    words, _ = _trimmed(split_words(pc.utf8_lower(texts)))
     hashes = word_hashes(words)
     count = lambda kind: np.concatenate([[0], np.cumsum(kind[raw.data], dtype=np.int64)])
     within = lambda sums: sums[raw.end] - sums[raw.start]
@@ -60,7 +78,8 @@ def _canonical(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray]:
     unit = np.isin(hashes, word_hashes(split_words(pa.array([" ".join(UNITS)]))))
     unit[1:] &= number[:-1]
     unit[:1] = False
-    # A name starts with one capital and stands inside a sentence.
+    # A name starts with one capital inside a sentence. A word that begins one is a name where it
+    # is one elsewhere in the text, or is not common in lower case.
     first = raw.data[raw.start]
     second = raw.data[np.minimum(raw.start + 1, raw.end - 1)]
     name = (first >= 65) & (first <= 90) & (second >= 97) & (raw.end - raw.start > 1)
@@ -68,36 +87,45 @@ def _canonical(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray, np.ndarray]:
     before = np.zeros(len(raw.doc), bool)
     before[1:] = ((raw.doc[1:] == raw.doc[:-1]) & ~_STOPS[raw.data[raw_end[:-1] - 1]]
                   & (broken[raw.start[1:]] == broken[raw.end[:-1]]))
+    in_text = hashes ^ mix(words.doc.astype(np.uint64) + np.uint64(1))
+    begins = np.flatnonzero(name & ~before)
     name &= before
+    name[begins] = np.isin(in_text[begins], in_text[name]) | ~np.isin(hashes[begins], common)
+    literal = hashes.copy()
     for kind, which in ((_NAME, name), (_UNIT, unit), (_NUMBER, number)):
         hashes[which] = mix(np.full(1, kind))
-    return words, hashes, number | unit | name
+    return words, literal, hashes, number | unit, number | unit | name
 
 
-def _windows(size: int, least_literals: int, filter_bits: int, present=None):
-    """One row per canonical window (all, or those that may be in ``present``) with its placeholder values."""
+def _windows(size: int, least_literals: int, filter_bits: int, common, present=None):
+    """One row per window of words, and one per canonical window with its placeholder values: all, or those that
+    may be in ``present``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(present.value, np.uint8) if present is not None else None
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words, hashes, slot = _canonical(part["text"])
-                at = window_starts(words.doc, size)
-                value = window_hashes(hashes, size)[at]
-                slots = np.concatenate([[0], np.cumsum(slot)])
-                keep = size - (slots[at + size] - slots[at]) >= least_literals
-                if known is not None:
-                    bit = (value >> np.uint64(64 - filter_bits)).astype(np.int64)
-                    keep &= (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-                at, value = at[keep], value[keep]
+                words, literal, canonical, value_like, slot = _canonical(part["text"], common.value)
+                starts = window_starts(words.doc, size)
                 offset = np.concatenate([[0], np.cumsum(words.counts())])
                 text = words.data.tobytes()
-                filled = [[{"slot": int(k), "word": text[words.start[p + k]:words.end[p + k]].decode("utf-8", "replace")}
-                           for k in np.flatnonzero(slot[p:p + size])] for p in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].combine_chunks().take(pa.array(words.doc[at])), pa.array(value.view(np.int64)),
-                     pa.array(at - offset[words.doc[at]]),
-                     pa.array(filled, pa.list_(pa.struct([("slot", pa.int32()), ("word", pa.string())])))],
-                    ["id", "window", "at", "slots"])
+                for hashes, replaced, slotted in ((literal, value_like, False), (canonical, slot, True)):
+                    value = window_hashes(hashes, size)[starts]
+                    sums = np.concatenate([[0], np.cumsum(replaced)])
+                    n = sums[starts + size] - sums[starts]
+                    keep = size - n >= least_literals
+                    if slotted:
+                        keep &= n > 0
+                    if known is not None:
+                        bit = (value >> np.uint64(64 - filter_bits)).astype(np.int64)
+                        keep &= (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                    at, value = starts[keep], value[keep]
+                    filled = [[{"slot": int(k), "word": text[words.start[p + k]:words.end[p + k]].decode("utf-8", "replace")}
+                               for k in np.flatnonzero(slot[p:p + size])] for p in at.tolist()] if slotted else [[]] * len(at)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["id"].combine_chunks().take(pa.array(words.doc[at])), pa.array(value.view(np.int64)),
+                         pa.array(at - offset[words.doc[at]]),
+                         pa.array(filled, pa.list_(pa.struct([("slot", pa.int32()), ("word", pa.string())])))],
+                        ["id", "window", "at", "slots"])
     return run
 
 
@@ -118,8 +146,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     spark = docs.sparkSession
     schema = "id long, window long, at long, slots array<struct<slot:int,word:string>>"
     take = lambda df, i, t: df.select(F.col(i).cast("long").alias("id"), F.col(t).alias("text")).where("id is not null")
+    texts = take(docs, id_col, text_col)
+    counts = texts.mapInArrow(_lower_case_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    often = counts.crossJoin(counts.agg(F.sum("n").alias("total"))).where(
+        F.col("n") >= F.greatest(COMMON_SHARE * F.col("total"), F.lit(LEAST_COMMON)))
+    common = spark.sparkContext.broadcast(often.select("word").toArrow()["word"].to_numpy().view(np.uint64))
     items = take(benchmark, item_id_col, item_text_col).mapInArrow(
-        _windows(words, least_literals, FILTER_BITS), schema).select(
+        _windows(words, least_literals, FILTER_BITS, common), schema).select(
         F.col("id").alias("item"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     table = items.groupBy(F.shiftright(bit, 5).alias("cell")).agg(
@@ -128,7 +161,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     cells[table["cell"].to_numpy()] = table["bits"].to_numpy().astype("<u4")
     present = spark.sparkContext.broadcast(cells.tobytes())
 
-    found = take(docs, id_col, text_col).mapInArrow(_windows(words, least_literals, FILTER_BITS, present), schema)
+    found = texts.mapInArrow(_windows(words, least_literals, FILTER_BITS, common, present), schema)
     aligned = found.join(items, "window").select(
         "id", "item", "at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.explode_outer(F.zip_with("slots", "item_slots", lambda a, b: F.struct(

@@ -131,6 +131,18 @@ def test_benchmark_items_with_new_values(spark):
     assert not {r.doc_id for r in found} & {3, 4, 5}
 
 
+def test_benchmark_items_whose_names_begin_sentences(spark):
+    ask = "{0} has 5 apples. {1} takes 3 of them. {0} buys 4 more. How many are left?".format
+    met = "{} met {} and {} near {} while {} saw {} and {} with {} again".format
+    people = ["Tom", "Anna", "Bob", "Eve", "Max", "Ida", "Jon", "Lea"]
+    texts = [(1, ask("Bob", "Eve")), (2, ask("Tom", "Anna").lower()), (3, met(*people).lower()), (4, met(*people).upper()),
+             (5, "The dog has many friends and how it takes them is left open.")]
+    found = decontaminate.find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame([(1, ask("Tom", "Anna")), (2, met(*people))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 1, False), (3, 2, False), (4, 2, False)}
+
+
 def test_language_of_held_out_texts(spark):
     few = {"en": "the cat and the dog went with them to the house", "de": "der hund und die katze gingen mit ihnen nach hause"}
     made = [(k, " ".join(random.Random(k).sample(t.split(), 7)), lang) for k in range(40) for lang, t in few.items()]

@@ -3,9 +3,9 @@
 Words are brought to a canonical form in which numbers, names and units become typed
 placeholders. Windows of canonical words from texts and benchmark items meet in a hash join,
 and so do windows of the lower-cased words as they are, whatever their capitals tell.
-A match counts when the placeholders are filled consistently: within one aligned copy, equal
-words of the item stand for equal words of the text and the other way round. So a question that
-was asked again with new values is found, while a loose likeness is not.
+Windows with the item's own words always count. Those with placeholders count when these are filled
+consistently: within one aligned copy, equal words of the item stand for equal words of the text.
+So a question that was asked again with new values is found, while a loose likeness is not.
 """
 
 from __future__ import annotations
@@ -163,14 +163,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     found = texts.mapInArrow(_windows(words, least_literals, FILTER_BITS, common, present), schema)
     aligned = found.join(items, "window").select(
-        "id", "item", "at", (F.col("at") - F.col("item_at")).alias("shift"),
+        "id", "item", "at", (F.col("at") - F.col("item_at")).alias("shift"), F.when(
+            (F.size("slots") == 0) & (F.size("item_slots") == 0), F.col("at")).alias("same_at"),
         F.explode_outer(F.zip_with("slots", "item_slots", lambda a, b: F.struct(
             a["word"].alias("word"), b["word"].alias("item_word")))).alias("pair"))
-    # Per aligned copy: one text word per item word, and one item word per text word.
+    # Per aligned copy: one text word per item word, or else only the windows with the item's own words.
     per_copy = aligned.groupBy("id", "item", "shift").agg(
         F.min("at").alias("start"), F.count_distinct("at").alias("windows"),
-        F.count_distinct("pair.word").alias("words"), F.count_distinct("pair.item_word").alias("item_words"),
-        F.count_distinct("pair.word", "pair.item_word").alias("pairs"),
+        F.min("same_at").alias("same_start"), F.count_distinct("same_at").alias("same_windows"),
+        F.count_distinct("pair.item_word").alias("item_words"), F.count_distinct("pair.word", "pair.item_word").alias("pairs"),
         F.coalesce(F.bool_or(F.col("pair.word") != F.col("pair.item_word")), F.lit(False)).alias("changed"))
-    return per_copy.where("pairs = words and pairs = item_words").select(
-        F.col("id").alias(id_col), F.col("item").alias(item_id_col), "start", "windows", "changed")
+    filled = F.col("pairs") == F.col("item_words")
+    return per_copy.where(filled | (F.col("same_windows") > 0)).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_id_col), F.when(filled, F.col("start")).otherwise(F.col("same_start")).alias("start"),
+        F.when(filled, F.col("windows")).otherwise(F.col("same_windows")).alias("windows"), (filled & F.col("changed")).alias("changed"))

@@ -143,6 +143,16 @@ def test_benchmark_items_whose_names_begin_sentences(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 1, False), (3, 2, False), (4, 2, False)}
 
 
+def test_benchmark_items_with_partly_new_values(spark):
+    ask = "Of {} apples and {} pears in the old basket the boy ate {} apples before his sister came back home with the cake.".format
+    texts = [(1, ask(4, 4, 4)), (2, ask(3, 5, 7)), (3, ask(8, 9, 8)), (4, "The boy has 4 apples and 4 pears.")]
+    found = decontaminate.find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame([(1, ask(3, 5, 3))], "item_id long, text string")).collect()
+    # The second text changes one of two equal numbers, so only its windows without changes count.
+    assert {(r.doc_id, r.changed) for r in found} == {(1, True), (2, False), (3, True)}
+
+
 def test_language_of_held_out_texts(spark):
     few = {"en": "the cat and the dog went with them to the house", "de": "der hund und die katze gingen mit ihnen nach hause"}
     made = [(k, " ".join(random.Random(k).sample(t.split(), 7)), lang) for k in range(40) for lang, t in few.items()]

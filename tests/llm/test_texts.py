@@ -182,6 +182,16 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (2, "Apache-2.0"), (5, "proprietary")}
 
 
+def test_gnu_notices_by_name(spark):
+    notice = ("This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as "
+              "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.").format
+    texts = [("GPL-2.0", notice("program", ";", "", ";", 2)), ("GPL-3.0", notice("program", ":", "", ",", 3)),
+             ("LGPL-2.1", notice("library", ";", "Lesser ", ";", 2.1)), ("LGPL-3.0", notice("program", ":", "Lesser ", ",", 3)),
+             ("AGPL-3.0", notice("program", ":", "Affero ", ",", 3))]
+    got = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(name, name) for name, _ in texts}
+
+
 def test_boilerplate_lines_by_site(spark):
     texts = [(k, f"Menu\nown {k}\nMenu", "a", 1) for k in range(8)] + [(20, "Menu\nx", "b", 1), (21, None, "a", 1), (22, "", None, 1)]
     frame = spark.createDataFrame(texts, "doc_id long, text string, source string, line int")

@@ -59,6 +59,10 @@ def event_time(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ bronze ingest
 
+# Frame identities that one task writes to one file.
+FRAMES_PER_FILE = 1_000_000
+
+
 class HandledFrames:
     """The identity (topic, partition, offset) of every frame that earlier batches handled, in a folder."""
 
@@ -80,8 +84,12 @@ class HandledFrames:
         return batch.join(seen.select(*FRAME_KEY), FRAME_KEY, "left_anti")
 
     def add(self, frames: DataFrame, tag: str) -> None:
-        """Call last, so that a batch that broke off is handled again as a whole."""
-        frames.select(*FRAME_KEY).coalesce(1).write.mode("overwrite").parquet(join(self.path, f"ingest_batch={tag}"))
+        """Call last, so that a batch that broke off is handled again as a whole.
+
+        Small batches give one file each; a large one is written by many tasks. ``frames`` should be persisted.
+        """
+        files = max(1, -(-frames.count() // FRAMES_PER_FILE))
+        frames.select(*FRAME_KEY).coalesce(files).write.mode("overwrite").parquet(join(self.path, f"ingest_batch={tag}"))
 
 
 class BronzeBatch:

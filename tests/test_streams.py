@@ -18,6 +18,7 @@ from contrail.operators.ingest import accepted_history, accepted_states, distinc
 from contrail.operators.snapshot import airborne, latest_snapshot
 from contrail.plans import streams
 from contrail.sources.tables import Tables
+from contrail.streaming import jobs
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
 
@@ -66,6 +67,14 @@ def test_bronze_stream_restart_adds_nothing(spark, split_frames, tmp_path):
     assert again.count() == n
 
 
+def test_handled_frames_of_a_large_batch_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FRAMES_PER_FILE", 30)
+    frames = spark.range(0, 100, 1, 8).selectExpr("'t' as topic", "0 as partition", "id as offset")
+    jobs.HandledFrames(str(tmp_path / "frames")).add(frames, "a")
+    assert len(list((tmp_path / "frames").rglob("*.parquet"))) == 4
+    assert spark.read.parquet(str(tmp_path / "frames")).select("offset").distinct().count() == 100
+
+
 def test_gold_stream_equals_batch(spark, split_frames, tmp_path):
     t = Tables(spark, data_dir(ROOT))
     got = streams.gold_snapshot_stream(spark, data_dir(ROOT), frames_path=split_frames, max_files=1,

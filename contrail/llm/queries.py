@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
     bpe,
+    clusters,
     decontaminate,
     language_id,
     license_scan,
@@ -82,3 +85,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return suffix_dedup.repeated_passages(_table(spark, root, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its cluster, its squared distance to the centroid, and how tight its cluster and the whole are."""
+    found = clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    spread = {r.cluster: int(r.total) for r in found.members.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest()
+    per_cluster = spark.createDataFrame(
+        [(k, spread[k], sum(spread.values()), digest(found.centroids[k])) for k in spread],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -36,7 +36,8 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSi
 # Values of these types are parsed as they are written and converted only if the JSON type fits.
 _TYPED = {"string", "double", "bigint", "int"}
 _PARSED_SCHEMA = T.ArrayType(T.StructType([
-    T.StructField(f.name, T.VariantType() if f.dataType.simpleString() in _TYPED else f.dataType) for f in STATE_SCHEMA]))
+    *(T.StructField(f.name, T.VariantType() if f.dataType.simpleString() in _TYPED else f.dataType) for f in STATE_SCHEMA),
+    T.StructField("__end", T.LongType())]))
 
 
 def _typed(value: Column, kind: str) -> Column:
@@ -62,10 +63,13 @@ def decode_columns(frames: DataFrame, keep: list[str], value: str = "value") ->
     across the branches of the 18 per-field conditions) nor into filters pushed
     down from callers (such as "accepted frames only").
     """
-    # In brackets, a payload is valid only as a whole: text after the object makes the array invalid.
-    text = F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]"))
-    parsed = frames.select(*keep, F.inline(F.array(F.struct(F.from_json(text, _PARSED_SCHEMA, JSON_OPTIONS).alias("__all")))))
-    state = F.when(F.size("__all") == 1, F.col("__all")[0])
+    # In brackets and followed by a mark of its own, a payload is valid only as a whole: text after the
+    # object makes the array invalid, or closes it before the mark.
+    mark = F.crc32(value)
+    text = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(',{"__end":'), mark.cast("string"), F.lit("}]"))
+    parsed = frames.select(*keep, F.inline(F.array(F.struct(
+        F.from_json(text, _PARSED_SCHEMA, JSON_OPTIONS).alias("__all"), mark.alias("__mark")))))
+    state = F.when((F.size("__all") == 2) & (F.get("__all", 1)["__end"] == F.col("__mark")), F.get("__all", 0))
     return parsed.select(*keep, state.isNull().alias("corrupt"), state.alias("__s")).select(
         *keep, "corrupt",
         *[(_typed(F.col("__s")[f.name], f.dataType.simpleString()) if f.dataType.simpleString() in _TYPED

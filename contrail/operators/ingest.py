@@ -128,6 +128,8 @@ def with_history_columns(states: DataFrame, ingested_at: Column | None = None) -
 # ---------------------------------------------------------------- message frames
 
 FRAME_KEY = ["topic", "partition", "offset"]
+# Offsets start again when a topic is created anew; the publish time tells such frames apart.
+FRAME_ID = [*FRAME_KEY, "timestamp"]
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs: bronze ingest, live tables, emergency upsert, dedup and counts.
 
-Lateness: event time is ``poll_time``. In the windowed counts, legs and episodes, frames
-may trail the newest event time seen by up to ``lateness`` (default 12 hours) and still
-count. The other jobs compare each batch with what is stored and take frames of any age.
+Lateness: event time is ``poll_time``. In the windowed counts, frames may trail the newest
+event time seen by up to ``lateness`` (default 12 hours) and still count. The other jobs
+compare each batch with what is stored and take frames of any age.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from contrail.operators import live
-from contrail.operators.ingest import FRAME_KEY, accepted_states, checked_frames, with_history_columns
+from contrail.operators.ingest import FRAME_ID, FRAME_KEY, accepted_states, checked_frames, with_history_columns
 from contrail.operators.snapshot import airborne, latest_snapshot
 from contrail.schema import EMERGENCY_FIELDS, EMERGENCY_SCHEMA, MESSAGE_SCHEMA, STATE_FIELDS, STATE_SCHEMA
 from contrail.sinks.files import exists, join
-from contrail.sinks.tables import append_history, append_updates, batch_version, read_history_batches, read_latest, write_version
+from contrail.sinks.tables import append_history, batch_version, read_history_batches, read_latest, write_version
+from contrail.streaming.segments import SegmentBatch
 
 log = logging.getLogger("contrail.streaming")
 
@@ -64,24 +65,27 @@ FRAMES_PER_FILE = 1_000_000
 
 
 class HandledFrames:
-    """The identity (topic, partition, offset) of every frame that earlier batches handled, in a folder."""
+    """The identity of every frame that earlier batches handled, in a folder.
+
+    Offsets start again when a topic is created anew, so the publish time is part of the identity.
+    """
 
     def __init__(self, path: str):
         self.path = path
 
     def new(self, batch: DataFrame, tag: str) -> DataFrame:
         """Frames of the batch, each once, that no other batch handled, however late they come."""
-        batch, spark = batch.dropDuplicates(FRAME_KEY), batch.sparkSession
+        batch, spark = batch.dropDuplicates(FRAME_ID), batch.sparkSession
         if not exists(spark, self.path):
             return batch
         span = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
         if span["lo"] is None:
             return batch
         # The offset range reaches the stored files' statistics, so old offsets are not read.
-        schema = StructType([f for f in MESSAGE_SCHEMA if f.name in FRAME_KEY] + [StructField("ingest_batch", StringType())])
+        schema = StructType([f for f in MESSAGE_SCHEMA if f.name in FRAME_ID] + [StructField("ingest_batch", StringType())])
         seen = spark.read.schema(schema).parquet(self.path).where(
             (F.col("ingest_batch") != tag) & F.col("offset").between(span["lo"], span["hi"]))
-        return batch.join(seen.select(*FRAME_KEY), FRAME_KEY, "left_anti")
+        return batch.join(seen.select(*FRAME_ID), FRAME_ID, "left_anti")
 
     def add(self, frames: DataFrame, tag: str) -> None:
         """Call last, so that a batch that broke off is handled again as a whole.
@@ -89,7 +93,7 @@ class HandledFrames:
         Small batches give one file each; a large one is written by many tasks. ``frames`` should be persisted.
         """
         files = max(1, -(-frames.count() // FRAMES_PER_FILE))
-        frames.select(*FRAME_KEY).coalesce(files).write.mode("overwrite").parquet(join(self.path, f"ingest_batch={tag}"))
+        frames.select(*FRAME_ID).coalesce(files).write.mode("overwrite").parquet(join(self.path, f"ingest_batch={tag}"))
 
 
 class BronzeBatch:
@@ -105,7 +109,7 @@ class BronzeBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = self.tag(batch.sparkSession, batch_id)
-        checked = checked_frames(self.handled.new(batch, tag)).persist()
+        checked = checked_frames(self.handled.new(batch, tag), [*FRAME_ID, "value"]).persist()
         try:
             ok = F.size("reasons") == 0
             c = checked.agg(F.count(F.when(ok, 1)).alias("a"), F.count(F.when(~ok, 1)).alias("r")).first()
@@ -130,7 +134,7 @@ def start_bronze_ingest(frames: DataFrame, history_path: str, quarantine_path: s
                         available_now: bool = False, interval: str = TRIGGER):
     """Continuous ingest of message frames into the date-partitioned history.
 
-    Every frame (topic, partition, offset) is handled once, also across restarts and
+    Every frame (topic, partition, offset, publish time) is handled once, also across restarts and
     fresh checkpoints, and none is dropped for being late.
     """
     w = frames.writeStream.foreachBatch(BronzeBatch(history_path, quarantine_path, QueryTag(checkpoint))) \
@@ -275,12 +279,6 @@ def start_dedup_states(frames: DataFrame, out_path: str, checkpoint: str, availa
     return _trigger(w, available_now, interval).start()
 
 
-def _update_log(df: DataFrame, log_dir: str, checkpoint: str, available_now: bool, interval: str):
-    w = df.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: append_updates(b, log_dir, i)).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
-
-
 class PollCountBatch:
     """Per micro-batch: count the accepted frames that no other batch counted, per poll and aircraft."""
 
@@ -290,7 +288,7 @@ class PollCountBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = self.tag(batch.sparkSession, batch_id)
-        new = checked_frames(self.handled.new(batch, tag)).select(*FRAME_KEY, "poll_time", "icao24", "reasons").persist()
+        new = checked_frames(self.handled.new(batch, tag), FRAME_ID).select(*FRAME_ID, "poll_time", "icao24", "reasons").persist()
         try:
             if new.isEmpty():
                 return
@@ -318,27 +316,40 @@ def read_poll_counts(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def start_windowed_airborne(frames: DataFrame, log_dir: str, checkpoint: str, available_now: bool = False,
-                            interval: str = TRIGGER, lateness: str = LATENESS, window: str = "5 minutes"):
-    """Distinct airborne reports per (five-minute window, aircraft); the per-window
-    table counts aircraft and sums reports (see ``read_windowed_airborne``)."""
+                            interval: str = TRIGGER, lateness: str = LATENESS):
+    """Every airborne report (aircraft and poll), logged once per stream; ``read_windowed_airborne`` counts them."""
     rows = accepted_with_frames(frames).where(F.col("on_ground") == F.lit(False))
     # A second more, as a report exactly at the bound still counts.
     rows = rows.withWatermark("event_time", f"{lateness} 1 second").dropDuplicatesWithinWatermark(["icao24", "poll_time"])
-    counts = rows.groupBy(F.window("event_time", window).alias("w"), "icao24").agg(F.count(F.lit(1)).alias("reports"))
-    return _update_log(counts.select(F.col("w.start").alias("window_start"), "icao24", "reports"), log_dir,
-                       checkpoint, available_now, interval)
+    tag = QueryTag(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(join(log_dir, f"ingest_batch={tag(batch.sparkSession, batch_id)}"))
+
+    return _trigger(rows.select("icao24", "poll_time").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                    available_now, interval).start()
+
+
+def read_windowed_airborne(spark: SparkSession, log_dir: str, window_s: int = 300) -> DataFrame:
+    """``window_start, aircraft, reports`` of every window with an airborne report.
+
+    A report that a stream with a fresh checkpoint logged again counts once.
+    """
+    if not exists(spark, log_dir):
+        return spark.createDataFrame([], "window_start timestamp, aircraft bigint, reports bigint")
+    reports = spark.read.schema("icao24 string, poll_time bigint").parquet(log_dir).select("icao24", "poll_time").distinct()
+    start = F.timestamp_seconds(F.col("poll_time") - F.pmod("poll_time", F.lit(window_s)))
+    per_aircraft = reports.groupBy(start.alias("window_start"), "icao24").agg(F.count(F.lit(1)).alias("reports"))
+    return per_aircraft.groupBy("window_start").agg(F.count(F.lit(1)).alias("aircraft"), F.sum("reports").alias("reports"))
 
 
 # ------------------------------------------------------------------ legs and episodes
 
-def start_segments(frames: DataFrame, kind: str, log_dir: str, checkpoint: str, available_now: bool = False,
-                   interval: str = TRIGGER, lateness: str = LATENESS):
+def start_segments(frames: DataFrame, kind: str, path: str, checkpoint: str, available_now: bool = False,
+                   interval: str = TRIGGER):
     """Flight legs (``kind='legs'``) or emergency episodes (``kind='episodes'``) per aircraft."""
-    from contrail.streaming.segments import episode_segments, leg_segments, segment_stream
-
-    fn = leg_segments() if kind == "legs" else episode_segments()
-    segs = segment_stream(accepted_with_frames(frames), fn, lateness)
-    return _update_log(segs, log_dir, checkpoint, available_now, interval)
+    w = frames.writeStream.foreachBatch(SegmentBatch(path, kind, QueryTag(checkpoint))).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
 
 
 # ------------------------------------------------------------------ response ingest

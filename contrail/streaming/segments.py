@@ -1,226 +1,141 @@
-"""Per-aircraft stateful segmentation of the message stream: flight legs and
-emergency episodes.
-
-State per aircraft (``applyInPandasWithState``) holds, for each poll not yet
-final, the preferred report's ordering key and the one attribute a segment
-needs (airborne flag or squawk). A poll is final once the event-time watermark
-(newest poll time minus the lateness bound) has passed it; a segment is final
-when no later poll could still join it. Final segments are emitted once and
-dropped from state; open segments are re-emitted on every update, and the
-current table is the final segments plus each aircraft's latest open ones.
-
-The preference order is the same as the batch jobs': greatest last_contact,
-then the other state fields in schema order, nulls (and NaN) lowest.
+"""Flight legs and emergency episodes, kept current from the message stream.
+
+Reports are stored by hour of their poll, one chosen report per aircraft and poll. A batch merges its
+reports into the hours it touches and cuts these hours anew into pieces of legs or episodes. Readers put
+pieces that continue over full hours together. So a batch works on the hours it holds reports for,
+however long the history is; late reports of any age count; a segment that later reports contradict
+disappears; and reading the same frames again, after a restart or with a fresh checkpoint, changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
+
+from contrail.functions.columns import is_emergency
+from contrail.operators.dedup import one_per_poll
+from contrail.operators.ingest import accepted_states
+from contrail.schema import LEG_GAP_S, STATE_FIELDS, STATE_SCHEMA
+from contrail.sinks.files import exists, join, list_dirs
+from contrail.sinks.manifest import Manifest
+
+HOUR_S = 3600
+PIECE_SCHEMA = "icao24 string, first_seen long, last_seen long, n long, squawk string, opens boolean, closes boolean"
+ALERT_SCHEMA = "icao24 string, started long, squawk string, ingest_batch string"
+
+
+def _hour(at: str) -> Column:
+    return F.floor(F.col(at) / HOUR_S)
 
-from contrail.operators.dedup import TIE_BREAK_FIELDS
-from contrail.schema import EMERGENCY_TYPES, LEG_GAP_S
-
-SEGMENT_SCHEMA = "icao24 string, first_seen long, last_seen long, n long, squawk string, final boolean, alert boolean"
-STATE_SCHEMA = "polls string"
-COLUMNS = ["icao24", "first_seen", "last_seen", "n", "squawk", "final", "alert"]
-
-
-def _rank(v):
-    """Orderable form of one value: missing (null or NaN) below any present value."""
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return [0]
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return [1, [_rank(x) for x in v]]
-    if isinstance(v, float) and math.isinf(v):
-        return [1, 1e308 if v > 0 else -1e308]
-    return [1, v]
-
-
-def _clean(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def preference_key(row: dict) -> list:
-    return [_rank(_clean(row.get(f))) for f in TIE_BREAK_FIELDS]
-
-
-def _merge(polls: dict, pdfs: Iterator[pd.DataFrame], attr) -> None:
-    for pdf in pdfs:
-        for row in pdf.to_dict("records"):
-            t = str(int(row["poll_time"]))
-            k = preference_key(row)
-            cur = polls.get(t)
-            if cur is None or k > cur[0]:
-                polls[t] = [k, attr(row)]
-
-
-def _legs(times: list[int], gap: int) -> list[tuple[int, int, int]]:
-    out, start, prev, n = [], None, None, 0
-    for t in times:
-        if prev is not None and t - prev > gap:
-            out.append((start, prev, n))
-            start, n = None, 0
-        start = t if start is None else start
-        prev, n = t, n + 1
-    if start is not None:
-        out.append((start, prev, n))
-    return out
-
-
-def _watermark_s(state) -> float:
-    try:
-        ms = state.getCurrentWatermarkMs()
-    except Exception:
-        return -math.inf
-    return ms / 1000.0 if ms and ms > 0 else -math.inf
-
-
-def _save(state, value: dict | None) -> None:
-    """Keep the aircraft's state, or drop it once nothing in it can change again."""
-    if value is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update((json.dumps(value),))
-
-
-def leg_segments(gap: int = LEG_GAP_S):
-    """State function: airborne polls split into legs by silences over ``gap`` seconds."""
-
-    def fn(key, pdfs, state):
-        polls = json.loads(state.get[0])["polls"] if state.exists else {}
-        _merge(polls, pdfs, lambda r: _clean(r["on_ground"]) is not None and not bool(r["on_ground"]))
-        wm = _watermark_s(state)
-        times = sorted(int(t) for t, (_, up) in polls.items() if up)
-        rows, keep_from = [], wm - gap
-        for first, last, n in _legs(times, gap):
-            final = last + gap < wm
-            rows.append((key[0], first, last, n, None, final, False))
-            if not final:
-                keep_from = min(keep_from, first)
-        kept = {t: v for t, v in polls.items() if int(t) >= keep_from}
-        _save(state, {"polls": kept} if kept else None)
-        yield pd.DataFrame(rows, columns=COLUMNS)
-
-    return fn
-
-
-def episode_segments(gap: int = LEG_GAP_S):
-    """State function: runs of one emergency squawk, each report within ``gap`` seconds."""
-    codes = set(EMERGENCY_TYPES)
-
-    def fn(key, pdfs, state):
-        saved = json.loads(state.get[0]) if state.exists else {"polls": {}, "alerted": [], "from": None}
-        polls, alerted = saved["polls"], set(saved["alerted"])
-        since = -math.inf if saved.get("from") is None else saved["from"]
-        _merge(polls, pdfs, lambda r: _clean(r["squawk"]))
-        wm = _watermark_s(state)
-        ordered = sorted((int(t), v[1]) for t, v in polls.items())
-        runs, cur = [], None
-        for t, sq in ordered:
-            if cur is not None and sq == cur[3] and t - cur[1] <= gap:
-                cur[1], cur[2] = t, cur[2] + 1
-                continue
-            if cur is not None:
-                runs.append(cur)
-            cur = [t, t, 1, sq] if sq in codes else None
-        if cur is not None:
-            runs.append(cur)
-        rows, keep_from = [], wm - gap
-        for first, last, n, sq in runs:
-            if last < since:
-                continue  # made only of the kept context report: emitted as final before
-            final = last + gap < wm
-            rows.append((key[0], first, last, n, sq, final, False))
-            # Raise an alert the first time an episode is seen; an episode that already
-            # holds an alerted start (it grew, or started earlier) is not raised again.
-            if not any(first <= a <= last for a in alerted):
-                alerted.add(first)
-                rows.append((key[0], first, last, n, sq, False, True))
-            if not final:
-                keep_from = min(keep_from, first)
-        # Also keep the report just before the open region as context: it decides
-        # whether a run starts at the region's first report.
-        older = [int(t) for t in polls if int(t) < keep_from]
-        context = max(older) if older else keep_from
-        kept = {t: v for t, v in polls.items() if int(t) >= context}
-        still = sorted(a for a in alerted if a >= keep_from)
-        boundary = keep_from if math.isfinite(keep_from) else None
-        _save(state, {"polls": kept, "alerted": still, "from": boundary} if kept or still else None)
-        yield pd.DataFrame(rows, columns=COLUMNS)
-
-    return fn
-
-
-def _ship_by_value() -> None:
-    """Send this module's functions to Python workers by value, so executors need
-    no installed copy of the package to run the per-aircraft state functions."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def segment_stream(accepted: DataFrame, fn, lateness: str) -> DataFrame:
-    """Apply a segment state function per aircraft over accepted rows with ``event_time``."""
-    _ship_by_value()
-    return accepted.withWatermark("event_time", lateness).groupBy("icao24").applyInPandasWithState(
-        fn, SEGMENT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
-
-
-def current_segments(spark: SparkSession, log_dir: str, base_dir: str | None = None) -> DataFrame:
-    """Final segments plus, per aircraft, the open segments of its latest emission.
-
-    With ``base_dir`` (see ``compact_segments``), the newest base version stands for
-    every batch up to its number and only later batch folders are read.
+
+def _runs(rows: DataFrame, keys: list[str], time: str, starts: Column) -> DataFrame:
+    """``rows`` with ``run``, which grows by one at each row that ``starts`` a new run."""
+    order = Window.partitionBy(*keys).orderBy(time)
+    return rows.withColumn("run", F.sum(F.when(starts, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def hour_pieces(reports: DataFrame, kind: str, gap_s: int = LEG_GAP_S) -> DataFrame:
+    """Legs or episodes within each hour, from one report per aircraft and poll.
+
+    ``opens`` and ``closes`` tell whether a piece holds the hour's first and last report that counts.
+    """
+    code = F.lit(None).cast("string") if kind == "legs" else F.col("squawk")
+    rows = reports.where(F.col("on_ground") == F.lit(False)) if kind == "legs" else reports
+    rows = rows.select(_hour("poll_time").alias("hour"), "icao24", "poll_time", code.alias("squawk"))
+    keys = ["hour", "icao24"]
+    order = Window.partitionBy(*keys).orderBy("poll_time")
+    before, after = F.lag("poll_time").over(order), F.lead("poll_time").over(order)
+    rows = rows.withColumns({
+        "first": before.isNull(), "last": after.isNull(),
+        "starts": before.isNull() | (F.col("poll_time") - before > gap_s) | ~F.lag("squawk").over(order).eqNullSafe(F.col("squawk"))})
+    rows = _runs(rows, keys, "poll_time", F.col("starts"))
+    if kind != "legs":
+        rows = rows.where(is_emergency("squawk"))
+    return rows.groupBy(*keys, "run").agg(
+        F.min("poll_time").alias("first_seen"), F.max("poll_time").alias("last_seen"), F.count(F.lit(1)).alias("n"),
+        F.max("squawk").alias("squawk"), F.bool_or("first").alias("opens"), F.bool_or("last").alias("closes")).drop("run")
+
+
+def joined_pieces(pieces: DataFrame, gap_s: int = LEG_GAP_S) -> DataFrame:
+    """``icao24, first_seen, last_seen, n, squawk``: pieces that continue each other over full hours as one segment."""
+    order = Window.partitionBy("icao24").orderBy("first_seen")
+    before = F.lag(F.struct("last_seen", "squawk", "closes")).over(order)
+    goes_on = (F.col("opens") & before["closes"] & (F.col("first_seen") - before["last_seen"] <= gap_s)
+               & before["squawk"].eqNullSafe(F.col("squawk")))
+    rows = _runs(pieces.withColumn("starts", ~F.coalesce(goes_on, F.lit(False))), ["icao24"], "first_seen", F.col("starts"))
+    return rows.groupBy("icao24", "run").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n").alias("n"),
+        F.max("squawk").alias("squawk")).drop("run")
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def current_segments(spark: SparkSession, path: str, since_hour: int | None = None) -> DataFrame:
+    """``icao24, first_seen, last_seen, n, squawk`` of every leg or episode as of the last batch.
+
+    With ``since_hour`` (hours since 1970) only pieces from that hour on are read.
     """
-    from contrail.sinks.tables import latest_version, read_log
-
-    logged = read_log(spark, log_dir, SEGMENT_SCHEMA).where(~F.col("alert"))
-    base = latest_version(spark, base_dir) if base_dir else None
-    if base is not None:
-        upto = int(base.rsplit("v=", 1)[1])
-        folded = spark.read.schema(SEGMENT_SCHEMA).parquet(base).withColumn("batch", F.lit(upto).cast("long"))
-        logged = folded.unionByName(logged.where(F.col("batch") > F.lit(upto)))
-    latest = logged.groupBy("icao24").agg(F.max("batch").alias("latest"))
-    joined = logged.join(latest, "icao24")
-    keep = joined.where(F.col("final") | (F.col("batch") == F.col("latest")))
-    return keep.dropDuplicates(["icao24", "first_seen"]).drop("latest", "batch", "alert")
-
-
-def raised_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The alert events as raised, in the batch that first saw each episode."""
-    from contrail.sinks.tables import read_log
-
-    logged = read_log(spark, log_dir, SEGMENT_SCHEMA).where(F.col("alert"))
-    return logged.select("icao24", F.col("first_seen").alias("started"), "squawk", F.col("batch").alias("raised_in_batch"))
-
-
-def compact_segments(spark: SparkSession, log_dir: str, base_dir: str) -> int | None:
-    """Fold a segment log into a new base version (the current segments as of the
-    newest batch); returns that batch number, None for an empty log. Alert rows
-    stay in the log for ``raised_alerts``."""
-    from contrail.sinks.tables import read_log, write_version
-
-    newest = read_log(spark, log_dir, SEGMENT_SCHEMA).agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    current = current_segments(spark, log_dir, base_dir).withColumn("alert", F.lit(False))
-    write_version(current.select(*COLUMNS), base_dir, int(newest))
-    return int(newest)
+    tables = Manifest(path).read(spark)
+    wanted = [f for name, folders in tables.items() for f in folders
+              if name.startswith("pieces/") and (since_hour is None or int(name.split("/")[1]) >= since_hour)]
+    return joined_pieces(_read(spark, wanted, _parse_datatype_string(PIECE_SCHEMA)))
+
+
+def raised_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """``icao24, started, squawk, ingest_batch`` of every alert, with the start known when it was raised."""
+    folder = join(path, "alerts")
+    schema = _parse_datatype_string(ALERT_SCHEMA)
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+class SegmentBatch:
+    """Per micro-batch: merge its reports into their hours and cut these hours anew."""
+
+    def __init__(self, path: str, kind: str, tag):
+        self.path, self.kind, self.tag, self.manifest = path, kind, tag, Manifest(path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tag = self.tag(spark, batch_id)
+        rows = one_per_poll(accepted_states(batch)).persist()
+        try:
+            hours = sorted(r[0] for r in rows.select(_hour("poll_time")).distinct().collect())
+            if not hours:
+                return
+            version = self.manifest.version(spark, tag)
+            if not self.manifest.written(spark, version, tag):
+                self._merge(spark, rows, hours, version, tag)
+            if self.kind == "episodes":
+                self._raise_alerts(spark, hours[0], tag)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, spark: SparkSession, rows: DataFrame, hours: list[int], version: int, tag: str) -> None:
+        tables = self.manifest.read(spark, before=version)
+        stored = _read(spark, [f for h in hours for f in tables.get(f"reports/{h}", [])], STATE_SCHEMA)
+        merged = one_per_poll(rows.select(*STATE_FIELDS).unionByName(stored.select(*STATE_FIELDS)))
+        folder = join(self.path, f"data/{tag}")
+        self._write(merged.withColumn("hour", _hour("poll_time")), join(folder, "reports"))
+        reports = spark.read.schema(STATE_SCHEMA).parquet(join(folder, "reports"))
+        self._write(hour_pieces(reports, self.kind), join(folder, "pieces"))
+        for name in ("reports", "pieces"):
+            for h in hours:
+                tables.pop(f"{name}/{h}", None)
+            tables |= {f"{name}/{d.split('=')[1]}": [join(folder, name, d)] for d in list_dirs(spark, join(folder, name)) if d.startswith("hour=")}
+        self.manifest.write(spark, tables, version, tag)
+
+    @staticmethod
+    def _write(rows: DataFrame, folder: str) -> None:
+        # Rebalancing gives each hour files of a sensible size: small hours one, large ones several.
+        rows.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(folder)
+
+    def _raise_alerts(self, spark: SparkSession, first_hour: int, tag: str) -> None:
+        """Log every episode that starts in the touched hours and holds no start logged before."""
+        episodes = current_segments(spark, self.path, first_hour - 1).where(F.col("first_seen") >= first_hour * HOUR_S)
+        known = raised_alerts(spark, self.path).where((F.col("ingest_batch") != tag) & (F.col("started") >= first_hour * HOUR_S)).select(
+            F.col("icao24").alias("of"), F.col("started").alias("at"))
+        new = episodes.join(known, (F.col("icao24") == F.col("of")) & F.col("at").between(F.col("first_seen"), F.col("last_seen")), "left_anti")
+        new.select("icao24", F.col("first_seen").alias("started"), "squawk").write.mode("overwrite").parquet(join(self.path, f"alerts/ingest_batch={tag}"))

@@ -73,7 +73,7 @@ def test_frames_are_parsed_once_even_under_filters(spark):
 
     for job in (messages.reject_report, messages.decode_messages, messages.message_key_mismatch):
         plan = _plan(job(spark, data_dir("sf0.01")))
-        assert plan.count("from_json(") == 2, job.__name__  # one object check, one typed parse
+        assert plan.count("from_json(") == 1, job.__name__
 
 
 def test_lookups_push_filters_into_the_scan(spark):

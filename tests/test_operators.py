@@ -332,6 +332,7 @@ def test_decode_goes_by_json_type(spark):
     cases = [('{"squawk":1200}', "squawk", None), ('{"icao24":123}', "icao24", None), ('{"velocity":"NaN"}', "velocity", None),
              ('{"velocity":5}', "velocity", 5.0), ('{"poll_time":1782864000.0}', "poll_time", 1782864000),
              ('{"poll_time":1.5}', "poll_time", None), ("{'icao24':'a1'}", "corrupt", True), ('{"icao24":"a"} junk', "corrupt", True),
+             ('{"icao24":"a"}]', "corrupt", True), ('{"icao24":"a"}] junk [', "corrupt", True), ('{"icao24":"a"},{"__end":1}]', "corrupt", True),
              ("[1]", "corrupt", True), ("null", "corrupt", True), ('{"icao24":"a"}', "corrupt", False)]
     frames = spark.createDataFrame([("t", 0, k, bytearray(text.encode())) for k, (text, *_) in enumerate(cases)],
                                    "topic string, partition int, offset long, value binary")

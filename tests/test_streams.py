@@ -69,7 +69,7 @@ def test_bronze_stream_restart_adds_nothing(spark, split_frames, tmp_path):
 
 def test_handled_frames_of_a_large_batch_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "FRAMES_PER_FILE", 30)
-    frames = spark.range(0, 100, 1, 8).selectExpr("'t' as topic", "0 as partition", "id as offset")
+    frames = spark.range(0, 100, 1, 8).selectExpr("'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as timestamp")
     jobs.HandledFrames(str(tmp_path / "frames")).add(frames, "a")
     assert len(list((tmp_path / "frames").rglob("*.parquet"))) == 4
     assert spark.read.parquet(str(tmp_path / "frames")).select("offset").distinct().count() == 100
@@ -167,9 +167,8 @@ def test_alert_log_raises_each_episode_once(spark, split_frames, tmp_path):
     assert {e["icao24"] for e in episodes} <= {a["icao24"] for a in alerts}
 
 
-def test_state_functions_run_without_the_package_on_workers(tmp_path):
-    """Python workers started outside the repository can still run the per-aircraft
-    state functions (they are shipped by value)."""
+def test_stream_jobs_run_without_the_package_on_workers(tmp_path):
+    """Python workers started outside the repository can still run the jobs."""
     import subprocess
     import sys
 
@@ -215,21 +214,16 @@ def hourly_frames(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("kind", ["legs", "episodes"])
-def test_segments_finalise_and_prune_state(spark, hourly_frames, tmp_path, kind):
-    """With a one-hour lateness the watermark passes most segments mid-stream, so they
-    are emitted as final and dropped from state; the result still equals the batch."""
+def test_segments_of_hourly_batches_equal_batch_jobs(spark, hourly_frames, tmp_path, kind):
+    """Segments that run on over full hours are put together from the pieces of several batches."""
     from contrail.operators.episodes import emergency_episodes
     from contrail.operators.legs import flight_legs
-    from contrail.streaming import jobs
     from contrail.streaming.segments import current_segments
     from contrail.streaming.sources import read_message_stream
 
     log = str(tmp_path / "log")
-    q = jobs.start_segments(read_message_stream(spark, path=hourly_frames, max_files_per_trigger=1), kind, log,
-                            str(tmp_path / "chk"), available_now=True, lateness="1 hour")
-    q.awaitTermination()
-    got = current_segments(spark, log)
-    assert got.where("final").count() > 0
+    jobs.start_segments(read_message_stream(spark, path=hourly_frames, max_files_per_trigger=1), kind, log,
+                        str(tmp_path / "chk"), available_now=True).awaitTermination()
     acc = accepted_states(Tables(spark, data_dir(ROOT)).messages)
     if kind == "legs":
         want = flight_legs(acc).select("icao24", "first_seen", "last_seen", F.col("n_reports").alias("n"))
@@ -237,26 +231,22 @@ def test_segments_finalise_and_prune_state(spark, hourly_frames, tmp_path, kind)
         want = emergency_episodes(acc).select("icao24", F.col("started").alias("first_seen"),
                                               F.col("ended").alias("last_seen"), F.col("reports").alias("n"))
     cols = ["icao24", "first_seen", "last_seen", "n"]
-    assert_same(_rows(got, cols), _rows(want, cols), kind)
+    assert want.where("floor(first_seen / 3600) < floor(last_seen / 3600)").count() > 0
+    assert_same(_rows(current_segments(spark, log), cols), _rows(want, cols), kind)
 
 
 @pytest.mark.parametrize("kind", ["windowed", "poll_counts", "dedup"])
 def test_state_eviction_keeps_results(spark, hourly_frames, tmp_path, kind):
     """Streamed in hourly batches, with windows evicted from state mid-stream (one hour
     of lateness), the kept tables still equal their batch definitions."""
-    from contrail.sinks.tables import read_updates
-    from contrail.streaming import jobs
     from contrail.streaming.sources import read_message_stream
-    from pyspark.sql.types import _parse_datatype_string
 
     src = read_message_stream(spark, path=hourly_frames, max_files_per_trigger=1)
     out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
     acc = accepted_states(Tables(spark, data_dir(ROOT)).messages)
     if kind == "windowed":
         jobs.start_windowed_airborne(src, out, chk, available_now=True, lateness="1 hour").awaitTermination()
-        rows = read_updates(spark, out, _parse_datatype_string("window_start timestamp, icao24 string, reports bigint"),
-                            ["window_start", "icao24"])
-        got = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("aircraft"), F.sum("reports").alias("reports"))
+        got = jobs.read_windowed_airborne(spark, out)
         up = acc.where(F.col("on_ground") == F.lit(False))
         want = up.groupBy(F.timestamp_seconds(F.col("poll_time") - F.pmod("poll_time", F.lit(300))).alias("window_start")).agg(
             F.count_distinct("icao24").alias("aircraft"), F.count_distinct("icao24", "poll_time").alias("reports"))
@@ -292,35 +282,45 @@ def test_response_stream_ingest_equals_backfill(spark, tmp_path):
     assert_same(_rows(read_history_folder(spark, hist), cols), _rows(backfill_history(responses), cols), "responses")
 
 
-def test_segment_log_compaction_mid_stream(spark, hourly_frames, tmp_path):
-    """Stream the first hours, fold the log into a base, stream the rest from the same
-    checkpoint: the current legs still equal the batch legs."""
-    from contrail.operators.legs import flight_legs
-    from contrail.streaming import jobs
-    from contrail.streaming.segments import compact_segments, current_segments
-    from contrail.streaming.sources import read_message_stream
+def land(spark, folder: str, rows: list[dict]) -> None:
+    """Append made-up frames; each takes the given fields, its offset and the time it was published (seconds)."""
+    import json
 
-    files = sorted(f for f in os.listdir(hourly_frames) if f.endswith(".parquet"))
-    src = tmp_path / "src"
-    src.mkdir()
-    log, base, chk = str(tmp_path / "log"), str(tmp_path / "base"), str(tmp_path / "chk")
-
-    def run():
-        jobs.start_segments(read_message_stream(spark, path=str(src), max_files_per_trigger=1), "legs", log, chk,
-                            available_now=True, lateness="1 hour").awaitTermination()
-
-    half = len(files) // 2
-    for f in files[:half]:
-        os.link(os.path.join(hourly_frames, f), src / f)
-    run()
-    assert compact_segments(spark, log, base) is not None
-    for f in files[half:]:
-        os.link(os.path.join(hourly_frames, f), src / f)
-    run()
-    cols = ["icao24", "first_seen", "last_seen", "n"]
-    want = flight_legs(accepted_states(Tables(spark, data_dir(ROOT)).messages)).withColumnRenamed("n_reports", "n")
-    assert_same(_rows(current_segments(spark, log, base), cols), _rows(want, cols), "compacted legs")
-    assert_same(_rows(current_segments(spark, log), cols), _rows(want, cols), "full log legs")
+    from contrail.schema import MESSAGE_SCHEMA
+
+    frames = [(None, bytearray(json.dumps({k: v for k, v in r.items() if k not in ("offset", "published")}).encode()), "t", 0, r["offset"],
+               datetime.fromtimestamp(r.get("published", 1782864000), timezone.utc), 0) for r in rows]
+    spark.createDataFrame(frames, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_legs_and_alerts_that_later_reports_contradict_disappear(spark, tmp_path):
+    """Made-up frames: corrected reports of the same polls put one aircraft on the ground and clear another's emergency,
+    and a late report joins two legs that were apart."""
+    at, frames = 1782864000, str(tmp_path / "frames.parquet")
+    up = dict(on_ground=False, squawk="1200", last_contact=1)
+    land(spark, frames, [dict(up, icao24="aaa", poll_time=at, offset=0), dict(up, icao24="bbb", poll_time=at, squawk="7700", offset=1),
+                         dict(up, icao24="ccc", poll_time=at - 600, offset=2), dict(up, icao24="ccc", poll_time=at + 600, offset=3)])
+
+    def result() -> tuple[set, set]:
+        legs = streams.stream_flight_legs(spark, data_dir("sf0.001"), frames_path=frames, max_files=1, run_dir=str(tmp_path / "legs"))
+        alerts = streams.emergency_alert_stream(spark, data_dir("sf0.001"), frames_path=frames, max_files=1, run_dir=str(tmp_path / "alerts"))
+        return {(r.icao24, r.first_seen - at, r.last_seen - at, r.n_reports) for r in legs.collect()}, {r.icao24 for r in alerts.collect()}
+
+    assert result() == ({("aaa", 0, 0, 1), ("bbb", 0, 0, 1), ("ccc", -600, -600, 1), ("ccc", 600, 600, 1)}, {"bbb"})
+    land(spark, frames, [dict(up, icao24="aaa", poll_time=at, on_ground=True, last_contact=2, offset=4),
+                         dict(up, icao24="bbb", poll_time=at, last_contact=2, offset=5), dict(up, icao24="ccc", poll_time=at, offset=6)])
+    assert result() == ({("bbb", 0, 0, 1), ("ccc", -600, 600, 3)}, set())
+
+
+def test_frames_of_a_topic_created_anew_are_kept(spark, tmp_path):
+    """Made-up frames: offsets start again with later publish times; a true copy still counts once."""
+    run, frames = str(tmp_path / "run"), str(tmp_path / "frames.parquet")
+    count = lambda: streams.bronze_stream_ingest(spark, data_dir("sf0.001"), frames_path=frames, max_files=1, run_dir=run).count()
+    land(spark, frames, [dict(icao24="aaa", poll_time=1782864000, offset=k) for k in range(2)])
+    assert count() == 2
+    land(spark, frames, [dict(icao24="bbb", poll_time=1782867600, offset=k, published=1782867600) for k in range(3)]
+         + [dict(icao24="aaa", poll_time=1782864000, offset=1)])
+    assert count() == 5
 
 
 def test_bronze_batch_skips_empty_and_reports_counts(spark, tmp_path, caplog):
@@ -387,7 +387,7 @@ def test_bronze_ingest_keeps_late_frames_and_earlier_history(spark, tmp_path):
     assert ingest(str(tmp_path / "checkpoint")) == [f"a{k}" for k in range(5)]
 
 
-@pytest.mark.parametrize("kind", ["dedup", "poll_counts", "live", "emergencies"])
+@pytest.mark.parametrize("kind", ["dedup", "poll_counts", "live", "emergencies", "legs", "alerts"])
 def test_late_frames_count_and_a_fresh_checkpoint_goes_on(spark, tmp_path, kind):
     """Made-up frames, one per batch, the third 13 hours old; then a fresh checkpoint over the same output
     that reads all of them again and a newer poll."""
@@ -402,7 +402,8 @@ def test_late_frames_count_and_a_fresh_checkpoint_goes_on(spark, tmp_path, kind)
 
     def result() -> set:
         job = {"dedup": streams.stream_dedup_states, "poll_counts": streams.stream_poll_counts,
-               "live": streams.gold_snapshot_stream, "emergencies": streams.emergency_upsert_stream}[kind]
+               "live": streams.gold_snapshot_stream, "emergencies": streams.emergency_upsert_stream,
+               "legs": streams.stream_flight_legs, "alerts": streams.emergency_alert_stream}[kind]
         rows = job(spark, data_dir("sf0.001"), frames_path=frames, max_files=1, run_dir=run).collect()
         if kind == "dedup":
             assert len(rows) == len({r.icao24 for r in rows})
@@ -417,8 +418,21 @@ def test_late_frames_count_and_a_fresh_checkpoint_goes_on(spark, tmp_path, kind)
     for offset, at in enumerate([newest, newest, late]):
         land(offset, at)
     assert result() == {"dedup": {"a0", "a1", "a2"}, "poll_counts": {(0, 2, 2), (late - newest, 1, 1)}, "live": {2},
-                        "emergencies": {"a0", "a1", "a2"}}[kind]
+                        "emergencies": {"a0", "a1", "a2"}, "legs": {"a0", "a1", "a2"}, "alerts": {"a0", "a1", "a2"}}[kind]
     os.rename(run + "/checkpoint", run + "/lost")
     land(3, newest + 300)
     assert result() == {"dedup": {"a0", "a1", "a2", "a3"}, "live": {1}, "emergencies": {"a0", "a1", "a2", "a3"},
+                        "legs": {"a0", "a1", "a2", "a3"}, "alerts": {"a0", "a1", "a2", "a3"},
                         "poll_counts": {(0, 2, 2), (late - newest, 1, 1), (300, 1, 1)}}[kind]
+
+
+def test_windowed_counts_survive_a_fresh_checkpoint(spark, tmp_path):
+    """Made-up frames: the second stream starts with only the newest poll, and the first one's windows stay."""
+    run, first, second = str(tmp_path / "run"), str(tmp_path / "one.parquet"), str(tmp_path / "two.parquet")
+    up = dict(on_ground=False)
+    land(spark, first, [dict(up, icao24=a, poll_time=1782864000, offset=k) for k, a in enumerate("abc")])
+    land(spark, second, [dict(up, icao24="a", poll_time=1782864000, offset=5), dict(up, icao24="d", poll_time=1782864300, offset=6)])
+    job = lambda frames: streams.windowed_airborne_stream(spark, data_dir("sf0.001"), frames_path=frames, run_dir=run).collect()
+    assert [(r.aircraft, r.reports) for r in job(first)] == [(3, 3)]
+    os.rename(run + "/checkpoint", run + "/lost")
+    assert sorted((r.aircraft, r.reports) for r in job(second)) == [(1, 1), (3, 3)]

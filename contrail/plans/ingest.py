@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.dedup import compact_history
-from contrail.operators.ingest import accepted_history, backfill_history, validated_vectors
-from contrail.sinks.external import append_jdbc, jdbc_url
+from contrail.operators.ingest import backfill_history, validated_vectors
+from contrail.session import checkpoint_root
+from contrail.sinks.files import join
 from contrail.sinks.tables import append_history
 from contrail.sources.tables import Tables
 
@@ -57,19 +59,15 @@ def history_compaction(spark: SparkSession, root: str, out_path: str | None = No
     return compacted
 
 
-def bronze_database_ingest(spark: SparkSession, root: str, host: str, port: int, database: str,
-                           table: str = "bronze.states", user: str | None = None, password: str | None = None,
-                           driver: str = "org.postgresql.Driver", quarantine_path: str | None = None) -> DataFrame:
-    """Decode and validate landed frames and append accepted rows to a database table.
+def bronze_database_ingest(spark: SparkSession, root: str, url: str | None = None, table: str = "states", user: str | None = None,
+                           password: str | None = None, driver: str = "org.postgresql.Driver") -> DataFrame:
+    """The history table of a database after all landed frames have been decoded, validated and appended to it.
 
-    The table keeps its declared column types and constraints: rows are appended,
-    never used to recreate it. Needs a database the cluster can reach.
+    The table keeps its declared column types and constraints. Without ``url`` the tables are kept as Parquet folders in a fresh run folder.
     """
-    from contrail.operators.ingest import reject_report
+    from contrail.plans.streams import database_at, history_in
+    from contrail.streaming.database import HistoryBatch
 
-    t = Tables(spark, root)
-    rows = accepted_history(t.messages)
-    append_jdbc(rows, jdbc_url(host, port, database), table, user, password, driver)
-    if quarantine_path is not None:
-        reject_report(t.messages).write.mode("append").parquet(quarantine_path)
-    return rows
+    database = database_at(join(checkpoint_root(spark), "contrail-runs", "database-ingest", uuid.uuid4().hex), url, user, password, driver)
+    HistoryBatch(database, table)(Tables(spark, root).messages, 0)
+    return history_in(database, spark, table)

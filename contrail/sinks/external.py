@@ -18,19 +18,3 @@ def publish_frames(frames: DataFrame, topic: str | None = None, bootstrap_server
 
 def jdbc_url(host: str, port: int, database: str, kind: str = "postgresql") -> str:
     return f"jdbc:{kind}://{host}:{port}/{database}"
-
-
-def append_jdbc(rows: DataFrame, url: str, table: str, user: str | None = None, password: str | None = None,
-                driver: str | None = None, batchsize: int = 10_000, sensors_as_text: bool = False) -> None:
-    """Append rows to a database table that already exists with its declared types and
-    constraints (``mode("append")`` never recreates it). Each task writes its
-    partition in one transaction."""
-    from pyspark.sql import functions as F
-
-    if sensors_as_text and "sensors" in rows.columns:
-        rows = rows.withColumn("sensors", F.to_json("sensors"))
-    w = rows.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batchsize)
-    for k, v in (("user", user), ("password", password), ("driver", driver)):
-        if v is not None:
-            w = w.option(k, v)
-    w.mode("append").save()

@@ -185,9 +185,12 @@ class GoldBatch:
             "fleet_by_airline": live.fleet_by_airline(up, self.carriers, stamp),
             "fastest_aircraft": live.fastest_aircraft(up, self.n, stamp),
         }
+        self._publish(rows, tables, stamp, version, tag)
+        log.info("live batch %d: tables replaced", batch_id)
+
+    def _publish(self, rows: DataFrame, tables: dict[str, DataFrame], stamp, version: int, tag: str) -> None:
         for name, df in tables.items():
             write_version(df, join(self.out_dir, name), version, tag)
-        log.info("live batch %d: tables replaced", batch_id)
 
 
 def start_gold_snapshot(frames: DataFrame, out_dir: str, carriers: DataFrame, boxes: DataFrame, checkpoint: str,

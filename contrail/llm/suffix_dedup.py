@@ -1,15 +1,16 @@
 """Long word passages that occur in several texts, by a sparse suffix array.
 
 Only suffixes that begin at minimisers are kept: of every ``span`` consecutive five-word
-fingerprints the least one, so equal passages keep suffixes at equal places. Suffixes that
-begin alike are grouped, each is held against the one in the text of least id, and the words
-they share are extended to the left and to the right. Where that text shares too little,
-an earlier one may share more: windows around such places that no found passage covers
-are grouped by all their words, and lead to the first text that has them.
+fingerprints the least one, so equal passages keep suffixes at equal places. All suffixes are sorted
+by how they begin, over many tasks, and each is compared with its neighbour; along a run of equal beginnings the
+suffix of least id is carried on. The words that a suffix shares with that one are extended to the left and to the
+right. Where its text shares too little, an earlier one may share more: windows around such places that no found
+passage covers are sorted in the same way, and lead to the first text that has them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,12 +101,54 @@ def _open_windows(min_words: int):
     return run
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places sorted by fingerprint, id and place -> each with the first place of its run, if that is in another text.
+
+    The heads of a task's first and last run come out as well, without a partner: their runs may begin or go on in other tasks.
+    """
+    def rows(columns: list[np.ndarray], partner: bool) -> pa.RecordBatch:
+        values = [pa.array(c) for c in columns]
+        return pa.RecordBatch.from_arrays(values if partner else values + [pa.nulls(len(values[0]), pa.int64())] * 2,
+                                          ["print", "id", "at", "other", "other_at"])
+
+    head, edges = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        value, text, at = (batch[c].to_numpy() for c in ("print", "id", "at"))
+        starts = np.ones(len(value), bool)
+        starts[1:] = value[1:] != value[:-1]
+        run = np.cumsum(starts) - 1
+        first, first_at = text[starts], at[starts]
+        if head and head[0] == value[0]:
+            first, first_at = np.append(head[1], first[1:]), np.append(head[2], first_at[1:])
+        if head is None:
+            edges.append((value[0], text[0], at[0]))
+        head = (value[-1], first[-1], first_at[-1])
+        linked = text > first[run]
+        yield rows([value[linked], text[linked], at[linked], first[run][linked], first_at[run][linked]], True)
+    if head:
+        yield rows(list(np.array([*edges, head], np.int64).T), False)
+
+
 def _with_first(places: DataFrame) -> DataFrame:
-    """Places whose fingerprint occurs in several texts, each with the first place in the text of least id."""
-    first = places.groupBy("print").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("last > first.id")
-    # Another key than the aggregate's: both sides are shuffled, and a print with very many places can be split over tasks.
-    key = F.bitwise_not("print").alias("key")
-    return places.select(key, "id", "at").join(first.select(key, "first"), "key").select("id", "at", F.col("first.id").alias("other"), F.col("first.at").alias("other_at"))
+    """``id, at, other, other_at``: places whose fingerprint also occurs in a text of smaller id, each with a place there.
+
+    A fingerprint with very many places is spread over several tasks; each links its places to the first one it has, and
+    these few first ones are then linked among themselves.
+    """
+    schema = _PLACE + ", other long, other_at long"
+    order = ["print", "id", "at"]
+    found = stored(places.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, schema))
+    heads = found.where("other is null").select(*order).distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours, schema)
+    return found.unionByName(heads).where("other is not null").drop("print")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written once to the shared checkpoint folder as a compressed table."""
+    folder = f"{checkpoint_root(df.sparkSession)}/passages-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _extend(min_words: int):
@@ -150,21 +193,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows, not n squared. Null, empty and shorter texts have no passages. ``id_col`` must be unique and not null; other
     columns are ignored.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    repeated = _with_first(docs.mapInArrow(_suffixes(min_words), _PLACE).checkpoint()).checkpoint()
-    texts = docs.join(repeated.select("id").distinct(), "id", "left_semi").checkpoint()
+    repeated = _with_first(stored(docs.mapInArrow(_suffixes(min_words), _PLACE)))
+    needed = repeated.select("id").union(repeated.select("other")).distinct()
+    texts = stored(docs.join(needed, "id", "left_semi"))
 
     def passages(pairs: DataFrame) -> DataFrame:
-        places = pairs.where("id > other").groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places"))
+        places = pairs.groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places"))
         both = places.join(texts, "id").join(
             texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select(
             "id", "other", "places", "text", "other_text")
         return both.mapInArrow(_extend(min_words), "id long, start long, end long, other long, other_start long")
 
-    found = passages(repeated).checkpoint()
-    left = texts.join(repeated.groupBy("id").agg(F.collect_list("at").alias("places")), "id").join(
-        found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "id", "left")
-    windows = left.select("id", "text", "places", "found").mapInArrow(_open_windows(min_words), _PLACE).checkpoint()
-    return found.unionByName(passages(_with_first(windows))).toDF(id_col, "start", "end", "earlier_id", "earlier_start")
+    found = stored(passages(repeated))
+    # The first text of a run has no partner of its own, but its windows are the ones to find.
+    places = repeated.select("id", "at").union(repeated.select("other", "other_at")).groupBy("id").agg(F.collect_set("at").alias("places"))
+    left = texts.join(places, "id").join(found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found")), "id", "left")
+    windows = left.select("id", "text", "places", "found").mapInArrow(_open_windows(min_words), _PLACE)
+    return found.unionByName(passages(_with_first(stored(windows)))).toDF(id_col, "start", "end", "earlier_id", "earlier_start")

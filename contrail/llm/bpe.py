@@ -3,16 +3,17 @@
 Texts are cut into chunks where a rolling hash of the last bytes hits a pattern, so
 copied passages are cut alike wherever they stand. Spark counts the chunks of all
 texts; the most frequent shared ones, up to a fixed size, are encoded once and sent to
-every task. A text is then put together from its chunks. Around each joint the last
-tokens before it and the first after it are encoded again as one string; the joint
-widens until the new tokens agree with the old ones on both sides, which makes the
-result equal to encoding the text in one piece.
+every task. A text is then put together from its chunks. Around each joint the words
+next to it are encoded again as one string, with one more word on each side; this window
+widens until the outer words get the tokens they had, which makes the result equal to
+encoding the text in one piece.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CHUNK_BITS = 10
 SHARED_CHUNKS = 20_000
 SHARED_CHUNK_BYTES = 4096
+DECODED_ROWS = 256
 
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,33 +108,53 @@ def _encode_refs(definition):
     return run
 
 
+# Runs of white space (Unicode's property) that are long enough to overflow the stack of the split pattern.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
 def _ids(encoding, text: str) -> np.ndarray:
-    return np.array(encoding.encode(text, allowed_special="all"), "<u4")
+    """Token ids of a text in one piece."""
+    out, at = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        # The last blank of a run belongs to what follows, unless the text or a special token ends there.
+        ends = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        out += encoding.encode(text[at:run.start()], allowed_special="all")
+        at = run.end() if ends else run.end() - 1
+        out += encoding._encode_single_piece(text[run.start():at])
+    return np.array(out + encoding.encode(text[at:], allowed_special="all"), "<u4")
 
 
 def _joined(encoding, text: bytes, cuts: list[int], pieces: list[np.ndarray], widths: np.ndarray) -> np.ndarray:
     """Token ids of ``text`` from those of its chunks.
 
-    A blank after a non-blank always begins a token, whatever stands around it. So each
-    joint is encoded again from the last such blank before it to the first one after it,
-    and the new tokens then agree with the chunks' own tokens on both sides.
+    A blank after a non-blank begins a token, so windows around joints begin and end at such blanks.
     """
+    def tokens(k: int, start: int, end: int) -> np.ndarray:
+        places = cuts[k] + np.concatenate([[0], np.cumsum(widths[pieces[k]])])
+        a, b = np.searchsorted(places, [start, end])
+        return pieces[k][a:b]
+
     out, done = [], 0
-    for k, piece in enumerate(pieces):
-        begin, end = cuts[k], cuts[k + 1]
+    for k in range(len(pieces)):
+        end = cuts[k + 1]
         if done >= end:
             continue
-        last = len(pieces) - 1
-        stop = end if k == last else _blank_before(text, end)
-        if stop > max(done, begin) or k == last:
-            places = begin + np.concatenate([[0], np.cumsum(widths[piece])])
-            a, b = np.searchsorted(places, [max(done, begin), max(stop, done)])
-            out.append(piece[a:b])
-            done = max(stop, done)
-        if k < last:
-            to = _blank_after(text, end)
-            out.append(_ids(encoding, text[done:to].decode()))
-            done = to
+        if k == len(pieces) - 1:
+            out.append(tokens(k, done, end))
+            break
+        low, high = max(_blank_before(text, end), done), _blank_after(text, end)
+        while True:
+            left, further = max(_blank_before(text, low), done), _blank_after(text, high + 1)
+            # The outer word on the right can be compared if it lies in the next chunk.
+            right = further if further <= cuts[k + 2] else high
+            new = _ids(encoding, text[left:right].decode())
+            before, after = tokens(k, left, low), tokens(k + 1, high, right) if right > high else new[:0]
+            stop = len(new) - len(after)
+            if np.array_equal(new[:len(before)], before) and np.array_equal(new[stop:], after):
+                break
+            low, high = left, further
+        out += [tokens(k, done, low), new[len(before):stop]]
+        done = high
     return np.concatenate(out) if out else np.zeros(0, "<u4")
 
 
@@ -153,7 +175,11 @@ def _blank_after(text: bytes, at: int) -> int:
     return len(text)
 
 
-def _encode(definition, shared, bits: int):
+def _text(encoding, ids: np.ndarray) -> str:
+    return encoding.decode_bytes(ids.tolist()).decode("utf-8", "replace")
+
+
+def _encode(definition, shared, bits: int, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(definition.value)
         widths = np.zeros(encoding.n_vocab, np.int64)
@@ -168,15 +194,17 @@ def _encode(definition, shared, bits: int):
                 for k, text in enumerate(texts):
                     a, b = first[k], first[k + 1]
                     if a == b:
-                        out.append(b"")
+                        out.append(np.zeros(0, "<u4"))
                         continue
                     cuts = (np.append(start[a:b], bounds[k + 1]) - bounds[k]).tolist()
                     pieces = [known[c] if c in known else _ids(encoding, text[x:y].decode())
                               for c, x, y in zip(sums[a:b].tolist(), cuts, cuts[1:])]
-                    out.append((_joined(encoding, text, cuts, pieces, widths) if b - a > 1 else pieces[0]).tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].combine_chunks(), pa.array([len(x) // 4 for x in out], pa.int64()),
-                     pa.array(out, pa.binary())], ["id", "n_tokens", "ids"])
+                    out.append(_joined(encoding, text, cuts, pieces, widths) if b - a > 1 else pieces[0])
+                columns = {"id": part["id"].combine_chunks(), "n_tokens": pa.array([len(x) for x in out], pa.int64()),
+                           "ids": pa.array([x.tobytes() for x in out], pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array([_text(encoding, x) for x in out], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -186,9 +214,12 @@ def _definition(spark, tokenizer_dir: str | None):
 
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 bits: int = CHUNK_BITS, shared_chunks: int = SHARED_CHUNKS) -> DataFrame:
+                 bits: int = CHUNK_BITS, shared_chunks: int = SHARED_CHUNKS, decode: bool = False) -> DataFrame:
     """``id_col, n_tokens, ids`` of every text; ``ids`` packs the token ids as little-endian unsigned 32-bit integers.
 
+    With ``decode``, a last column ``decoded`` holds the text that the ids decode to, as ``decode_texts`` would add it, but
+    worked out in the same pass, so that each task keeps one vocabulary.
+
     ``tokenizer_dir`` (default: the folder in ``TOKENIZER_DIR``) holds ``byte_bpe_50k.json``;
     only Spark's driver reads it. Special tokens written out in a text become their ids; none are
     added. Null and empty texts have no tokens. Chunks average ``2 ** bits`` bytes. At most
@@ -198,14 +229,17 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     definition = _definition(spark, tokenizer_dir)
-    refs = docs.mapInArrow(_chunk_refs(bits, SHARED_CHUNK_BYTES), "chunk long, id long, start long, size long")
+    # Places are noted by id and text together, so rows that share an id can't be mixed up.
+    keyed = docs.select(F.xxhash64("id", "text").alias("id"), "text")
+    refs = keyed.mapInArrow(_chunk_refs(bits, SHARED_CHUNK_BYTES), "chunk long, id long, start long, size long")
     top = refs.groupBy("chunk").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "size")).alias("at")).where(
         "n > 1").orderBy(F.desc(F.col("n") * F.col("at.size")), "chunk").limit(shared_chunks)
     wanted = top.groupBy("at.id").agg(F.collect_list(F.struct("chunk", "at.start", "at.size")).alias("refs"))
-    rows = docs.join(F.broadcast(wanted), "id").select("text", "refs").mapInArrow(
+    rows = keyed.join(F.broadcast(wanted), "id").select("text", "refs").mapInArrow(
         _encode_refs(definition), "chunk long, ids binary").collect()
     shared = spark.sparkContext.broadcast({r.chunk: bytes(r.ids) for r in rows})
-    return docs.mapInArrow(_encode(definition, shared, bits), "id long, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    schema = "id long, n_tokens long, ids binary" + (", decoded string" if decode else "")
+    return docs.mapInArrow(_encode(definition, shared, bits, decode), schema).withColumnRenamed("id", id_col)
 
 
 def decode_texts(encoded: DataFrame, tokenizer_dir: str | None = None, ids_col: str = "ids") -> DataFrame:
@@ -217,10 +251,10 @@ def decode_texts(encoded: DataFrame, tokenizer_dir: str | None = None, ids_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(definition.value)
-        tokens = [encoding.decode_single_token_bytes(t) for t in range(encoding.n_vocab)]
         for batch in batches:
-            texts = [None if x is None else b"".join([tokens[t] for t in np.frombuffer(x, "<u4").tolist()]).decode("utf-8", "replace")
-                     for x in batch[ids_col].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                texts = [None if x is None else _text(encoding, np.frombuffer(x, "<u4")) for x in part[ids_col].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias("decoded")).schema)

@@ -34,8 +34,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
-    encoded = bpe.encode_texts(_table(spark, root, "documents"))
-    return bpe.decode_texts(encoded).select(
+    return bpe.encode_texts(_table(spark, root, "documents"), decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
 

@@ -111,13 +111,16 @@ def test_encoding_equals_the_tokenizer_library(spark, docs):
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, bpe.TOKENIZER_FILE))
     odd = [(k, t) for k, t in enumerate(["<|endoftext|>", "a<|endoftext|> b " * 300, " " * 3000 + "x", "ä" * 2000, "it's  we'll \x00 " * 90,
-                                         "abc" * 2000, "😀" * 900 + " <|endof text|>", None, ""] * 2)]
+                                         "abc" * 2000, "😀" * 900 + " <|endof text|>", None, "", " " * 2_000_000 + "x",
+                                         "\n" * 5000 + "<|endoftext|>" + " \t" * 4000, "\u3000" * 1500 + "\n's a" * 40] * 2)]
+    odd += [(0, "another text with the id of the first " * 90)]
     frames = [spark.createDataFrame(odd, "doc_id long, text string"), docs]
     for frame, bits in zip(frames, (5, 8)):
-        texts = {r.doc_id: r.text or "" for r in frame.select("doc_id", "text").collect()}
-        for r in bpe.decode_texts(bpe.encode_texts(frame, bits=bits)).collect():
-            assert np.frombuffer(r.ids, "<u4").tolist() == library.encode(texts[r.doc_id], add_special_tokens=False).ids
-            assert r.decoded == texts[r.doc_id]
+        want = sorted((r.doc_id, r.text or "") for r in frame.select("doc_id", "text").collect())
+        want = [(i, np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text) for i, text in want]
+        both = bpe.encode_texts(frame, bits=bits, decode=True)
+        for got in (both, bpe.decode_texts(both.drop("decoded"))):
+            assert sorted(((r.doc_id, bytes(r.ids), r.decoded) for r in got.collect()), key=lambda r: (r[0], r[2])) == want
 
 
 def test_benchmark_items_with_new_values(spark):

@@ -11,6 +11,7 @@ So a question that was asked again with new values is found, while a loose liken
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -97,18 +98,28 @@ def _canonical(texts: pa.ChunkedArray, common: np.ndarray) -> tuple[Words, np.nd
     return words, literal, hashes, number | unit, number | unit | name
 
 
-def _windows(size: int, least_literals: int, filter_bits: int, common, present=None):
+def _windows(sizes: list[int], least_literals: int, filter_bits: int, common, present=None):
     """One row per window of words, and one per canonical window with its placeholder values: all, or those that
-    may be in ``present``."""
+    may be in ``present``.
+
+    The windows have the last of ``sizes`` words. Other sizes are for texts that are no longer: without ``present``
+    only a whole text makes such a window. ``template`` tells the canonical form of the whole text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(present.value, np.uint8) if present is not None else None
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words, literal, canonical, value_like, slot = _canonical(part["text"], common.value)
-                starts = window_starts(words.doc, size)
-                offset = np.concatenate([[0], np.cumsum(words.counts())])
+                counts = words.counts()
+                offset = np.concatenate([[0], np.cumsum(counts)])
+                place = np.arange(len(words.doc)) - offset[words.doc]
+                template = np.zeros(part.num_rows, np.uint64)
+                np.add.at(template, words.doc, mix(canonical ^ mix(place.astype(np.uint64) + np.uint64(1))))
                 text = words.data.tobytes()
-                for hashes, replaced, slotted in ((literal, value_like, False), (canonical, slot, True)):
+                for size, (hashes, replaced, slotted) in product(sizes, ((literal, value_like, False), (canonical, slot, True))):
+                    starts = window_starts(words.doc, size)
+                    if known is None and size < sizes[-1]:
+                        starts = starts[counts[words.doc[starts]] == size]
                     value = window_hashes(hashes, size)[starts]
                     sums = np.concatenate([[0], np.cumsum(replaced)])
                     n = sums[starts + size] - sums[starts]
@@ -124,27 +135,29 @@ def _windows(size: int, least_literals: int, filter_bits: int, common, present=N
                     yield pa.RecordBatch.from_arrays(
                         [part["id"].combine_chunks().take(pa.array(words.doc[at])), pa.array(value.view(np.int64)),
                          pa.array(at - offset[words.doc[at]]),
-                         pa.array(filled, pa.list_(pa.struct([("slot", pa.int32()), ("word", pa.string())])))],
-                        ["id", "window", "at", "slots"])
+                         pa.array(filled, pa.list_(pa.struct([("slot", pa.int32()), ("word", pa.string())]))),
+                         pa.array(template[words.doc[at]].view(np.int64)), pa.array(np.full(len(at), size, np.int32))],
+                        ["id", "window", "at", "slots", "template", "size"])
     return run
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_id_col: str = "item_id", item_text_col: str = "text", words: int = WINDOW_WORDS,
                          least_literals: int = LEAST_LITERALS) -> DataFrame:
-    """``id_col, item_id_col, start, windows, changed`` of every copy of (part of) a benchmark item in a text.
+    """``id_col, item_id_col, start, windows, changed, template_items`` of every benchmark item, or part of one, in a text.
 
-    ``start`` is the first matching word of the text, ``windows`` how many ``words``-word windows match in
+    Items that differ in numbers, names or units only share a template. Each text and template give one row, for the
+    item that is matched best: without changes, then over most windows, then the least id; ``template_items`` tells how many items of the
+    template matched. ``start`` is the first matching word of the text, ``windows`` how many ``words``-word windows match in
     line, and ``changed`` whether numbers, names or units differ from the item's. Windows need
-    ``least_literals`` words that are no placeholders. Items under ``words`` words are not searched for:
-    so short a text says nothing. Null and empty texts match nothing; equal items each give a row.
-    Other columns are ignored. Ids must be whole numbers.
+    ``least_literals`` words that are no placeholders. An item under ``words`` words is one window, so a text must hold
+    all of it. Null and empty texts match nothing. Other columns are ignored. Ids must be whole numbers.
 
     Texts are first held against a bit table of all item windows whose size is fixed (8 MB), so only
     likely windows are shuffled to the exact join, however large either table is.
     """
     spark = docs.sparkSession
-    schema = "id long, window long, at long, slots array<struct<slot:int,word:string>>"
+    schema = "id long, window long, at long, slots array<struct<slot:int,word:string>>, template long, size int"
     take = lambda df, i, t: df.select(F.col(i).cast("long").alias("id"), F.col(t).alias("text")).where("id is not null")
     texts = take(docs, id_col, text_col)
     counts = texts.mapInArrow(_lower_case_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -152,8 +165,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         F.col("n") >= F.greatest(COMMON_SHARE * F.col("total"), F.lit(LEAST_COMMON)))
     common = spark.sparkContext.broadcast(often.select("word").toArrow()["word"].to_numpy().view(np.uint64))
     items = take(benchmark, item_id_col, item_text_col).mapInArrow(
-        _windows(words, least_literals, FILTER_BITS, common), schema).select(
-        F.col("id").alias("item"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+        _windows(list(range(min(least_literals, words), words + 1)), least_literals, FILTER_BITS, common), schema).select(
+        F.col("id").alias("item"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "template", "size")
+    sizes = sorted({words, *(r.size for r in items.select("size").distinct().collect())})
     bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     table = items.groupBy(F.shiftright(bit, 5).alias("cell")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toArrow()
@@ -161,19 +175,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     cells[table["cell"].to_numpy()] = table["bits"].to_numpy().astype("<u4")
     present = spark.sparkContext.broadcast(cells.tobytes())
 
-    found = texts.mapInArrow(_windows(words, least_literals, FILTER_BITS, common, present), schema)
+    found = texts.mapInArrow(_windows(sizes, least_literals, FILTER_BITS, common, present), schema).drop("template", "size")
     aligned = found.join(items, "window").select(
-        "id", "item", "at", (F.col("at") - F.col("item_at")).alias("shift"), F.when(
+        "id", "item", "template", "at", (F.col("at") - F.col("item_at")).alias("shift"), F.when(
             (F.size("slots") == 0) & (F.size("item_slots") == 0), F.col("at")).alias("same_at"),
         F.explode_outer(F.zip_with("slots", "item_slots", lambda a, b: F.struct(
             a["word"].alias("word"), b["word"].alias("item_word")))).alias("pair"))
     # Per aligned copy: one text word per item word, or else only the windows with the item's own words.
-    per_copy = aligned.groupBy("id", "item", "shift").agg(
+    per_copy = aligned.groupBy("id", "item", "template", "shift").agg(
         F.min("at").alias("start"), F.count_distinct("at").alias("windows"),
         F.min("same_at").alias("same_start"), F.count_distinct("same_at").alias("same_windows"),
         F.count_distinct("pair.item_word").alias("item_words"), F.count_distinct("pair.word", "pair.item_word").alias("pairs"),
         F.coalesce(F.bool_or(F.col("pair.word") != F.col("pair.item_word")), F.lit(False)).alias("changed"))
     filled = F.col("pairs") == F.col("item_words")
-    return per_copy.where(filled | (F.col("same_windows") > 0)).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_id_col), F.when(filled, F.col("start")).otherwise(F.col("same_start")).alias("start"),
+    copies = per_copy.where(filled | (F.col("same_windows") > 0)).select(
+        "id", "item", "template", F.when(filled, F.col("start")).otherwise(F.col("same_start")).alias("start"),
         F.when(filled, F.col("windows")).otherwise(F.col("same_windows")).alias("windows"), (filled & F.col("changed")).alias("changed"))
+    best = F.min(F.struct("changed", (-F.col("windows")).alias("fewer"), "item", "start")).alias("best")
+    return copies.groupBy("id", "template").agg(best, F.count_distinct("item").alias("template_items")).select(
+        F.col("id").alias(id_col), F.col("best.item").alias(item_id_col), "best.start", (-F.col("best.fewer")).alias("windows"), "best.changed",
+        "template_items")

@@ -67,7 +67,7 @@ def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every web page without the lines that its host repeats on many pages."""
     pages = _table(spark, root, "pages").select(
         "page_id", F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate_lines(pages, site_col="host")
+    return line_dedup.drop_boilerplate_lines(pages, site_col="host", id_col="page_id")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -134,6 +134,17 @@ def test_benchmark_items_with_new_values(spark):
     assert not {r.doc_id for r in found} & {3, 4, 5}
 
 
+def test_short_items_and_items_of_one_template(spark):
+    ask = "Please tell me whether {} apples are more than {} pears in this basket.".format
+    texts = [(1, "He asked: what is the capital of France? Nobody knew."), (2, "What is the capital?")] + [(10 + k, ask(k, k + 1)) for k in range(30)]
+    items = [(1, "What is the capital of France?"), (2, "Who knows?")] + [(10 + k, ask(k, k + 1)) for k in range(30)]
+    frames = [spark.createDataFrame(rows, f"{name} long, text string") for name, rows in (("doc_id", texts), ("item_id", items))]
+    found = {r.doc_id: (r.item_id, r.changed, r.template_items) for r in decontaminate.find_benchmark_items(*frames).collect()}
+    assert found == {1: (1, False, 1), **{10 + k: (10 + k, False, 30) for k in range(30)}}
+    for docs, benchmark in ((frames[0].where("false"), frames[1]), (frames[0], frames[1].where("false"))):
+        assert decontaminate.find_benchmark_items(docs, benchmark).count() == 0
+
+
 def test_benchmark_items_whose_names_begin_sentences(spark):
     ask = "{0} has 5 apples. {1} takes 3 of them. {0} buys 4 more. How many are left?".format
     met = "{} met {} and {} near {} while {} saw {} and {} with {} again".format
@@ -195,23 +206,38 @@ def test_gnu_notices_by_name(spark):
     assert {(r.doc_id, r.license) for r in got} == {(name, name) for name, _ in texts}
 
 
-def test_boilerplate_lines_by_site(spark):
-    texts = [(k, f"Menu\nown {k}\nMenu", "a", 1) for k in range(8)] + [(20, "Menu\nx", "b", 1), (21, None, "a", 1), (22, "", None, 1)]
-    frame = spark.createDataFrame(texts, "doc_id long, text string, source string, line int")
+def plain_boilerplate(pages: list[tuple]) -> dict[int, tuple]:
+    """Boilerplate lines by counting every line of every distinct text of a site."""
+    out = {}
+    for site in {p[2] for p in pages}:
+        mine = {i: text.split("\n") for i, text, s, *_ in pages if s == site and text is not None}
+        distinct = {tuple(x.strip(" ") for x in lines if x.strip(" ")) for lines in mine.values()}
+        often = {x for lines in distinct for x in lines if (n := sum(x in t for t in distinct)) >= 5 and n > 0.1 * len(distinct)}
+        first = {x: min(i for i, lines in mine.items() if x in [y.strip(" ") for y in lines]) for x in often}
+        for i, text, s, *_ in pages:
+            if s == site:
+                kept = [x for x in mine[i] if first.get(x.strip(" "), i) == i] if text is not None else None
+                out[i] = (None, 0) if kept is None else ("\n".join(kept), len(mine[i]) - len(kept))
+    return out
+
+
+def test_boilerplate_lines_match_plain_count(spark):
+    draw = random.Random(8)
+    menu = [f"Menu {k}" for k in range(12)]
+    own = lambda k: " ".join(prose(100 + k, 8))
+    # A site whose pages are mostly menu; one with copies and near copies; one with few pages; texts without lines or site.
+    pages = [(k, "\n".join([*menu, own(k)]), "a", 1) for k in range(200)]
+    body, near = [own(1000 + k) for k in range(6)], [own(2000 + k) for k in range(6)]
+    pages += [(300 + k, "\n".join(["Menu", *body]), "b", 1) for k in range(10)]
+    pages += [(320 + k, "\n".join([" Menu ", *near, f"edit {k}", "", "Menu"]), "b", 1) for k in range(10)]
+    pages += [(340 + k, f"Menu\n{own(k)}", "b", 1) for k in range(20)]
+    pages += [(400, "Menu\nx", "c", 1), (401, None, "a", 1), (402, "", None, 1), (403, "\n \n", None, 1)]
+    draw.shuffle(pages)
+    frame = spark.createDataFrame(pages, "doc_id long, text string, source string, line int").repartition(4)
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_boilerplate_lines(frame).collect()}
-    assert got == {**{k: (f"own {k}", 2) for k in range(8)}, 20: ("Menu\nx", 0), 21: (None, 0), 22: ("", 0)}
-
-
-def test_copies_do_not_make_their_lines_boilerplate(spark):
-    body = [" ".join(prose(50 + k, 8)) for k in range(6)]
-    near = [" ".join(prose(60 + k, 8)) for k in range(6)]
-    texts = {k: "\n".join(["Menu", *body]) for k in range(10)}
-    texts |= {k: "\n".join(["Menu", *near[:-1], f"edit {k}"]) for k in range(10, 20)}
-    own = {k: " ".join(prose(100 + k, 8)) for k in range(20, 40)}
-    frame = spark.createDataFrame([*texts.items(), *((k, f"Menu\n{t}") for k, t in own.items())], "doc_id long, text string").selectExpr(
-        "*", "'a' as source")
-    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(frame).collect()}
-    assert got == {**{k: "\n".join(body) for k in range(10)}, **{k: texts[k] for k in range(10, 20)}, **own}
+    assert got == plain_boilerplate(pages)
+    assert sum(got[k][1] == 12 for k in range(200)) == 199 and got[305] == ("\n".join(body), 1)
+    assert line_dedup.drop_boilerplate_lines(frame.where("false")).count() == 0
 
 
 @pytest.mark.parametrize("operator", [near_dedup.near_duplicates, substring_dedup.remove_repeated_passages, suffix_dedup.repeated_passages,

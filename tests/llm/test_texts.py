@@ -196,6 +196,34 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (2, "Apache-2.0"), (5, "proprietary")}
 
 
+def test_notices_among_other_text(spark):
+    grant = ("Permission to use, copy, modify, and/or distribute this software for any purpose\n# with or without fee is hereby granted, "
+             "provided that the above\n# copyright notice and this permission notice appear in all copies.\nimport os\nprint(1)")
+    texts = [(1, "Licensed under the MIT License. See LICENSE in the project root for license information."), (2, "int x;\n" + grant),
+             (3, "Released" + " " * 6000 + "\nunder the MIT License."), (4, "He had a license to fish under the bridge. All was well."),
+             (5, "Licensed under the MIT License.\n\nOther parts are different. Licensed under CC BY-SA 4.0."), (6, "license " * 20_000)]
+    got = license_scan.scan_licenses(spark.createDataFrame(texts * 2, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted(2 * [(1, "MIT"), (2, "ISC"), (3, "MIT"), (5, "MIT"), (5, "CC-BY-SA-4.0")])
+
+
+def test_every_similar_passage_is_found(spark):
+    """Passages are made from templates by dropping, adding and changing words, and compared with every template."""
+    draw, texts, want = random.Random(2), [], set()
+    bigrams = lambda t: set(zip(w := re.findall(r"[^\W_]+", t.lower()), w[1:]))
+    known = [bigrams(t) for _, t in license_scan.TEMPLATES]
+    for k in range(300):
+        words = re.findall(r"\S+", draw.choice(license_scan.TEMPLATES)[1].replace(".", ""))
+        for _ in range(draw.randint(0, 1 + len(words) // 8)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = draw.choices(["", "this", "zebra"], k=1)
+        texts.append((k, " ".join(words)))
+        found = bigrams(texts[-1][1])
+        if max(2 * len(found & t) / (len(found) + len(t)) for t in known) >= 0.8:
+            want.add(k)
+    got = {r.doc_id for r in license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == want and 50 < len(want) < 300
+
+
 def test_gnu_notices_by_name(spark):
     notice = ("This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as "
               "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.").format

@@ -102,7 +102,7 @@ def _similar(words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text_b"):
+            for part in text_slices(batch, "text_a", "text_b"):
                 a, b = part["a"].combine_chunks(), part["b"].combine_chunks()
                 of_a, of_b = sets(a, part["text_a"].combine_chunks()), sets(b, part["text_b"].combine_chunks())
                 linked = []

@@ -156,7 +156,7 @@ def _extend(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", "other_text"):
                 left, right = split_words(part["text"]), split_words(part["other_text"])
                 sides = []
                 for words in (left, right):

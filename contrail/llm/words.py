@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,13 +46,12 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def text_slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Table]:
-    """Consecutive rows of ``table`` whose texts add up to about ``most_bytes`` (one row at least)."""
+def text_slices(table: pa.RecordBatch | pa.Table, *columns: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """Consecutive rows of ``table`` whose texts in ``columns`` add up to about ``most_bytes`` (one row at least)."""
     table = pa.Table.from_batches([table]) if isinstance(table, pa.RecordBatch) else table
     if not table.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(table[column]), 0).to_numpy()
-    ends = np.cumsum(sizes.astype(np.int64))
+    ends = np.cumsum(sum(pc.fill_null(pc.binary_length(table[c]), 0).to_numpy().astype(np.int64) for c in columns))
     at = 0
     while at < len(ends):
         before = ends[at - 1] if at else 0

@@ -23,15 +23,23 @@ from contrail.session import checkpoint_root
 from contrail.sources.tables import table_path
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns a stage works with, and all others but the text in one, so that none is mistaken for the stage's own."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("all"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is high enough."""
-    return quality.score_quality(docs, quality.fit(docs)).where("accepted").select(*docs.columns)
+    scored = quality.score_quality(_packed(docs, "text"), quality.fit(docs)).where("accepted")
+    return scored.select(*[F.col("text") if c == "text" else F.col("all")[c].alias(c) for c in docs.columns])
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that are frequent in their source."""
-    return line_dedup.drop_boilerplate_lines(docs).withColumn(
-        "n_chars", F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cleaned = line_dedup.drop_boilerplate_lines(_packed(docs, "doc_id", "text", "source"))
+    size = F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("all.n_chars"))
+    own = {"text": F.col("text"), "n_chars": size.alias("n_chars")}
+    return cleaned.select(*[own.get(c, F.col("all")[c].alias(c)) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +56,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the size of the text they decode to."""
-    encoded = bpe.decode_texts(bpe.encode_texts(docs))
-    return encoded.select("doc_id", "n_tokens", "ids", F.octet_length("decoded").alias("n_bytes"))
+    return bpe.encode_texts(docs, decode=True).select("doc_id", "n_tokens", "ids", F.octet_length("decoded").alias("n_bytes"))
 
 
 STAGES = [

@@ -15,50 +15,43 @@ from pyspark.sql import functions as F
 from contrail.session import checkpoint_root
 
 
-def _to_least(edges: DataFrame, group: list[str], with_self: bool) -> DataFrame:
+def _to_least(edges: DataFrame, with_self: bool) -> DataFrame:
     """Edges ``src -> dst`` plus ``least``, the least node among ``src``'s neighbours (and itself)."""
     least = F.least(F.min("dst"), F.min("src")) if with_self else F.min("dst")
-    per_node = edges.groupBy(*group, F.col("src").alias("hub")).agg(least.alias("least"))
-    keys = [F.col(f"e.{g}") == F.col(f"m.{g}") for g in group]
-    on = F.col("e.src") == F.col("m.hub")
-    for k in keys:
-        on = on & k
-    return edges.alias("e").join(per_node.alias("m"), on).select(
-        *[F.col(f"e.{g}").alias(g) for g in group], "src", "dst", "least")
+    per_node = edges.groupBy(F.col("src").alias("hub")).agg(least.alias("least"))
+    return edges.join(per_node, F.col("src") == F.col("hub")).select("src", "dst", "least")
 
 
-def _large_star(edges: DataFrame, group: list[str]) -> DataFrame:
-    both = edges.unionByName(edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return _to_least(both, group, True).where(F.col("dst") > F.col("src")).select(
-        *group, F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return _to_least(both, True).where(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame, group: list[str]) -> DataFrame:
-    joined = _to_least(edges, group, False)
+def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.explode(F.array(F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")),
                               F.struct("src", F.col("least").alias("dst"))))
-    return joined.select(*group, moved.alias("edge")).select(*group, "edge.src", "edge.dst").where(
-        F.col("src") > F.col("dst")).distinct()
+    return _to_least(edges, False).select(moved.alias("edge")).select("edge.src", "edge.dst").where(F.col("src") > F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """``group..., node, component`` of every node that has an edge ``src``/``dst`` to another node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` of every node that has an edge ``src``/``dst`` to another node.
 
-    A component is named by its least node. Edges with a null end, self-loops and
+    A component is named by its least node. Nodes are of any type that can be ordered; a struct
+    such as (poll, aircraft) keeps the graphs of many groups apart. Edges with a null end, self-loops and
     repeated edges are ignored. Each round is checkpointed, so a lost executor
     costs one round at most.
     """
-    group = group or []
     checkpoint_root(edges.sparkSession)
-    edges = edges.select(*group, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
+    edges = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
         (F.col("src") > F.col("dst"))).distinct().checkpoint()
     seen = None
     while True:
-        edges = _small_star(_large_star(edges, group), group).checkpoint()
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*group, "src", "dst").cast("decimal(38,0)"))).first()
+        edges = _small_star(_large_star(edges)).checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if state == seen:
             break
         seen = state
     # Converged: every edge now joins a node to the least node of its component.
-    roots = edges.select(*group, F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
-    return edges.select(*group, F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+    roots = edges.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)

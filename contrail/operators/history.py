@@ -10,7 +10,7 @@ from contrail.operators.dedup import one_per_poll, preferred
 from contrail.schema import CONUS_LAT_MAX, CONUS_LAT_MIN, CONUS_LON_MAX, CONUS_LON_MIN, HISTORY_FIELDS
 
 
-def _time_range(df: DataFrame, begin: int | None, end: int | None, slack_days: int | None = None) -> DataFrame:
+def time_range(df: DataFrame, begin: int | None, end: int | None, slack_days: int | None = 1) -> DataFrame:
     """Inclusive ``poll_time`` range; with ``slack_days`` also a ``poll_date`` range
     so a date-partitioned history reads only the partitions the range can need."""
     if begin is not None:
@@ -47,7 +47,7 @@ def states_in_box(history: DataFrame, lamin: float = CONUS_LAT_MIN, lamax: float
     exclude null and NaN positions (Spark orders NaN above every number).
     """
     box = F.col("latitude").between(lamin, lamax) & F.col("longitude").between(lomin, lomax)
-    return _time_range(history.where(box), begin, end).select(*HISTORY_FIELDS)
+    return time_range(history.where(box), begin, end).select(*HISTORY_FIELDS)
 
 
 def history_between(history: DataFrame, begin: int, end: int, slack_days: int = 1) -> DataFrame:
@@ -57,7 +57,7 @@ def history_between(history: DataFrame, begin: int, end: int, slack_days: int =
     A writer's local date differs from the UTC date by at most one day for any
     real time zone (UTC-12 .. UTC+14), hence ``slack_days`` of 1 around the range.
     """
-    return _time_range(history, begin, end, slack_days).select(*HISTORY_FIELDS)
+    return time_range(history, begin, end, slack_days).select(*HISTORY_FIELDS)
 
 
 TRACK_FIELDS = ["callsign", "latitude", "longitude", "baro_altitude", "geo_altitude", "on_ground",
@@ -66,7 +66,7 @@ TRACK_FIELDS = ["callsign", "latitude", "longitude", "baro_altitude", "geo_altit
 
 def aircraft_track(history: DataFrame, icao24, begin: int | None = None, end: int | None = None) -> DataFrame:
     """One aircraft's reports in time order, one chosen row per poll, numbered ``seq``."""
-    rows = _time_range(history.where(F.col("icao24") == icao24), begin, end)
+    rows = time_range(history.where(F.col("icao24") == icao24), begin, end)
     chosen = one_per_poll(rows)
     seq = F.row_number().over(Window.partitionBy("icao24").orderBy("poll_time")).cast("int")
     return chosen.select(seq.alias("seq"), "icao24", "poll_time", *TRACK_FIELDS)
@@ -75,7 +75,7 @@ def aircraft_track(history: DataFrame, icao24, begin: int | None = None, end: in
 def callsign_search(history: DataFrame, callsign, begin: int | None = None, end: int | None = None) -> DataFrame:
     """Aircraft that flew under a callsign (trimmed, case-insensitive) in a time range."""
     wanted = normalise_callsign(callsign if not isinstance(callsign, str) else F.lit(callsign))
-    rows = _time_range(history, begin, end).where(normalise_callsign("callsign") == wanted)
+    rows = time_range(history, begin, end).where(normalise_callsign("callsign") == wanted)
     return rows.groupBy("icao24").agg(
         F.min("poll_time").alias("first_poll_time"), F.max("poll_time").alias("last_poll_time"),
         F.count_distinct("poll_time").alias("polls"),

@@ -21,15 +21,17 @@ def poll_backfill_ingest(spark: SparkSession, root: str, history_path: str | Non
     """History rows for every accepted vector of the distinct landed responses.
 
     With ``history_path`` the rows are also appended to a date-partitioned history
-    under a batch tag derived from the source, so re-running the same backfill
-    replaces its own partitions and adds no rows; rejected vectors go to
+    under a batch tag derived from the responses themselves. So re-running a backfill
+    replaces its own partitions and adds no rows, while other responses, from the same path or not, are added; rejected vectors go to
     ``quarantine_path`` with their reasons.
     """
     t = Tables(spark, root)
     stamp = F.lit(ingested_at) if ingested_at is not None else F.current_timestamp()
     rows = backfill_history(t.responses, stamp)
     if history_path is not None:
-        tag = "backfill-" + hashlib.sha1(t.path("poll_responses").encode()).hexdigest()[:10]
+        content = t.responses.select(F.xxhash64("time", "states").alias("h")).distinct().agg(
+            F.count(F.lit(1)), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+        tag = "backfill-" + hashlib.sha1(repr(tuple(content)).encode()).hexdigest()[:10]
         append_history(rows, history_path, tag)
         if quarantine_path is not None:
             validated_vectors(t.responses).where(F.size("reasons") > 0).write.mode("overwrite").parquet(

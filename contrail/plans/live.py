@@ -59,12 +59,10 @@ def emergency_upsert(spark: SparkSession, root: str, updated_at=None, table_dir:
     t = Tables(spark, root)
     merged = live.emergency_upsert(t.emergency_board, live.emergency_squawks(t.history), updated_at)
     if table_dir is not None:
-        from contrail.sinks.files import list_dirs
-        from contrail.sinks.tables import write_version
+        from contrail.sinks.tables import next_version, write_version
 
         if version is None:
-            known = [int(d[2:]) for d in list_dirs(spark, table_dir) if d.startswith("v=")]
-            version = max(known, default=0) + 1
+            version = next_version(spark, table_dir)
         write_version(merged, table_dir, version)
     return merged
 

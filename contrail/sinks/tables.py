@@ -62,6 +62,11 @@ def batch_version(spark: SparkSession, table_dir: str, tag: str) -> int:
     return own[0] if own else _number(folders[-1]) + 1 if folders else 0
 
 
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """One after the newest version, whoever wrote it; 1 for a new table."""
+    return max(map(_number, _versions(spark, table_dir)), default=0) + 1
+
+
 def write_version(df: DataFrame, table_dir: str, version: int, tag: str | None = None) -> str:
     """Write one whole version of a table; returns its folder."""
     target = join(table_dir, f"v={version:012d}" + (f"-{tag}" if tag else ""))

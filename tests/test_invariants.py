@@ -87,6 +87,20 @@ def test_lookups_push_filters_into_the_scan(spark):
     assert "EqualTo(icao24,a00001)" in _plan(history.aircraft_track(spark, root, icao24="a00001"))
 
 
+def test_time_ranges_prune_date_partitions(spark, tmp_path):
+    from contrail.operators import history
+    from contrail.operators.republish import distinct_states
+    from contrail.sources.tables import read_history
+
+    folder = str(tmp_path / "history")
+    Tables(spark, data_dir("sf0.001")).history.write.partitionBy("poll_date").parquet(folder)
+    rows, span = read_history(spark, folder), (1782864000, 1782867600)
+    for found in (history.states_in_box(rows, begin=span[0], end=span[1]), history.aircraft_track(rows, "a00001", *span),
+                  history.callsign_search(rows, "AAL1", *span), distinct_states(rows, *span), history.history_between(rows, *span)):
+        filters = _plan(found).split("PartitionFilters: [")[1].split("]")[0]
+        assert "poll_date" in filters and ">=" in filters and "<=" in filters
+
+
 def test_grid_region_join_equals_broadcast_join(spark, monkeypatch):
     from contrail.operators import lookups
     from contrail.operators.snapshot import airborne

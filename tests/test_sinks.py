@@ -184,6 +184,27 @@ def test_backfill_rerun_adds_no_rows(spark, tmp_path):
     assert spark.read.parquet(quarantine).where(F.size("reasons") == 0).count() == 0
 
 
+def test_backfills_of_other_responses_from_one_path_both_stay(spark, tmp_path):
+    from contrail.plans.ingest import poll_backfill_ingest
+
+    responses, hist = Tables(spark, data_dir("sf0.001")).responses, str(tmp_path / "history")
+    middle = responses.agg(F.avg("time")).first()[0]
+    want = 0
+    for part in (F.col("time") < middle, F.col("time") >= middle):
+        responses.where(part).write.mode("overwrite").parquet(str(tmp_path / "poll_responses.parquet"))
+        want += poll_backfill_ingest(spark, str(tmp_path), history_path=hist).count()
+    assert read_history_folder(spark, hist).count() == want
+
+
+def test_upsert_goes_on_after_a_stream(spark, tmp_path):
+    from contrail.plans.live import emergency_upsert
+    from contrail.schema import EMERGENCY_SCHEMA
+
+    write_version(spark.createDataFrame([], EMERGENCY_SCHEMA), str(tmp_path), 4, "stream-000000000007")
+    rows = emergency_upsert(spark, data_dir("sf0.001"), table_dir=str(tmp_path))
+    assert read_latest(spark, str(tmp_path), EMERGENCY_SCHEMA).count() == rows.count() > 0
+
+
 def test_compacted_update_log_reads_the_same(spark, tmp_path):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 

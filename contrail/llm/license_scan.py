@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,20 +77,24 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     most_words = math.ceil(2 * widest * max(len(re.findall(r"[^\W_]+", t)) for _, t in templates))
     anchors = anchor_words(templates, min_dice)
 
-    likely = docs.where(F.col(text_col).rlike(rf"(?i)\b(?:{'|'.join(anchors)})\b"))
-    likely = likely.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    # The row number keeps the lower-cased text from being worked out again for every anchor.
+    likely = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
+                         F.lower(text_col).alias("low")).where(reduce(Column.__or__, [F.col("low").contains(a) for a in anchors]))
     pieces = likely.select("id", "row", F.posexplode(F.split("text", _PIECE_END)).alias("block", "piece")).withColumn(
         "words", normal_words(F.col("piece"))).where(F.size("words") > 0)
     # Pieces longer than any notice stay as gaps, so that no run reaches over them.
     fits = F.size("words") <= most_words
     in_text = Window.partitionBy("id", "row").orderBy("block")
     runs = pieces.select("id", "row", "block", F.row_number().over(in_text).alias("no"), F.collect_list(
-        F.struct(F.when(fits, F.col("piece")).alias("piece"), F.when(fits, F.col("words")).alias("words"))).over(
+        F.struct(F.when(fits, F.col("piece")).alias("piece"), F.when(fits, F.col("words")).alias("words"),
+                 F.arrays_overlap("words", F.array(*map(F.lit, anchors))).alias("anchored"))).over(
         in_text.rowsBetween(0, RUN_PIECES - 1)).alias("ahead"))
-    runs = runs.withColumn("last", F.explode(F.sequence(F.lit(1), F.size("ahead")))).withColumn("run", F.slice("ahead", 1, F.col("last")))
+    # A run reaches at least as far as its first anchor.
+    least = F.array_position("ahead.anchored", F.lit(True)).cast("int")
+    runs = runs.where(least > 0).withColumn("last", F.explode(F.sequence(least, F.size("ahead")))).withColumn(
+        "run", F.slice("ahead", 1, F.col("last")))
     runs = runs.select("id", "row", "block", "no", (F.col("no") + F.col("last") - 1).alias("last"), F.flatten("run.words").alias("words"),
-                       F.array_join("run.piece", "\n").alias("notice")).where(
-        (F.size("words") <= most_words) & F.arrays_overlap("words", F.array(*map(F.lit, anchors))))
+                       F.array_join("run.piece", "\n").alias("notice")).where(F.size("words") <= most_words)
     both = runs.withColumn("found", word_bigrams(F.col("words"))).withColumn("n", F.size("found")).join(F.broadcast(known), "n")
     dice = 2 * F.size(F.array_intersect("found", "wanted")) / (F.size("found") + F.size("wanted"))
     hits = both.withColumn("dice", dice).where(F.col("dice") >= min_dice)

@@ -127,6 +127,19 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 
+def point_ahead(latitude: Column | str, longitude: Column | str, bearing: Column | str, distance_km: Column | str,
+                radius_km: float = EARTH_RADIUS_KM) -> tuple[Column, Column]:
+    """``(latitude, longitude)`` reached on a great circle from a point, by initial bearing (degrees from north)."""
+    lat, lon = _col(latitude), _col(longitude)
+    arc, phi, theta = _col(distance_km) / F.lit(radius_km), F.radians(lat), F.radians(_col(bearing))
+    sine = F.sin(phi) * F.cos(arc) + F.cos(phi) * F.sin(arc) * F.cos(theta)
+    sine = F.least(F.greatest(sine, F.lit(-1.0)), F.lit(1.0))
+    turned = lon + F.degrees(F.atan2(F.sin(theta) * F.sin(arc) * F.cos(phi), F.cos(arc) - F.sin(phi) * sine))
+    wrapped = F.when(turned > 180, turned - 360).when(turned < -180, turned + 360).otherwise(turned)
+    # Standing still keeps the exact position, which may lie on the edge of a box.
+    return F.when(arc == 0, lat).otherwise(F.degrees(F.asin(sine))), F.when(arc == 0, lon).otherwise(wrapped)
+
+
 def callsign_prefix(callsign: Column | str) -> Column:
     """Carrier prefix: the first three characters of the normalised callsign."""
     return F.substring(normalise_callsign(callsign), 1, 3)

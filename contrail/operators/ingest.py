@@ -169,6 +169,17 @@ def accepted_history(frames: DataFrame, ingested_at: Column | None = None) -> Da
     return with_history_columns(distinct_frames(ok).select(*STATE_FIELDS), ingested_at)
 
 
+def skipped_frames(frames: DataFrame, history: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """History rows for the accepted distinct frames whose aircraft and poll the history lacks.
+
+    Stored keys are reduced before the shuffle, and only the missing frames are de-duplicated.
+    """
+    ok = checked_frames(frames, FRAME_KEY).where(F.size("reasons") == 0)
+    stored = history.select("icao24", "poll_time").distinct()
+    missing = ok.join(stored, ["icao24", "poll_time"], "left_anti")
+    return with_history_columns(distinct_frames(missing), ingested_at)
+
+
 def validated_vectors(responses: DataFrame) -> DataFrame:
     """Distinct responses' vectors as 18 fields plus ``reasons``."""
     return response_states(responses).withColumn("reasons", reject_reasons())

@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import flight_phase, haversine_km, nan_to_null, utc_date
+from contrail.functions.columns import callsign_display, flight_phase, haversine_km, in_conus, nan_to_null, point_ahead, utc_date
 from contrail.operators.dedup import one_per_poll
 from contrail.operators.lookups import with_carrier, with_region
+from contrail.operators.traffic import with_second_next_poll
 from contrail.schema import LEG_GAP_S
 
 LEG_KEY = ["icao24", "first_seen"]
@@ -26,7 +27,11 @@ LEG_KEY = ["icao24", "first_seen"]
 def leg_rows(history: DataFrame, fields: list[str] | None = None, gap_s: int = LEG_GAP_S) -> DataFrame:
     """Chosen airborne rows tagged with their leg: ``icao24, poll_time, first_seen, fields...``."""
     fields = [f for f in (fields or []) if f != "on_ground"]
-    chosen = one_per_poll(history, ["on_ground", *fields])
+    return tag_legs(one_per_poll(history, ["on_ground", *fields]), fields, gap_s)
+
+
+def tag_legs(chosen: DataFrame, fields: list[str], gap_s: int = LEG_GAP_S) -> DataFrame:
+    """The airborne rows of ``chosen`` (one row per aircraft and poll) with the ``first_seen`` of their leg."""
     up = chosen.where(F.col("on_ground") == F.lit(False)).select("icao24", "poll_time", *fields)
     by_time = Window.partitionBy("icao24").orderBy("poll_time")
     starts = up.withColumn(
@@ -152,3 +157,27 @@ def carrier_airborne_hours(history: DataFrame, carriers: DataFrame) -> DataFrame
     return (with_carrier(ends, carriers).groupBy(utc_date("first_seen").alias("utc_date"), "carrier")
             .agg(F.count(F.lit(1)).alias("legs"),
                  (F.sum(F.col("last_seen") - F.col("first_seen")) / F.lit(3600.0)).alias("airborne_hours")))
+
+
+def vanished_flights(history: DataFrame, ahead_s: int = 300) -> DataFrame:
+    """Legs that end in silence although the aircraft should still be in sight.
+
+    The aircraft has no report of any kind at the two polls after its last airborne one (legs without two later polls
+    are not judged), was not descending, and neither its last position nor the point it reaches in ``ahead_s`` seconds
+    at its last speed and track lies outside the continental box. Without speed or track the last position decides.
+    """
+    fields = ["callsign", "latitude", "longitude", "baro_altitude", "velocity", "true_track", "vertical_rate", "squawk"]
+    by_time = Window.partitionBy("icao24").orderBy("poll_time")
+    chosen = one_per_poll(history, ["on_ground", *fields]).withColumn("next_report", F.lead("poll_time").over(by_time))
+    rows = tag_legs(chosen, [*fields, "next_report"]).withColumn("next_leg", F.lead("first_seen").over(by_time))
+    last = rows.where(~F.col("next_leg").eqNullSafe(F.col("first_seen")))
+
+    speed, track = nan_to_null("velocity"), nan_to_null("true_track")
+    lat, lon = point_ahead("latitude", "longitude", track, speed * F.lit(ahead_s / 1000.0))
+    stays = speed.isNull() | track.isNull() | in_conus(lat, lon)
+    suspect = last.where((flight_phase("vertical_rate") != "descending") & in_conus("latitude", "longitude") & stays)
+    polls = with_second_next_poll(history.select("poll_time").distinct())
+    silent = F.col("next_report").isNull() | (F.col("next_report") > F.col("second_next_poll"))
+    return suspect.join(polls, "poll_time").where(F.col("second_next_poll").isNotNull() & silent).select(
+        *LEG_KEY, F.col("poll_time").alias("last_seen"), callsign_display("callsign").alias("callsign"),
+        "latitude", "longitude", "baro_altitude", "squawk")

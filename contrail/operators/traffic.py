@@ -173,3 +173,20 @@ def poll_gaps(history: DataFrame, max_gap_s: int = 450, interval_s: int = 300, c
     return pairs.where(gap > F.lit(max_gap_s)).select(
         "prev_poll_time", "next_poll_time", gap.alias("gap_s"),
         (F.round(gap / F.lit(float(interval_s))).cast("bigint") - 1).alias("missing_polls"))
+
+
+def with_second_next_poll(polls: DataFrame, chunk_s: int = 86400) -> DataFrame:
+    """Distinct ``poll_time`` values with ``second_next_poll``, the poll after the next one (null for the last two).
+
+    As in ``poll_gaps``, polls are ordered within days, and only a one-row-per-day summary is ordered as a whole.
+    """
+    polls = polls.select("poll_time", F.floor(F.col("poll_time") / F.lit(chunk_s)).alias("chunk"))
+    by_time, by_chunk = Window.partitionBy("chunk").orderBy("poll_time"), Window.orderBy("chunk")
+    inner = polls.select("chunk", "poll_time", F.row_number().over(by_time).alias("n"),
+                         F.lead("poll_time", 1).over(by_time).alias("next"), F.lead("poll_time", 2).over(by_time).alias("second"))
+    # A day's first two polls; the day after may hold only one, then the second is the first of the day after that.
+    heads = inner.where(F.col("n") == 1)
+    later = heads.select("chunk", F.lead("poll_time", 1).over(by_chunk).alias("later_1"),
+                         F.coalesce(F.lead("next", 1).over(by_chunk), F.lead("poll_time", 2).over(by_chunk)).alias("later_2"))
+    across = F.when(F.col("next").isNull(), F.col("later_2")).otherwise(F.col("later_1"))
+    return inner.join(later, "chunk").select("poll_time", F.coalesce("second", across).alias("second_next_poll"))

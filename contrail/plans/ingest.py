@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.dedup import compact_history
-from contrail.operators.ingest import backfill_history, validated_vectors
+from contrail.operators.ingest import backfill_history, skipped_frames, validated_vectors
+from contrail.schema import HISTORY_FIELDS
 from contrail.session import checkpoint_root
 from contrail.sinks.files import join
-from contrail.sinks.tables import append_history
+from contrail.sinks.tables import append_history, read_history_batches, read_history_folder
 from contrail.sources.tables import Tables
 
 
@@ -39,6 +40,20 @@ def poll_backfill_ingest(spark: SparkSession, root: str, history_path: str | Non
     return rows
 
 
+def skipped_frame_recovery(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """The reports of landed frames that never reached the history, appended to it.
+
+    ``history_path`` is a date-partitioned history folder, which is compared and extended: a second run finds nothing, and
+    a run that broke off is completed by the next. Without it the stored table is compared, and the rows go to a folder of this run.
+    """
+    t = Tables(spark, root)
+    history = t.history if history_path is None else read_history_folder(spark, history_path)
+    target = history_path or join(checkpoint_root(spark), "contrail-runs", "recovery", uuid.uuid4().hex)
+    tag = f"recovered-{uuid.uuid4().hex}"
+    append_history(skipped_frames(t.messages, history), target, tag)
+    return read_history_batches(spark, target).where(F.col("ingest_batch") == tag).select(*HISTORY_FIELDS)
+
+
 def history_compaction(spark: SparkSession, root: str, out_path: str | None = None,
                        files: int | None = None) -> DataFrame:
     """The history with one row per aircraft and poll, UTC dates and no replays.

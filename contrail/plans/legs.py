@@ -70,3 +70,8 @@ def carrier_airborne_hours(spark: SparkSession, root: str) -> DataFrame:
     """Legs and airborne hours per airline per UTC day."""
     t = Tables(spark, root)
     return L.carrier_airborne_hours(t.history, t.carriers)
+
+
+def vanished_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights that fell silent in mid-air inside the covered area."""
+    return L.vanished_flights(Tables(spark, root).history)

@@ -74,6 +74,12 @@ def emergency_episodes(spark: SparkSession, root: str) -> DataFrame:
     return E.emergency_episodes(Tables(spark, root).history)
 
 
+def emergency_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each emergency with flight, airline, region and outcome."""
+    t = Tables(spark, root)
+    return E.emergency_incident_report(t.history, t.carriers, t.region_boxes)
+
+
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """History size and ingest-time span."""
     return Q.ingest_audit(Tables(spark, root).history)

@@ -13,7 +13,7 @@ from contrail.operators.ingest import backfill_history, skipped_frames, validate
 from contrail.schema import HISTORY_FIELDS
 from contrail.session import checkpoint_root
 from contrail.sinks.files import join
-from contrail.sinks.tables import append_history, read_history_batches, read_history_folder
+from contrail.sinks.tables import append_history, read_history_batches, read_history_folder, replace_history
 from contrail.sources.tables import Tables
 
 
@@ -55,7 +55,7 @@ def skipped_frame_recovery(spark: SparkSession, root: str, history_path: str | N
 
 
 def history_compaction(spark: SparkSession, root: str, out_path: str | None = None,
-                       files: int | None = None) -> DataFrame:
+                       files: int | None = None, history_path: str | None = None) -> DataFrame:
     """The history with one row per aircraft and poll, UTC dates and no replays.
 
     With ``out_path`` the result is written partitioned by ``poll_date``; only the
@@ -65,10 +65,16 @@ def history_compaction(spark: SparkSession, root: str, out_path: str | None = No
     partitions), so a day is spread over many tasks and every file holds a
     contiguous, sorted run of aircraft whose Parquet statistics let aircraft and
     time lookups skip row groups.
+
+    With ``history_path``, a history folder that the ingest writes, that history is
+    compacted in place instead, while others read and extend it, and returned.
     """
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if history_path is not None:
+        replace_history(spark, history_path, compact_history, n)
+        return read_history_folder(spark, history_path)
     compacted = compact_history(Tables(spark, root).history)
     if out_path is not None:
-        n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
         (compacted.repartitionByRange(n, "poll_date", "icao24", "poll_time")
          .sortWithinPartitions("poll_date", "icao24", "poll_time")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

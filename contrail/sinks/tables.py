@@ -3,6 +3,8 @@
 * ``append_history``: date-partitioned history; each batch owns its own
   ``ingest_batch`` sub-partition and rewrites only it (dynamic partition
   overwrite), so a replayed batch replaces itself instead of appending twice.
+* ``replace_history``: puts compacted rows in the place of the partitions they
+  came from. Readers switch from the old to the new ones with one small commit.
 * ``write_version`` / ``read_latest``: a table replaced as a whole. Every
   replacement is a new ``v=<n>`` folder; readers take the newest complete one,
   so a failed write never destroys the previous table.
@@ -33,9 +35,54 @@ def append_history(rows: DataFrame, path: str, batch_tag: str) -> None:
      .partitionBy("poll_date", "ingest_batch").parquet(path))
 
 
+# Compaction commits of a history folder. Spark passes over folders named with "_" when it reads the history itself.
+COMMITS = "_compactions"
+COMPACTED = "compacted-"
+PARTITION = ["poll_date", "ingest_batch"]
+
+
+def is_compacted(spark: SparkSession, path: str) -> bool:
+    """Whether a compaction of this history was ever begun, so that some of its partitions are to be passed over."""
+    return exists(spark, join(path, COMMITS))
+
+
 def read_history_batches(spark: SparkSession, path: str) -> DataFrame:
-    """History written by ``append_history``, with the ``ingest_batch`` that wrote each row."""
-    return spark.read.schema(StructType(HISTORY_SCHEMA.fields + [StructField("ingest_batch", StringType())])).parquet(path)
+    """History written by ``append_history``, with the ``ingest_batch`` that wrote each row.
+
+    Partitions that a finished compaction replaced are left out, as are those of an unfinished one. Their names are
+    metadata like Spark's own partition list; the filter on them prunes whole folders.
+    """
+    stored = spark.read.schema(StructType(HISTORY_SCHEMA.fields + [StructField("ingest_batch", StringType())])).parquet(path)
+    if not is_compacted(spark, path):
+        return stored
+    commit = latest_version(spark, join(path, COMMITS))
+    replaced = [] if commit is None else [r["name"] for r in spark.read.schema("name string").parquet(commit).collect()]
+    current = "" if commit is None else f"{COMPACTED}{_number(commit.rsplit('/', 1)[1])}"
+    batch = F.col("ingest_batch")
+    return stored.where((~batch.startswith(COMPACTED) | (batch == current)) & ~_partition_name().isin(replaced))
+
+
+def _partition_name():
+    return F.concat_ws("/", *[F.col(c).cast("string") for c in PARTITION])
+
+
+def replace_history(spark: SparkSession, path: str, compact, files: int) -> None:
+    """Replace all rows of a history folder by ``compact(rows)``, in steps that survive a failure.
+
+    The new partitions stay hidden until a commit names the ones they replace; before it readers see only the old rows,
+    after it only the new. Batches that arrive meanwhile are not replaced, and a replay of a replaced batch stays hidden.
+    Replaced folders are left in place, for readers still at work and for whoever cleans up. Run one compaction at a time.
+    """
+    commits = join(path, COMMITS)
+    if not is_compacted(spark, path):
+        write_version(spark.createDataFrame([], "name string"), commits, 0)
+    version = next_version(spark, commits)
+    stored = read_history_batches(spark, path)  # one file listing serves both the rows and the names of their partitions
+    append_history(compact(stored.select(*HISTORY_FIELDS)).repartitionByRange(files, "poll_date", "icao24", "poll_time"),
+                   path, f"{COMPACTED}{version}")
+    replaced = stored.where(~F.col("ingest_batch").startswith(COMPACTED)).select(*PARTITION).distinct().select(_partition_name().alias("name"))
+    earlier = spark.read.schema("name string").parquet(latest_version(spark, commits))
+    write_version(earlier.unionByName(replaced).coalesce(1), commits, version)
 
 
 def read_history_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -21,6 +21,7 @@ from contrail.schema import (
     REGION_BOX_SCHEMA,
     RESPONSE_SCHEMA,
 )
+from contrail.sinks.tables import is_compacted, read_history_folder
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,8 +39,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
     A ``poll_date=`` partitioned folder is read with partition discovery, so a
     predicate on ``poll_date`` prunes whole folders; any extra partition columns a
-    writer added (such as the ingest batch) are dropped.
+    writer added (such as the ingest batch) are dropped. Of a compacted folder,
+    partitions that were replaced are passed over.
     """
+    if is_compacted(spark, path):
+        return read_history_folder(spark, path)
     return _read(spark, path, HISTORY_SCHEMA, HISTORY_FIELDS)
 
 

@@ -81,6 +81,46 @@ def test_compaction_output_is_one_row_per_key(spark, tmp_path):
     assert back.where(F.col("poll_date") != utc_date("poll_time")).count() == 0
 
 
+def test_compaction_in_place(spark, history, tmp_path, monkeypatch):
+    from contrail.operators.dedup import compact_history
+    from contrail.plans.ingest import history_compaction
+    from contrail.sinks import tables as sink
+    from contrail.sources.tables import read_history
+
+    def rows(df):
+        return sorted(tuple(map(str, r)) for r in df.select("icao24", "poll_time", "callsign", "latitude", "poll_date", "ingested_at").collect())
+
+    path, root = str(tmp_path / "h"), data_dir("sf0.01")
+    first, second = history.where(F.col("poll_time") % 7 < 4), history.where(F.col("poll_time") % 7 >= 4)
+    append_history(first, path, "run-1")
+    before = rows(first)
+
+    # A compaction that breaks off before its commit changes nothing for readers.
+    write = sink.write_version
+
+    def broken(df, table_dir, version, tag=None):
+        if version:
+            raise OSError("made-up failure before the commit")
+        return write(df, table_dir, version, tag)
+
+    monkeypatch.setattr(sink, "write_version", broken)
+    with pytest.raises(OSError):
+        history_compaction(spark, root, history_path=path)
+    monkeypatch.undo()
+    assert rows(read_history_folder(spark, path)) == before == rows(read_history(spark, path))
+
+    compacted = rows(compact_history(first))
+    assert len(compacted) < len(before)
+    assert rows(history_compaction(spark, root, history_path=path)) == compacted == rows(read_history(spark, path))
+
+    append_history(first, path, "run-1")  # a replay of a batch that was compacted
+    assert rows(read_history_folder(spark, path)) == compacted
+    append_history(second, path, "run-2")
+    assert len(rows(read_history_folder(spark, path))) == len(compacted) + second.count()
+    again = rows(history_compaction(spark, root, history_path=path))
+    assert again == rows(compact_history(history)) == rows(history_compaction(spark, root, history_path=path))
+
+
 def test_catalog_lists_every_job():
     from contrail.plans.catalog import jobs
 

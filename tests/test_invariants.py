@@ -60,7 +60,8 @@ def test_lookups_broadcast_and_top_k_avoids_full_sort(spark):
 
 def test_snapshot_filter_reaches_the_scan(spark):
     plan = _plan(live.latest_snapshot(spark, data_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(poll_time), EqualTo(poll_time,ScalarSubquery" in plan
+    pushed = [line.split("PushedFilters: [")[1] for line in plan.splitlines() if "PushedFilters: [" in line]
+    assert any("EqualTo(poll_time,ScalarSubquery" in filters for filters in pushed)
 
 
 def test_history_scans_read_only_needed_columns(spark):

@@ -11,6 +11,7 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from contrail.operators import live
@@ -75,6 +76,17 @@ def test_handled_frames_of_a_large_batch_are_written_by_many_tasks(spark, tmp_pa
     assert spark.read.parquet(str(tmp_path / "frames")).select("offset").distinct().count() == 100
 
 
+def test_handled_frames_written_to_one_file_are_read_by_many_tasks(spark, tmp_path):
+    """Made-up frames whose topic names the task that read them."""
+    task = F.udf(lambda _: str(TaskContext.get().taskAttemptId()))
+    frames = spark.range(0, 100, 1, 8).select(task("id").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                              F.timestamp_seconds("id").alias("timestamp"))
+    jobs.HandledFrames(str(tmp_path / "frames")).add(frames, "a")
+    assert len(list((tmp_path / "frames").rglob("*.parquet"))) == 1
+    stored = spark.read.parquet(str(tmp_path / "frames"))
+    assert (stored.count(), stored.select("topic").distinct().count()) == (100, 8)
+
+
 def test_gold_stream_equals_batch(spark, split_frames, tmp_path):
     t = Tables(spark, data_dir(ROOT))
     got = streams.gold_snapshot_stream(spark, data_dir(ROOT), frames_path=split_frames, max_files=1,
